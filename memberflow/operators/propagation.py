@@ -1,34 +1,93 @@
-"""Solving x = base + A x on a weighted graph, by passing values along its edges until they settle."""
+"""Solving value = base + weighted values of the neighbours, the equation behind random walks on graphs.
+
+The method is block Jacobi. Spark cuts the nodes into ranges with a bounded number of incoming
+edges. In each pass it joins the latest values to the edges, and every task then solves its own
+block with the other blocks' values held fixed. Neighbouring ids, such as the videos of one course,
+share a block, so far fewer shuffles are needed than with one step per pass.
+"""
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from memberflow.errors import ConvergenceError
+from memberflow.operators.joins import join_lookup
 from memberflow.workspace import materialize
 
-_EDGES_PER_TASK = 250_000
-_STEPS_PER_JOB = 8
-
-
-def settle(edges: DataFrame, base: DataFrame, tolerance: float = 1e-11, max_steps: int = 100_000) -> DataFrame:
-    """Find the values with value(target) = base(target) + the sum of weight * value(source)."""
-    edges = materialize(edges, "graph")
-    base = materialize(base, "base")
-    values = base
-    for _ in range(max_steps // _STEPS_PER_JOB):
-        before = values
-        for _ in range(_STEPS_PER_JOB):
-            passed = edges.join(values.withColumnRenamed("node", "source"), "source")
-            values = (
-                passed.selectExpr("target AS node", "weight * value AS value")
-                .unionByName(base)
-                .groupBy("node")
-                .agg(F.expr("sum(value) AS value"))
-            )
-        values = materialize(values, "values")
-        change = values.join(before.withColumnRenamed("value", "old"), "node").selectExpr("max(abs(value - old))")
-        if (change.first()[0] or 0) <= tolerance:
+EDGES_PER_BLOCK = 2_000_000
+
+
+def settle(
+    edges: DataFrame,
+    base: DataFrame,
+    *,
+    tolerance: float = 1e-10,
+    max_passes: int = 2000,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
+    """Rows of (node, value) with value(target) = base(target) + the sum of weight * value(source).
+
+    `edges` has (source, target, weight) and `base` has (node, value) for every node. Nothing may
+    be negative, and walks must die out. A node that no base value reaches stays at exactly 0.
+    Passes end when no value changes by more than `tolerance` of itself.
+    """
+    # A base value is an edge without a source.
+    graph = edges.unionByName(base.selectExpr("node AS target", "value AS weight"), allowMissingColumns=True)
+    graph = materialize(graph, "graph")
+    blocks = max(1, math.ceil(graph.count() / edges_per_block))
+    graph = materialize(graph.repartitionByRange(blocks, "target").withColumn("block", F.spark_partition_id()), "graph")
+
+    solve_block = _block_solver(tolerance / 1000)
+    schema = f"node {dict(base.dtypes)['node']}, value double, moved double"
+    inputs = graph.withColumn("value", F.lit(0.0))
+    for _ in range(max_passes):
+        progress = Observation()
+        solved = inputs.groupBy("block").applyInArrow(solve_block, schema)
+        unsettled = F.expr(f"count_if(abs(moved) > {tolerance}D * value) AS unsettled")
+        values = materialize(solved.observe(progress, unsettled).drop("moved"), "values")
+        if blocks == 1 or not progress.get["unsettled"]:
             return values
-    raise ConvergenceError(f"values still change after {max_steps} steps")
+        inputs = join_lookup(graph.withColumn("node", F.coalesce("source", "target")), values, ["node"], "inner")
+    raise ConvergenceError(f"values still change after {max_passes} passes")
+
+
+def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000) -> Callable[[pa.Table], pa.Table]:
+    """The work of one task. It is a closure, so that executors need not have this package installed."""
+
+    def leap(trail: np.ndarray) -> np.ndarray:
+        """Extrapolate iterates to where they are heading: the mix of them with the least change left."""
+        moves = np.diff(trail, axis=0) / np.where(trail[-1] > 0, trail[-1], 1)
+        mix = np.linalg.lstsq((moves[:-1] - moves[-1]).T, -moves[-1])[0]
+        change_left = moves[-1] + mix @ (moves[:-1] - moves[-1])
+        if np.linalg.norm(change_left) > np.linalg.norm(moves[-1]) / 2:
+            return trail[-1]
+        return np.maximum(trail[-1] + mix @ (trail[1:-1] - trail[-1]), 0)
+
+    def solve(block: pa.Table) -> pa.Table:
+        nodes, links = block.filter(block["source"].is_null()), block.filter(block["source"].is_valid())
+        names = nodes["target"].combine_chunks()
+        source, target = (pc.index_in(links[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
+        weight, inside = links["weight"].to_numpy(), source >= 0
+        inflow = np.bincount(target, np.where(inside, 0, weight * links["value"].to_numpy()), len(names))
+        fixed = nodes["weight"].to_numpy() + inflow
+        source, target, weight = source[inside], target[inside], weight[inside]
+
+        values = start = nodes["value"].to_numpy()
+        for _ in range(max_strides):
+            trail = [values]
+            for _ in range(stride):
+                trail.append(fixed + np.bincount(target, weight * trail[-1][source], len(names)))
+            values, last_move = trail[-1], np.abs(trail[-1] - trail[-2])
+            if (last_move <= tolerance * values).all():
+                return pa.table({"node": names, "value": values, "moved": values - start})
+            # Plain steps crawl where walks circle for very long, as those of a bot do.
+            if last_move.sum() > np.abs(trail[1] - trail[0]).sum() / 2:
+                values = leap(np.array(trail))
+        raise ArithmeticError(f"a block's values still change after {max_strides * stride} steps")
+
+    return solve
