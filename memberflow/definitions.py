@@ -9,11 +9,14 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_terms(statement: str) -> str:
+    """Make a statement that uses the shared terms complete."""
+    terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def definition_of(job: Callable) -> str | None:
     """A complete query that defines a job's result, or None if the result is estimated or learned."""
     package = job.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None

@@ -22,6 +22,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     return (
         rows.groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.expr(f"count({column}) AS total"))
+        # Combining fails on a task without sketches; a grouped aggregate skips such tasks.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {wanted})) AS ({column}, occurrences)")
         .where(f"{column} IS NOT NULL AND occurrences >= {0.75 * share}D * total")

@@ -58,7 +58,7 @@ def with_followed(
     period and the first of the next decide. Set `crowded` if one key may have very many `rows`
     within a single period.
     """
-    period = floor_div(F.col(time), horizon)
+    period = floor_div(F.col(time), horizon + 1)
     marks = events.select(key, time, period.alias("_own")).selectExpr(
         key, f"stack(2, _own, {time}, NULL, _own - 1, NULL, {time}) AS (_period, _here, _next)"
     )

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Jobs open no web port unasked, and skip the call-site capture that slows the building of each plan.
+_STARTUP_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Applied unless the deployment has chosen a value. No result depends on them.
 _RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +21,7 @@ _RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shuffle width come from spark-submit."""
-    startup = {"spark.ui.enabled": "false", **(settings or {})}
+    startup = {**_STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     for name, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

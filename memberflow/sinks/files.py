@@ -5,6 +5,7 @@ goes to a new folder or has single days replaced.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:
@@ -35,6 +36,9 @@ def write_lines(lines: DataFrame, path: str) -> DataFrame:
 
     Only a line feed ends a line, so carriage returns read back as the data they are.
     """
-    gather_days(lines).write.partitionBy("dt").text(path, lineSep="\n")
-    reader = lines.sparkSession.read.schema("line string, dt date")
-    return reader.text(path, lineSep="\n").select("dt", "line")
+    # Readers drop a byte-order mark at the start of a file, so lines that begin with one go last.
+    arranged = gather_days(lines).sortWithinPartitions("dt", F.col("line").startswith("\ufeff"))
+    arranged.write.partitionBy("dt").text(path, lineSep="\n")
+    text = lines.sparkSession.read.text(path, lineSep="\n")
+    day = "dt" if "dt" in text.columns else "NULL"
+    return text.selectExpr(f"CAST({day} AS date) AS dt", "value AS line")

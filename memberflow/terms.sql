@@ -87,7 +87,7 @@ unread AS (
 ),
 -- How long before the log's last arrival each day with an order began.
 day_ages AS (
-    SELECT DISTINCT dt, (SELECT epoch_ms(max(arrival_ts)) FROM behavior_log)
+    SELECT DISTINCT dt, (SELECT epoch_us(max(arrival_ts)) // 1000 FROM behavior_log)
         - epoch_ms(timezone('Asia/Shanghai', dt::TIMESTAMP)) AS age_ms
     FROM raw_orders
 ),
