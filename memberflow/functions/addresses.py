@@ -15,9 +15,9 @@ def ip_number(ip: Column) -> Column:
 
     Leading zeros are decimal. White space, ports, lists and IPv6 do not qualify.
     """
-    octets = F.split(F.when(ip.rlike(_ADDRESS), ip), r"\.")
-    a, b, c, d = (octets[index].cast("bigint") for index in range(4))
-    return ((a * 256 + b) * 256 + c) * 256 + d
+    halves = (F.substring_index(ip, ".", side) for side in (2, -2))
+    a, b, c, d = (F.substring_index(half, ".", side).cast("bigint") for half in halves for side in (1, -1))
+    return F.when(ip.rlike(_ADDRESS), ((a * 256 + b) * 256 + c) * 256 + d)
 
 
 def network_label(network: Column) -> Column:

@@ -29,19 +29,15 @@ class BurstRule:
         if min(self.threshold, self.slot_seconds, self.slots) < 1:
             raise ValueError("threshold, slot_seconds and slots must be positive")
 
-    def record(self) -> Column:
-        """What, besides the uid, clean events must share in order to be counted together."""
-        return record_fingerprint() if self.per == "record" else F.lit("")
+    def slot_keys(self) -> dict[str, Column]:
+        """What clean events must share in order to be counted together within a slot."""
+        record = record_fingerprint() if self.per == "record" else F.lit("")
+        return {"uid": F.col("uid"), "record": record, "slot": arrival_slot("arrival_ts", self.slot_seconds)}
 
     def slot_counts(self, visits: DataFrame) -> DataFrame:
-        """Reduce visits to (uid, record, slot, visits), so a busy uid keeps one row per slot.
-
-        The visits are clean events, or narrower rows that already carry their `record`.
-        """
-        if "record" not in visits.columns:
-            visits = visits.withColumn("record", self.record())
-        slot = arrival_slot("arrival_ts", self.slot_seconds).alias("slot")
-        return visits.groupBy("uid", "record", slot).agg(F.expr("count(*) AS visits"))
+        """Reduce clean events to (uid, record, slot, visits), so a busy uid keeps one row per slot."""
+        keys = (value.alias(name) for name, value in self.slot_keys().items())
+        return visits.groupBy(*keys).agg(F.expr("count(*) AS visits"))
 
     def window_counts(self, slot_counts: DataFrame) -> DataFrame:
         """Add up slot counts to (uid, slot, cnt) per window, where `slot` is the window's first."""

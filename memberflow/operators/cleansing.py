@@ -15,6 +15,7 @@ from memberflow.functions.text import (
     whole_number,
 )
 from memberflow.functions.time import is_valid_time
+from memberflow.operators.projection import evaluate_once
 from memberflow.schemas import EVENT_FIELDS, ORDER
 
 FIELD_COUNT = len(EVENT_FIELDS)
@@ -26,15 +27,8 @@ IS_REJECTED = "reject_reason IS NOT NULL"
 CLAIMS_ORDER = f"field_count = {FIELD_COUNT} AND event_key = '{ORDER}'"
 IS_RAW_ORDER = f"{CLAIMS_ORDER} AND event_time IS NOT NULL"
 
-
-def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
-
-    The planner copies a projected expression into every filter that uses it, but it moves no
-    filter past the generator that produces the filter's input.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+# A condition on the result of `with_outcome`.
+IS_ACCEPTED = "outcome = 'accepted'"
 
 
 def mentions(event_key: str) -> Column:
@@ -46,7 +40,7 @@ def split_messages(messages: DataFrame) -> DataFrame:
     """Replace the payload by `fields`, the array of its values as received, and `field_count`."""
     lines = messages.withColumn("payload", decode_line(F.col("payload")))
     lines = lines.withColumn("payload", drop_trailing_separators(F.col("payload")))
-    split = _evaluate_once(lines, {"fields": split_fields(F.col("payload"))})
+    split = evaluate_once(lines, fields=split_fields(F.col("payload")))
     return split.selectExpr("* EXCEPT (payload)", "size(fields) AS field_count")
 
 
@@ -63,7 +57,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     fit its type or is an impossible event time. It is null for a clean event.
     """
     numbers = {name: whole_number(raw_field(name), kind) for name, kind in NUMBER_FIELDS.items()}
-    typed = _evaluate_once(split_messages(messages), numbers)
+    typed = evaluate_once(split_messages(messages), **numbers)
     event_time = F.col("event_time")
     scrubbed = typed.withColumns(
         {
@@ -101,6 +95,11 @@ def raw_orders(messages: DataFrame) -> DataFrame:
     return parse_messages(messages.where(mentions(ORDER))).where(IS_RAW_ORDER)
 
 
+def with_outcome(judged: DataFrame) -> DataFrame:
+    """Add `outcome`, by which one write can sort rows into an accepted and a quarantined table."""
+    return judged.withColumn("outcome", F.expr(f"if({IS_CLEAN}, 'accepted', 'quarantined')"))
+
+
 def record_fingerprint() -> Column:
     """A digest that two clean events share if they are equal in all 17 fields."""
     return fingerprint(join_fields(*EVENT_FIELDS))

@@ -7,6 +7,7 @@ from memberflow.errors import DataQualityError
 from memberflow.functions.addresses import ip_number
 from memberflow.functions.time import DEFAULT_ZONE, event_day
 from memberflow.operators.joins import Lookup
+from memberflow.operators.projection import evaluate_once
 from memberflow.schemas import DAY_AND_PROVINCE, UNKNOWN_REGION
 
 # Ranges are listed under every bucket of 4,096 addresses that they touch, which turns the range
@@ -43,7 +44,7 @@ class RegionIndex:
 
     def resolve(self, rows: DataFrame, column: str = "region") -> DataFrame:
         """Add `ip_num` and the region of `ip`. Either is null where there is none."""
-        return self.match(rows.withColumn("ip_num", ip_number(F.col("ip"))), "ip_num", column)
+        return self.match(evaluate_once(rows, ip_num=ip_number(F.col("ip"))), "ip_num", column)
 
     def locate(self, rows: DataFrame, column: str = "province") -> DataFrame:
         """Add `ip_num` and the region of `ip`, with the name for "unknown" on a miss."""

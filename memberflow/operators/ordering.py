@@ -72,26 +72,25 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct `previous` with the `columns` of the key's preceding row, null for its first.
 
-    With a greater `depth`, `previous2`, `previous3` and so on reach further back. At most twice
-    `depth` rows per block take part in the window over a whole key.
+    With a greater `depth`, `previous2`, `previous3` and so on reach further back.
     """
-    value = F.struct(*columns)
-    names = {previous_name(steps): steps for steps in range(1, depth + 1)}
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-
-    is_cut = F.isnotnull(BLOCK)
-    local = rows.withColumns(
-        {
-            **{name: F.lag(value, steps).over(in_block) for name, steps in names.items()},
-            "_head": is_cut & F.isnull(F.lag(BLOCK, depth).over(in_block)),
-            "_tail": is_cut & F.isnull(F.lead(BLOCK, depth).over(in_block)),
-        }
+    # The last `depth` rows of each block are carried as extra rows into the blocks that need them.
+    last_first = Window.partitionBy(*keys, BLOCK).orderBy(*map(F.desc, order))
+    following = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, depth)
+    carried = (
+        rows.where(f"{BLOCK} IS NOT NULL")
+        .withColumn("_carried", F.row_number().over(last_first))
+        .where(f"_carried <= {depth}")
+        .withColumn("_needed_in", F.collect_set(BLOCK).over(following))
+        .selectExpr(f"* EXCEPT ({BLOCK}, _needed_in)", f"explode(array_remove(_needed_in, {BLOCK})) AS {BLOCK}")
     )
-    seams = local.where("_head OR _tail").withColumns(
-        {name: F.lag(value, steps).over(in_key) for name, steps in names.items()}
+    value, in_block = F.struct(*columns), Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({previous_name(steps): F.lag(value, steps).over(in_block) for steps in range(1, depth + 1)})
+        .where("_carried IS NULL")
+        .drop("_carried")
     )
-    return local.where("NOT _head").unionByName(seams.where("_head")).drop("_head", "_tail")
 
 
 def with_running(

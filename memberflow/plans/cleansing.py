@@ -13,30 +13,45 @@ from memberflow.functions.text import (
     repair_user_name,
 )
 from memberflow.functions.time import DEFAULT_ZONE, event_day
-from memberflow.operators.cleansing import FIELD_COUNT, IS_CLEAN, IS_REJECTED, parse_messages, raw_field
+from memberflow.operators.cleansing import (
+    FIELD_COUNT,
+    IS_ACCEPTED,
+    IS_CLEAN,
+    IS_REJECTED,
+    parse_messages,
+    raw_field,
+    with_outcome,
+)
+from memberflow.operators.projection import evaluate_once
 from memberflow.schemas import EVENT_FIELDS, POSITION
-from memberflow.sinks.files import gather_days, write_lines, write_table
+from memberflow.sinks.files import write_lines, write_table
 from memberflow.sources.lookups import region_index
 from memberflow.sources.tables import read_table
 from memberflow.workspace import new_folder
 
+_FOLDERS = ["outcome", "dt"]
+
+
+def _with_outcome_and_day(parsed: DataFrame, zone: str) -> DataFrame:
+    second = F.expr(f"if({IS_CLEAN}, event_time, unix_seconds(arrival_ts))")
+    return with_outcome(parsed).withColumn("dt", event_day(second, zone))
+
 
 def cleanse_events(
     spark: SparkSession, data_dir: str, output: str | None = None, *, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Turn the log into a typed event table with masked phones, repaired names, day and region.
 
-    Events go to `<output>/events`, divided by day. All other messages go to `<output>/quarantine`
-    by position and reason only, since their text may hold an unmasked phone.
+    One pass writes two tables divided by day. Events go to `<output>/outcome=accepted`. All other
+    messages go to `<output>/outcome=quarantined` under their day of arrival, with position and
+    reason but no content, since their text may hold an unmasked phone.
     """
-    output = output or new_folder(spark, "cleansed")
     parsed = parse_messages(read_table(spark, data_dir, "behavior_log"))
-    write_table(parsed.where(IS_REJECTED).select(*POSITION, "reject_reason"), f"{output}/quarantine")
-
-    dated = parsed.where(IS_CLEAN).withColumn("dt", event_day("event_time", zone))
-    located = region_index(spark, data_dir).locate(dated, "region")
-    events = located.selectExpr(*POSITION, "arrival_ts", *EVENT_FIELDS, "dt", "region")
-    return write_table(gather_days(events), f"{output}/events", divided_by="dt")
+    judged = region_index(spark, data_dir).locate(_with_outcome_and_day(parsed, zone), "region")
+    content = (f"if({IS_CLEAN}, {name}, NULL) AS {name}" for name in (*EVENT_FIELDS, "region"))
+    both = judged.selectExpr(*POSITION, "arrival_ts", *content, "reject_reason", *_FOLDERS)
+    written = write_table(both.hint("rebalance", *_FOLDERS), output or new_folder(spark, "cleansed"), _FOLDERS)
+    return written.where(IS_ACCEPTED).selectExpr(*POSITION, "arrival_ts", *EVENT_FIELDS, "dt", "region")
 
 
 def quarantine_rejects(
@@ -67,24 +82,23 @@ def export_scrubbed_lines(
 ) -> DataFrame:
     """Export the log as tab-separated text with masked phones and exactly one line per record.
 
-    Other fields stay as they were received. Lines go to one folder per day under `<output>/lines`,
-    and are checked by reading them back. `<output>/left_out` lists the rejected messages and those
-    with a line feed outside the user name.
+    Other fields stay as they were received. Lines go to one folder per day under
+    `<output>/outcome=accepted`, and are checked by reading them back. Rejected messages, and those
+    with a line feed outside the user name, are listed by position and reason under
+    `<output>/outcome=quarantined`.
     """
     output = output or new_folder(spark, "export")
     fields = (name if name in ("user_name", "phone") else raw_field(name) for name in EVENT_FIELDS)
-    scrubbed = (
-        parse_messages(read_table(spark, data_dir, "behavior_log"))
-        .withColumn("line", join_fields(*fields))
-        .withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("line").contains("\n"), "line_feed")))
-    )
-    write_table(scrubbed.where(IS_REJECTED).select(*POSITION, "reject_reason"), f"{output}/left_out")
+    scrubbed = evaluate_once(parse_messages(read_table(spark, data_dir, "behavior_log")), line=join_fields(*fields))
+    reason = F.coalesce("reject_reason", F.when(F.col("line").contains("\n"), "line_feed"))
+    judged = _with_outcome_and_day(scrubbed.withColumn("reject_reason", reason), zone)
+    text = F.when(F.expr(IS_CLEAN), F.col("line")).otherwise(join_fields(*POSITION, "reject_reason"))
+    written = write_lines(judged.select(*_FOLDERS, text.alias("line")), output, _FOLDERS)
 
-    lines = scrubbed.where(IS_CLEAN).select(event_day("event_time", zone).alias("dt"), "line")
-    exported = write_lines(lines, f"{output}/lines")
+    exported = written.where(IS_ACCEPTED).select("dt", "line")
     separators = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(FIELD_SEPARATOR)))
     if broken := exported.where(separators != FIELD_COUNT - 1).count():
-        raise DataQualityError(f"{broken} lines in {output}/lines do not have {FIELD_COUNT} fields")
+        raise DataQualityError(f"{broken} lines in {output} do not have {FIELD_COUNT} fields")
     return exported
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from memberflow.errors import DataQualityError
 from memberflow.functions.addresses import ip_number, network_label
 from memberflow.operators.archive import IS_ORDER
-from memberflow.operators.cleansing import IS_REJECTED, clean_events
+from memberflow.operators.cleansing import IS_REJECTED, clean_events, with_outcome
 from memberflow.operators.frequent import frequent_values
 from memberflow.operators.geo import RegionIndex, require_disjoint
 from memberflow.schemas import POSITION, UNKNOWN_REGION
@@ -41,8 +41,7 @@ def geo_enrich_strict(
     )
     if fail_on_miss and (miss := judged.where(IS_REJECTED).first()) is not None:
         raise DataQualityError(f"an event cannot be located: {miss.asDict()}")
-    labelled = judged.withColumn("outcome", F.expr(f"if({IS_REJECTED}, 'quarantined', 'accepted')"))
-    return write_table(labelled, output or new_folder(spark, "located"), divided_by="outcome").drop("outcome")
+    return write_table(with_outcome(judged), output or new_folder(spark, "located"), ["outcome"]).drop("outcome")
 
 
 def unresolved_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def unresolved_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         region_index(spark, data_dir)
         .resolve(events)
-        .where("if(region IS NULL, ip_num, NULL) IS NOT NULL")
+        .where("ip_num IS NOT NULL AND region IS NULL")
         .groupBy(F.shiftright("ip_num", 8).alias("network"))
         .agg(
             F.expr("count(*) AS events"),

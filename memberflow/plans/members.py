@@ -86,7 +86,7 @@ def approx_member_screen(spark: SparkSession, data_dir: str, output: str | None
 def region_hopping_accounts(spark: SparkSession, data_dir: str, *, within_seconds: int = 600) -> DataFrame:
     """Find accounts that change province within ten minutes, a sign of a shared membership."""
     timeline = timelines(read_table(spark, data_dir, "user_actions"), "ip")
-    located = region_index(spark, data_dir).resolve(timeline).where("coalesce(region, '') != ''")
+    located = region_index(spark, data_dir).resolve(timeline).where("region != ''")
     is_hop = f"region != previous.region AND event_time - previous.event_time <= {within_seconds}"
     hoppers = (
         with_previous_action(located.drop("ip", "ip_num"), "region", "event_time")

@@ -4,6 +4,8 @@ Every writer returns the table as it reads back. None replaces a whole folder: a
 goes to a new folder or has single days replaced.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,12 @@ def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).selectExpr(*written.columns)
 
 
-def write_table(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
-    """Write a new table, optionally with one subfolder per value of a column with few values."""
-    rows.write.parquet(path, partitionBy=divided_by)
+def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new table, optionally with one subfolder per value of the `divided_by` columns."""
+    rows.write.parquet(path, partitionBy=list(divided_by))
     return _read_back(rows, path)
 
 
-def gather_days(rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together so that files come out large. Big days still get many tasks."""
-    return rows.hint("rebalance", "dt")
-
-
 def replace_days(summary: DataFrame, path: str) -> DataFrame:
     """Write a table with few rows per `dt`, replacing the days it holds and keeping all others."""
     tasks = summary.sparkSession.sparkContext.defaultParallelism
@@ -31,14 +28,16 @@ def replace_days(summary: DataFrame, path: str) -> DataFrame:
     return _read_back(summary, path)
 
 
-def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write rows of (dt, line) as new UTF-8 text files, one folder per day.
+def write_lines(lines: DataFrame, path: str, divided_by: Sequence[str]) -> DataFrame:
+    """Write the column `line` as new UTF-8 text files, in one subfolder per value of `divided_by`.
 
     Only a line feed ends a line, so carriage returns read back as the data they are.
     """
     # Readers drop a byte-order mark at the start of a file, so lines that begin with one go last.
-    arranged = gather_days(lines).sortWithinPartitions("dt", F.col("line").startswith("\ufeff"))
-    arranged.write.partitionBy("dt").text(path, lineSep="\n")
-    text = lines.sparkSession.read.text(path, lineSep="\n")
-    day = "dt" if "dt" in text.columns else "NULL"
-    return text.selectExpr(f"CAST({day} AS date) AS dt", "value AS line")
+    gathered = lines.hint("rebalance", *divided_by)
+    arranged = gathered.sortWithinPartitions(*divided_by, F.col("line").startswith("\ufeff"))
+    arranged.write.partitionBy(*divided_by).text(path, lineSep="\n")
+
+    text = lines.sparkSession.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    # Without any line there are no subfolders from which to learn the other columns.
+    return lines.limit(0).unionByName(text, allowMissingColumns=True)

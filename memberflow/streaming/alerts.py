@@ -14,10 +14,10 @@ from memberflow.operators.bursts import BurstRule
 from memberflow.operators.cleansing import IS_CLEAN, parse_messages
 from memberflow.operators.cooldown import send_with_pauses
 from memberflow.operators.membership import with_membership, without_members
-from memberflow.sinks.store import Change, Store, Table
+from memberflow.sinks.store import Change, Table
 from memberflow.sources.ledger import DEFAULT_TOPICS
 from memberflow.sources.tables import read_table
-from memberflow.streaming.consumer import RECEIPT, Clock, LogJob
+from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
 ALERTS = Table(
@@ -46,20 +46,18 @@ class BurstAlerts(LogJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_visit = F.expr(IS_PAGE_VISIT)
-        return parse_messages(messages).select(
-            *RECEIPT,
-            F.when(is_visit, F.col("uid")).alias("uid"),
-            F.when(is_visit, self.rule.record()).alias("record"),
-        )
-
-    def changes(self, batch: DataFrame, store: Store, clock: Clock) -> list[Change]:
-        was_open, still_open = self._first_open(clock.was_complete), self._first_open(clock.complete)
-        arrived = self.rule.slot_counts(batch.where(f"uid IS NOT NULL AND {IS_CLEAN}"))
-        bursts = self.rule.bursts(store.read(OPEN_SLOTS).unionByName(arrived))
+        keys = (F.when(is_visit, value).alias(name) for name, value in self.rule.slot_keys().items())
+        return parse_messages(messages).select(*RECEIPT, *keys)
+
+    def changes(self, batch: Batch) -> list[Change]:
+        was_open, still_open = self._first_open(batch.clock.was_complete), self._first_open(batch.clock.complete)
+        visits = batch.rows.where(f"uid IS NOT NULL AND {IS_CLEAN}")
+        arrived = OPEN_SLOTS.conform(visits.withColumnRenamed("messages", "visits"))
+        bursts = self.rule.bursts(batch.store.read(OPEN_SLOTS).unionByName(arrived))
         closed = bursts.where(f"slot >= {was_open} AND slot < {still_open}")
-        return [Change(OPEN_SLOTS, arrived, floor=("slot", still_open)), *self.report(closed, store)]
+        return [Change(OPEN_SLOTS, arrived, floor=("slot", still_open)), *self.report(closed, batch)]
 
-    def report(self, bursts: DataFrame, store: Store) -> list[Change]:
+    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
         """What to write for the bursts whose windows have just closed."""
         return [Change(ALERTS, self.rule.with_bounds(without_members(bursts, self.members())))]
 
@@ -71,7 +69,7 @@ class BurstAlerts(LogJob):
 class PointInTimeAlerts(BurstAlerts):
     """Judges membership as of each window's end, so that a replay raises the same alerts."""
 
-    def report(self, bursts: DataFrame, store: Store) -> list[Change]:
+    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
         judged = with_membership(self.rule.with_bounds(bursts), self.members(), at=F.col("window_end"))
         return [Change(ALERTS, judged.where("NOT is_member"))]
 
@@ -86,10 +84,10 @@ class CooldownAlerts(BurstAlerts):
         if self.rule.per != "user" or self.pause_seconds < 1:
             raise ValueError("a cooldown needs alerts per user and a pause of at least a second")
 
-    def report(self, bursts: DataFrame, store: Store) -> list[Change]:
-        alerts = without_members(bursts.where(IS_USER), self.members())
+    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
+        alerts = batch.cache(without_members(bursts.where(IS_USER), self.members()))
         pause_slots = math.ceil(self.pause_seconds / self.rule.slot_seconds)
-        sent = send_with_pauses(alerts, store.read(PAUSES), pause_slots)
+        sent = batch.cache(send_with_pauses(alerts, batch.store.read(PAUSES), pause_slots))
         pauses = sent.groupBy("uid").agg(F.expr("max(slot) AS last_slot"), F.expr("max(notice_no) AS notices"))
         notices = sent.withColumn("window_end", self.rule.window_end("slot"))
         return [Change(NOTICES, notices), Change(PAUSES, pauses)]

@@ -13,9 +13,9 @@ from memberflow.operators.cleansing import IS_CLEAN, parse_messages
 from memberflow.operators.membership import without_members
 from memberflow.operators.spans import with_followed
 from memberflow.schemas import POSITION
-from memberflow.sinks.store import Change, Store, Table
+from memberflow.sinks.store import Change, Table
 from memberflow.sources.tables import read_table
-from memberflow.streaming.consumer import RECEIPT, Clock, LogJob
+from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
 ABANDONED = Table("abandoned", {**POSITION, "uid": "string", "arrival_ts": "timestamp", "deadline": "timestamp"})
@@ -36,16 +36,18 @@ class AbandonedCheckouts(LogJob):
     # At the end of the input, visits that could still be paid stay pending.
     closing_reach = 0
 
+    kept_apart = "uid IS NOT NULL"
+
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return parse_messages(messages).selectExpr(
-            *RECEIPT, f"if({IS_PAGE_VISIT} OR {IS_ORDER}, uid, NULL) AS uid", f"{IS_ORDER} AS is_order"
-        )
+        is_step = f"{IS_USER} AND ({IS_PAGE_VISIT} OR {IS_ORDER})"
+        own_columns = f"if({is_step}, uid, NULL) AS uid", f"{IS_ORDER} AS is_order"
+        return parse_messages(messages).selectExpr(*RECEIPT, *own_columns)
 
-    def changes(self, batch: DataFrame, store: Store, clock: Clock) -> list[Change]:
+    def changes(self, batch: Batch) -> list[Change]:
         patience = self.patience_seconds * MICROS_PER_SECOND
-        first_pending = clock.complete - patience
-        steps = batch.where(f"{IS_USER} AND {IS_CLEAN}").withColumn("arrived", F.unix_micros("arrival_ts"))
-        known = store.read(PENDING).unionByName(PENDING.conform(steps))
+        first_pending = batch.clock.complete - patience
+        steps = batch.rows.where(f"uid IS NOT NULL AND {IS_CLEAN}").withColumn("arrived", F.unix_micros("arrival_ts"))
+        known = batch.store.read(PENDING).unionByName(PENDING.conform(steps))
 
         due = known.where(f"NOT is_order AND arrived < {first_pending}")
         judged = with_followed(due, known.where("is_order"), "uid", "arrived", patience, crowded=True)

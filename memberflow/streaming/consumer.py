@@ -6,8 +6,8 @@ same store. A replayed batch is therefore skipped, and a job that has lost its c
 from the committed offsets with its totals and open windows intact.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,54 +24,13 @@ from memberflow.sources.ledger import Subscription, stored_offsets
 from memberflow.sources.streams import MessageSource
 from memberflow.sources.tables import empty_table
 from memberflow.streaming.control import BATCHES, SavedState, start_query
+from memberflow.streaming.job import LONG_AGO, RECEIPT, Batch, Clock, LogJob
 
 QUARANTINE = Table("quarantine", {**POSITION, "reject_reason": "string"})
 
 # Where the current checkpoint began. The ledger moves on, but a restart must select the same rows.
 _START_OFFSETS = Table("start_offsets", LEDGER.columns, LEDGER.key)
 
-# The columns that `LogJob.prepare` keeps for every message.
-RECEIPT = [*POSITION, "arrival_ts", "reject_reason"]
-
-_LONG_AGO = -(2**62)
-
-
-@dataclass(frozen=True)
-class Clock:
-    """How far the stream has come, in epoch microseconds of arrival time.
-
-    Every message that arrived before `complete` has been delivered. The previous commit stood at
-    `was_complete`, so whatever falls due between the two belongs to the current batch.
-    """
-
-    latest: int
-    was_complete: int
-    complete: int
-
-    @classmethod
-    def of(cls, store: Store) -> "Clock":
-        complete = store.notes.get("complete", _LONG_AGO)
-        return cls(store.notes.get("latest", _LONG_AGO), complete, complete)
-
-    def advanced(self, latest: int, complete: int) -> "Clock":
-        return Clock(max(self.latest, latest), self.complete, max(self.complete, complete))
-
-
-class LogJob(ABC):
-    """The business logic of a streaming job."""
-
-    # Set by jobs whose results become final as the clock passes them: how many microseconds
-    # beyond the last arrival the clock moves once the input has ended.
-    closing_reach: int | None = None
-
-    @abstractmethod
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        """Map every message to one row: the `RECEIPT` columns and whatever `changes` needs."""
-
-    @abstractmethod
-    def changes(self, batch: DataFrame, store: Store, clock: Clock) -> list[Change]:
-        """What a batch of prepared rows does to the job's tables."""
-
 
 @dataclass(frozen=True)
 class Consumer:
@@ -93,6 +52,7 @@ class Consumer:
     strict: bool = False
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
+        """Start on a wall-clock trigger or, without one, on just the messages now available."""
         state = SavedState(self.spark, self.state_dir, self.store)
         if state.is_new:
             self._fix_start(state)
@@ -102,57 +62,77 @@ class Consumer:
 
     def finish(self) -> None:
         """Declare that the input has ended, so that the last open results become final."""
-        if self.job.closing_reach is None:
-            return
         clock = Clock.of(self.store)
+        if self.job.closing_reach is None or clock.latest == LONG_AGO:
+            return
         clock = clock.advanced(clock.latest, clock.latest + self.job.closing_reach)
-        if clock.latest != _LONG_AGO and clock.complete > clock.was_complete:
-            nothing = self.job.prepare(empty_table(self.spark, MESSAGE))
-            self.store.commit(self.job.changes(nothing, self.store, clock), complete=clock.complete)
+        if clock.complete > clock.was_complete:
+            nothing = self._merge(self.job.prepare(empty_table(self.spark, MESSAGE)))
+            with _temporary_cache() as cache:
+                self.store.commit(self.job.changes(Batch(nothing, self.store, clock, cache)), complete=clock.complete)
 
     def _fix_start(self, state: SavedState) -> None:
-        for ledger in (self.store.read(LEDGER), self.ledger):
+        ledgers = [self.store.read(LEDGER) if self.store.holds(LEDGER) else None, self.ledger]
+        for ledger in ledgers:
             if ledger is not None and not (offsets := stored_offsets(ledger, self.name)).isEmpty():
                 state.claim_store([Change(_START_OFFSETS, offsets), Change(LEDGER, offsets)], resumed=True)
                 return
         state.claim_store(resumed=False)
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _commit_batch(self, prepared: DataFrame, batch_id: int) -> None:
         if self.store.has_applied(BATCHES, batch_id):
             return
-        batch.persist()
-        try:
-            clock = self._clock_after(batch)
-            checked = self._reject_too_late(batch, clock)
-            rejects = checked.where(IS_REJECTED).select(*QUARANTINE.columns)
-            if self.strict and (reject := rejects.first()) is not None:
+        with _temporary_cache() as cache:
+            rows = cache(self._merge(self._reject_too_late(prepared)))
+            clock = self._clock_after(rows)
+            rejects = rows.where(IS_REJECTED)
+            if self.strict and (reject := QUARANTINE.conform(rejects).first()) is not None:
                 raise DataQualityError(f"rejected message: {reject.asDict()}")
             offsets = stored_offsets(self.store.read(LEDGER), self.name)
             changes = [
-                *self.job.changes(checked, self.store, clock),
+                *self.job.changes(Batch(rows, self.store, clock, cache)),
                 Change(QUARANTINE, rejects),
-                Change(LEDGER, advanced_offsets(batch, offsets, self.name)),
+                Change(LEDGER, advanced_offsets(rows, offsets, self.name)),
             ]
             self.store.commit_once(BATCHES, batch_id, changes, latest=clock.latest, complete=clock.complete)
-        finally:
-            batch.unpersist()
 
-    def _clock_after(self, batch: DataFrame) -> Clock:
+    def _reject_too_late(self, prepared: DataFrame) -> DataFrame:
+        """Quarantine messages that break the source's order and belong to results already final."""
+        if self.job.closing_reach is None:
+            return prepared
+        too_late = f"if(unix_micros(arrival_ts) < {Clock.of(self.store).complete}, 'too_late', NULL)"
+        return prepared.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {too_late})"))
+
+    def _merge(self, prepared: DataFrame) -> DataFrame:
+        """Merge prepared rows as `LogJob` describes."""
+        compared = [name for name in prepared.columns if name not in (*RECEIPT, *self.job.measures)]
+        apart = F.expr(f"if({IS_REJECTED} OR {self.job.kept_apart}, msg_offset, NULL) AS _apart")
+        measures = {"msg_offset": "max", "arrival_ts": "max", **self.job.measures}
+        aggregates = (F.expr(f"{function}({name}) AS {name}") for name, function in measures.items())
+        groups = prepared.groupBy(*PARTITION, "reject_reason", apart, *compared)
+        return groups.agg(F.expr("count(*) AS messages"), *aggregates).drop("_apart")
+
+    def _clock_after(self, rows: DataFrame) -> Clock:
         """Advance the clock to the slowest partition that is still delivering.
 
         Spark's own watermark follows the fastest one. It would discard whole partitions when a
         consumer catches up from offsets that lie hours apart.
         """
-        per_partition = batch.groupBy(*PARTITION).agg(F.expr("unix_micros(max(arrival_ts)) AS reached"))
+        per_partition = rows.groupBy(*PARTITION).agg(F.expr("unix_micros(max(arrival_ts)) AS reached"))
         slowest, latest = per_partition.selectExpr("min(reached)", "max(reached)").first()
         clock, lag = Clock.of(self.store), self.source.lag_seconds
         if latest is None:
             return clock
-        return clock.advanced(latest, _LONG_AGO if lag is None else slowest - lag * MICROS_PER_SECOND)
+        return clock.advanced(latest, LONG_AGO if lag is None else slowest - lag * MICROS_PER_SECOND)
 
-    def _reject_too_late(self, batch: DataFrame, clock: Clock) -> DataFrame:
-        """Quarantine messages that break the source's order and belong to results already final."""
-        if self.job.closing_reach is None:
-            return batch
-        too_late = f"if(unix_micros(arrival_ts) < {clock.was_complete}, 'too_late', NULL)"
-        return batch.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {too_late})"))
+
+@contextmanager
+def _temporary_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that caches DataFrames until the block ends."""
+    with ExitStack() as cleanup:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache

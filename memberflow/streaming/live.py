@@ -21,14 +21,7 @@ from memberflow.sources.tables import read_table, table_path
 from memberflow.streaming.alerts import ALERTS, BurstAlerts
 from memberflow.streaming.consumer import Consumer
 from memberflow.streaming.control import stop_gracefully
-from memberflow.streaming.counters import (
-    EVENT_TOTALS,
-    NEW_MEMBER_TOTALS,
-    ORDER_TOTALS,
-    EventCounter,
-    NewMemberCounter,
-    OrderCounter,
-)
+from memberflow.streaming.counters import TOTALS_BY_JOB, EventCounter, NewMemberCounter, OrderCounter
 from memberflow.workspace import new_folder
 
 
@@ -64,8 +57,7 @@ class Deployment:
 
     def report(self) -> DataFrame:
         """Rows of (job, dt, province, cnt): the three jobs' totals, and the alerts of each day."""
-        totals = {"orders": ORDER_TOTALS, "new_members": NEW_MEMBER_TOTALS, "activity": EVENT_TOTALS}
-        results = {job: self.open_store(job).read(table) for job, table in totals.items()}
+        results = {job: self.open_store(job).read(table) for job, table in TOTALS_BY_JOB.items()}
         results["alerts"] = (
             self.open_store("alerts")
             .read(ALERTS)

@@ -9,14 +9,14 @@ from memberflow.functions.text import fingerprint
 from memberflow.functions.time import MICROS_PER_SECOND, floor_div
 from memberflow.operators.cleansing import IS_CLEAN
 from memberflow.schemas import POSITION
-from memberflow.sinks.store import Change, Store, Table
-from memberflow.streaming.consumer import Clock, LogJob
+from memberflow.sinks.store import Change, Table
+from memberflow.streaming.job import Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
 ORIGINALS = Table("originals", {**POSITION, "arrival_ts": "timestamp"})
 
-# Payloads are remembered by digest only, because they hold unmasked phones.
-RECENT = Table("recent_payloads", {"digest": "string", "arrived": "bigint", **POSITION})
+# Clusters of copies, by the first copy's position. Only a digest is kept, as payloads hold phones.
+RECENT = Table("recent_payloads", {"digest": "string", "first_copy": "bigint", "last_copy": "bigint", **POSITION})
 
 MEMORY_SECONDS = 600
 
@@ -34,32 +34,37 @@ class ResendFilter(LogJob):
 
     closing_reach = 1
 
+    measures = {"first_offset": "min", "first_copy": "min"}
+
     def prepare(self, messages: DataFrame) -> DataFrame:
+        # Within a period no longer than the memory only the first copy can survive, so a retry
+        # storm merges into one row per partition and period.
+        arrived = F.unix_micros("arrival_ts")
         return messages.select(
             *POSITION,
             "arrival_ts",
             F.expr("if(payload IS NULL, 'no_payload', NULL) AS reject_reason"),
             fingerprint(F.col("payload")).alias("digest"),
+            floor_div(arrived, self.memory_seconds * MICROS_PER_SECOND + 1).alias("period"),
+            F.expr("msg_offset AS first_offset"),
+            arrived.alias("first_copy"),
         )
 
-    def changes(self, batch: DataFrame, store: Store, clock: Clock) -> list[Change]:
-        memory = self.memory_seconds * MICROS_PER_SECOND
-        arrivals = batch.where(IS_CLEAN).withColumn("arrived", F.unix_micros("arrival_ts"))
-        known = store.read(RECENT).unionByName(RECENT.conform(arrivals))
-
-        # Within a period as long as the memory only the first copy can survive, so a retry storm
-        # shrinks to one row per period before it is shuffled.
-        periods = known.groupBy("digest", floor_div(F.col("arrived"), memory).alias("period")).agg(
-            F.min(F.struct("arrived", *POSITION)).alias("opener"), F.expr("max(arrived) AS last_copy")
+    def changes(self, batch: Batch) -> list[Change]:
+        memory, clock = self.memory_seconds * MICROS_PER_SECOND, batch.clock
+        clusters = batch.rows.where(IS_CLEAN).withColumns(
+            {"msg_offset": F.col("first_offset"), "last_copy": F.unix_micros("arrival_ts")}
         )
-        copy_before = F.lag("last_copy").over(Window.partitionBy("digest").orderBy("period"))
+        in_order = Window.partitionBy("digest").orderBy("first_copy", *POSITION)
         originals = (
-            periods.select("opener.*", copy_before.alias("copy_before"))
-            .where(f"copy_before IS NULL OR arrived - copy_before > {memory}")
-            .where(f"arrived >= {clock.was_complete} AND arrived < {clock.complete}")
-            .withColumn("arrival_ts", F.timestamp_micros("arrived"))
+            batch.store.read(RECENT)
+            .unionByName(RECENT.conform(clusters))
+            .withColumn("last_seen", F.max("last_copy").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(f"last_seen IS NULL OR first_copy - last_seen > {memory}")
+            .where(f"first_copy >= {clock.was_complete} AND first_copy < {clock.complete}")
+            .withColumn("arrival_ts", F.timestamp_micros("first_copy"))
         )
-        return [Change(ORIGINALS, originals), Change(RECENT, arrivals, floor=("arrived", clock.complete - memory))]
+        return [Change(ORIGINALS, originals), Change(RECENT, clusters, floor=("last_copy", clock.complete - memory))]
 
 
 def stream_drop_resends(

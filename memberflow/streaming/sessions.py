@@ -9,8 +9,8 @@ from memberflow.operators.archive import IS_ORDER, IS_PAGE_VISIT, IS_USER, SESSI
 from memberflow.operators.cleansing import IS_CLEAN, parse_messages
 from memberflow.operators.joins import join_lookup
 from memberflow.operators.spans import merge_spans
-from memberflow.sinks.store import Change, Store, Table
-from memberflow.streaming.consumer import RECEIPT, Clock, LogJob
+from memberflow.sinks.store import Change, Table
+from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
 _COUNTS = ["events", "page_visits", "orders"]
@@ -32,28 +32,34 @@ class Sessions(LogJob):
 
     gap_seconds: int = SESSION_GAP_SECONDS
 
+    measures = {"session_start": "min", "session_end": "max", "page_visits": "count_if", "orders": "count_if"}
+
     def prepare(self, messages: DataFrame) -> DataFrame:
+        # No gap fits inside a period this short, so all of a user's events in it merge into one piece.
         return parse_messages(messages).selectExpr(
-            *RECEIPT, "uid", "event_time", f"{IS_PAGE_VISIT} AS is_page_visit", f"{IS_ORDER} AS is_order"
+            *RECEIPT,
+            "uid",
+            f"event_time DIV {self.gap_seconds + 1} AS period",
+            "event_time AS session_start",
+            "event_time AS session_end",
+            f"{IS_PAGE_VISIT} AS page_visits",
+            f"{IS_ORDER} AS orders",
         )
 
-    def changes(self, batch: DataFrame, store: Store, clock: Clock) -> list[Change]:
-        events = batch.where(f"{IS_USER} AND {IS_CLEAN}")
-        # No gap fits inside a period this short, so even the busiest user has 48 pieces a day.
-        period = F.expr(f"event_time DIV {self.gap_seconds + 1}")
-        pieces = events.groupBy("uid", period).agg(
-            F.expr("min(event_time) AS session_start"),
-            F.expr("max(event_time) AS session_end"),
-            F.expr("count(*) AS events"),
-            F.expr("count_if(is_page_visit) AS page_visits"),
-            F.expr("count_if(is_order) AS orders"),
+    def changes(self, batch: Batch) -> list[Change]:
+        arrived = batch.rows.where(f"{IS_USER} AND {IS_CLEAN}").withColumnRenamed("messages", "events")
+        # With the partitions' pieces joined, even the busiest user has only 48 a day.
+        pieces = arrived.groupBy("uid", "period").agg(
+            F.expr("min(session_start) AS session_start"),
+            F.expr("max(session_end) AS session_end"),
+            *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS),
         )
-        pieces = SESSIONS.conform(pieces)
-        if not store.holds(SESSIONS):
+        if not batch.store.holds(SESSIONS):
             return [Change(SESSIONS, self._merge(pieces))]
 
-        stored = join_lookup(store.read(SESSIONS), events.select("uid").distinct(), ["uid"], "left_semi")
-        merged = self._merge(stored.unionByName(pieces))
+        stored = join_lookup(batch.store.read(SESSIONS), arrived.select("uid").distinct(), ["uid"], "left_semi")
+        stored = batch.cache(stored)
+        merged = self._merge(stored.unionByName(pieces.drop("period")))
         # A stored session that no longer starts a session has been absorbed, and is written with
         # no events, which deletes it. Sessions that gained no event are not written at all.
         changed = (

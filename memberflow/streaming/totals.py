@@ -17,8 +17,9 @@ from memberflow.streaming.counters import (
     LATE_ORDERS,
     NEW_MEMBER_TOTALS,
     ORDER_TOTALS,
+    TOTALS_BY_JOB,
+    AllCounters,
     ClosingOrderCounter,
-    CombinedCounter,
     EventCounter,
     NewMemberCounter,
     OrderCounter,
@@ -104,11 +105,8 @@ def stream_all_counters(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Feed the order, new-member and activity totals from a single read of the whole log."""
-    regions = region_index(spark, data_dir)
-    counters = [OrderCounter(regions, zone), NewMemberCounter(regions, zone), EventCounter(regions, zone)]
-    store = replay(spark, data_dir, CombinedCounter(regions, zone, counters), run)
-    tables = {"orders": ORDER_TOTALS, "new_members": NEW_MEMBER_TOTALS, "activity": EVENT_TOTALS}
-    labelled = (store.read(table).select(F.lit(job).alias("job"), "*") for job, table in tables.items())
+    store = replay(spark, data_dir, AllCounters(region_index(spark, data_dir), zone), run)
+    labelled = (store.read(table).select(F.lit(job).alias("job"), "*") for job, table in TOTALS_BY_JOB.items())
     return reduce(DataFrame.unionByName, labelled)
 
 

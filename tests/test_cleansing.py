@@ -1,7 +1,6 @@
 """Validation and scrubbing. The damaged lines are made up for the tests."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -48,12 +47,13 @@ def test_a_line_is_split_once_and_only_the_payload_is_read(spark, sample_dir):
 def test_cleansing_accounts_for_every_message_and_writes_no_phone(spark, make_tables, tmp_path):
     output = tmp_path / "out"
     events = cleanse_events(spark, make_tables(behavior_log=messages(*(case[0] for case in CASES))), str(output))
-    quarantine = spark.read.parquet(str(output / "quarantine"))
+    quarantine = spark.read.parquet(str(output / "outcome=quarantined")).collect()
 
-    assert quarantine.columns == ["topic", "partition_id", "msg_offset", "reject_reason"]
-    assert events.count() + quarantine.count() == len(CASES)
-    assert sorted(folder.name for folder in (output / "events").glob("dt=*")) == ["dt=1970-01-01", "dt=2024-05-01"]
-    assert "23812345678" not in str(rows_of(spark.read.parquet(str(output / "events"))))
+    filled = {name for row in quarantine for name, value in row.asDict().items() if value is not None}
+    assert filled == {"topic", "partition_id", "msg_offset", "arrival_ts", "dt", "reject_reason"}
+    assert events.count() + len(quarantine) == len(CASES)
+    assert sorted(day.name for day in output.glob("outcome=accepted/*")) == ["dt=1970-01-01", "dt=2024-05-01"]
+    assert "23812345678" not in str(rows_of(spark.read.parquet(str(output))))
 
 
 def test_a_job_refuses_to_write_over_an_existing_table(spark, make_tables, tmp_path):
@@ -72,15 +72,18 @@ def test_strict_mode_fails_on_any_reject(spark, make_tables):
 
 
 def test_export_keeps_fields_as_received_and_is_stable_under_scrubbing(spark, make_tables, tmp_path):
-    log = messages(line(uid="﻿u2"), line(user_name='"a\nb\r\\', level="+01") + "\t", line(os="i\nos"), "junk")
+    log = messages(line(uid="\ufeffu2"), line(user_name='"a\nb\r\\', level="+01") + "\t", line(os="i\nos"), "junk")
     exported = rows_of(export_scrubbed_lines(spark, make_tables(behavior_log=log), str(tmp_path / "out")))
 
-    lines = [line(user_name='"ab\r\\', level="+01", phone="238xxxx5678"), line(uid="﻿u2", phone="238xxxx5678")]
+    lines = [line(user_name='"ab\r\\', level="+01", phone="238xxxx5678"), line(uid="\ufeffu2", phone="238xxxx5678")]
     assert exported == [(date(2024, 5, 1), text) for text in lines]
-    written = b"".join(part.read_bytes() for part in Path(tmp_path, "out/lines/dt=2024-05-01").glob("part-*"))
-    assert sorted(written.decode().split("\n")) == ["", *lines]
-    left_out = spark.read.parquet(str(tmp_path / "out/left_out")).select("msg_offset", "reject_reason")
-    assert rows_of(left_out) == [(2, "line_feed"), (3, "field_count")]
+
+    def written(outcome):
+        parts = tmp_path.glob(f"out/outcome={outcome}/dt=2024-05-01/part-*")
+        return sorted(b"".join(part.read_bytes() for part in parts).decode().split("\n"))
+
+    assert written("accepted") == ["", *lines]
+    assert written("quarantined") == ["", "app_log\t0\t2\tline_feed", "app_log\t0\t3\tfield_count"]
     assert rows_of(export_scrubbed_lines(spark, make_tables(behavior_log=messages(*lines)))) == exported
 
 
