@@ -7,12 +7,9 @@ the four core jobs from Kafka into a database.
 import argparse
 import inspect
 import os
-import signal
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from threading import Event
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -22,9 +19,9 @@ from memberflow.functions.time import DEFAULT_ZONE, SLOT_SECONDS
 from memberflow.session import build_session
 from memberflow.sinks.files import write_table
 from memberflow.sinks.jdbc_store import Database, JdbcStore
-from memberflow.sources.ledger import DEFAULT_TOPICS
+from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS
 from memberflow.sources.streams import DEFAULT_LAG_SECONDS, KafkaLog
-from memberflow.streaming.control import await_queries
+from memberflow.streaming.control import STOP_FILE, await_queries, stop_requests
 from memberflow.streaming.live import Deployment
 from memberflow.streaming.replay import Run
 
@@ -90,8 +87,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=str if default is None else type(default), **shown)
 
 
-def _add_run_options(parser: argparse.ArgumentParser) -> None:
+def _add_state_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="the folder for saved state; reuse it to resume")
+    parser.epilog = f"To stop gracefully, send SIGTERM to this process or create the file <state>/{STOP_FILE}."
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    _add_state_options(parser)
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.add_argument("--every-seconds", type=int, help="keep running on this trigger until stopped")
     parser.add_argument("--files-per-trigger", type=int, help="log files per micro-batch")
@@ -101,9 +103,10 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_live_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--state", required=True, help="the folder for saved state; reuse it to resume")
+    _add_state_options(parser)
     parser.add_argument("--brokers", required=True, help="Kafka bootstrap servers")
     parser.add_argument("--jdbc-url", required=True)
+    parser.add_argument("--jobs", nargs="+", choices=JOB_CONSUMERS, default=JOB_CONSUMERS)
     parser.add_argument("--member-table", default="vip_users", help="a table with a uid column")
     parser.add_argument("--topics", default=DEFAULT_TOPICS, help="read by jobs without stored offsets")
     parser.add_argument("--zone", default=DEFAULT_ZONE)
@@ -114,24 +117,12 @@ def _add_live_options(parser: argparse.ArgumentParser) -> None:
     _add_pairs(parser, "--jdbc-option", "an option of Spark's JDBC source")
 
 
-@contextmanager
-def _stop_on_signal() -> Iterator[Event]:
-    """An event that SIGTERM or Ctrl-C sets, so that streams can finish their batch first."""
-    stop = Event()
-    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGTERM, signal.SIGINT)}
-    try:
-        yield stop
-    finally:
-        for number, handler in earlier.items():
-            signal.signal(number, handler)
-
-
 def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     names = [parameter.name for parameter in _job_parameters(job)]
     keywords = {name: getattr(options, name) for name in names if name != "run"}
     if "run" in names:
         settings = {name: getattr(options, name) for name in inspect.signature(Run).parameters if name != "stop"}
-        with _stop_on_signal() as stop:
+        with stop_requests(spark, options.state) as stop:
             result = job(spark, options.data, Run(**settings, stop=stop), **keywords)
     else:
         result = job(spark, options.data, **keywords)
@@ -158,6 +149,7 @@ def live_deployment(spark: SparkSession, options: argparse.Namespace) -> Deploym
         topics=options.topics,
         zone=options.zone,
         every_seconds=options.every_seconds,
+        jobs=options.jobs,
     )
 
 
@@ -166,5 +158,5 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
 
     Credentials are read from MEMBERFLOW_DB_USER, MEMBERFLOW_DB_PASSWORD and MEMBERFLOW_KAFKA_JAAS.
     """
-    with _stop_on_signal() as stop:
+    with stop_requests(spark, options.state) as stop:
         await_queries(live_deployment(spark, options).start(), stop)

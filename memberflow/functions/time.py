@@ -26,12 +26,6 @@ def is_valid_time(seconds: Column) -> Column:
     return seconds.between(0, LAST_VALID_SECOND)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division towards minus infinity."""
-    width = F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, width), width)
-
-
 def local_day(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
     """The calendar date of a timestamp in `zone`."""
     wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))

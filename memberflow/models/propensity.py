@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +75,10 @@ def purchase_propensity(
     user_days = materialize(_user_days(archive, midnight_second(cutoff, zone)), "user-days")
 
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    learner = Pipeline(stages=[assembler, LogisticRegression(regParam=0.003)])
-    learner.fit(materialize(_examples(user_days, horizon_days), "examples")).save(output)
+    examples = materialize(_examples(user_days, horizon_days), "examples")
+    LogisticRegression(regParam=0.003).fit(assembler.transform(examples)).save(output)
 
-    scored = PipelineModel.load(output).transform(_features(user_days))
-    return scored.select("uid", "page_visits", vector_to_array("probability")[1].alias("score"))
+    scored = LogisticRegressionModel.load(output).transform(assembler.transform(_features(user_days)))
+    # Further digits would only reflect the order in which tasks added up the gradients.
+    score = F.round(vector_to_array("probability")[1], 6)
+    return scored.select("uid", "page_visits", score.alias("score"))

@@ -75,7 +75,11 @@ def video_recommendations(
     best_first = Window.partitionBy("uid").orderBy(F.desc("score"), F.asc_nulls_last("chart_place"), "video_id")
     return (
         evidence.groupBy("uid", "video_id")
-        .agg(F.expr("sum(score) AS score"), F.expr("min(chart_place) AS chart_place"), F.expr("max(is_seen) AS is_seen"))
+        .agg(
+            F.expr("sum(score) AS score"),
+            F.expr("min(chart_place) AS chart_place"),
+            F.expr("bool_or(is_seen) AS is_seen"),
+        )
         .where("is_seen IS NULL")
         .select("uid", F.row_number().over(best_first).alias("place"), "video_id")
         .where(F.col("place") <= count)

@@ -53,12 +53,11 @@ class BurstRule:
 
         `alerts` is 1 where a burst's window starts, and `visits` is the slot's own count.
         """
-        places = range(self.slots)
+        own_counts = (F.expr(f"sum(if(place = {place}, visits, 0))") for place in range(self.slots))
         windows = (
-            slot_counts.withColumn("place", F.explode(F.lit(list(places))))
+            slot_counts.withColumn("place", F.expr(f"explode(sequence(0, {self.slots - 1}))"))
             .groupBy("uid", F.expr("slot - place AS opening"))
-            .agg(F.array(*(F.expr(f"sum(if(place = {place}, visits, 0))") for place in places)).alias("counts"),
-                 F.expr("sum(visits) AS cnt"))
+            .agg(F.array(*own_counts).alias("counts"), F.expr("sum(visits) AS cnt"))
         )
         return (
             windows.where(f"cnt >= {self.threshold}")

@@ -95,9 +95,9 @@ def raw_orders(messages: DataFrame) -> DataFrame:
     return parse_messages(messages.where(mentions(ORDER))).where(IS_RAW_ORDER)
 
 
-def with_outcome(judged: DataFrame) -> DataFrame:
+def with_outcome(checked: DataFrame) -> DataFrame:
     """Add `outcome`, by which one write can sort rows into an accepted and a quarantined table."""
-    return judged.withColumn("outcome", F.expr(f"if({IS_CLEAN}, 'accepted', 'quarantined')"))
+    return checked.withColumn("outcome", F.expr(f"if({IS_CLEAN}, 'accepted', 'quarantined')"))
 
 
 def record_fingerprint() -> Column:

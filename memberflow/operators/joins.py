@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberflow.functions.integers import is_among
+
 BROADCAST_SETTING = "spark.memberflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -14,6 +16,9 @@ HOT_SHARE = 0.001
 # The number of pieces that a hot key is split into.
 SALTS = 512
 
+# A stream cannot be searched for hot keys beforehand, so all its keys are split, into fewer pieces.
+_STREAM_SALTS = 16
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Combinable = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -44,7 +49,7 @@ class Lookup:
         table, keys = self._table, self._keys
         if self._small:
             table = F.broadcast(table)
-        elif not rows.isStreaming:
+        else:
             rows, table = _salt_hot_keys(rows, table, keys)
             keys = [*keys, "_salt"]
         theirs = {key: f"_lookup_{key}" for key in keys}
@@ -69,13 +74,16 @@ def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key of `rows` over many salts, and repeat its `table` rows for every salt."""
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    if rows.isStreaming:
+        is_hot, salts = F.lit(True), _STREAM_SALTS
+    else:
+        key_hash = f"xxhash64({', '.join(keys)})"
+        hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+        is_hot, salts = is_among(key_hash, hot_hashes), SALTS
     # The input partition is the salt: unlike a hash it separates identical rows, and unlike a
     # random number it is the same when a lost task runs again.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(every_salt))
 
 

@@ -14,6 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberflow.functions.integers import is_among
 from memberflow.operators.joins import Combinable
 
 BLOCK = "block"
@@ -47,7 +48,7 @@ def split_busy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     point = F.struct(*(F.expr(f"{value} AS {name}") for name, value in coordinates.items()))
     point_type = ", ".join(f"{name}: bigint" for name in coordinates)
     cut_list = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), f"array<struct<{point_type}>>")
-    is_busy = F.xxhash64(key).isin({cut.key_hash for cut in cuts})
+    is_busy = is_among(coordinates["key_hash"], {cut.key_hash for cut in cuts})
     return rows.withColumn(BLOCK, F.when(is_busy, _count_below(point, cut_list, len(cuts))))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberflow.functions.time import floor_div
+from memberflow.functions.integers import floor_div
 from memberflow.operators.joins import join_lookup
 
 

@@ -47,9 +47,9 @@ def cleanse_events(
     reason but no content, since their text may hold an unmasked phone.
     """
     parsed = parse_messages(read_table(spark, data_dir, "behavior_log"))
-    judged = region_index(spark, data_dir).locate(_with_outcome_and_day(parsed, zone), "region")
+    checked = region_index(spark, data_dir).locate(_with_outcome_and_day(parsed, zone), "region")
     content = (f"if({IS_CLEAN}, {name}, NULL) AS {name}" for name in (*EVENT_FIELDS, "region"))
-    both = judged.selectExpr(*POSITION, "arrival_ts", *content, "reject_reason", *_FOLDERS)
+    both = checked.selectExpr(*POSITION, "arrival_ts", *content, "reject_reason", *_FOLDERS)
     written = write_table(both.hint("rebalance", *_FOLDERS), output or new_folder(spark, "cleansed"), _FOLDERS)
     return written.where(IS_ACCEPTED).selectExpr(*POSITION, "arrival_ts", *EVENT_FIELDS, "dt", "region")
 
@@ -91,9 +91,9 @@ def export_scrubbed_lines(
     fields = (name if name in ("user_name", "phone") else raw_field(name) for name in EVENT_FIELDS)
     scrubbed = evaluate_once(parse_messages(read_table(spark, data_dir, "behavior_log")), line=join_fields(*fields))
     reason = F.coalesce("reject_reason", F.when(F.col("line").contains("\n"), "line_feed"))
-    judged = _with_outcome_and_day(scrubbed.withColumn("reject_reason", reason), zone)
+    checked = _with_outcome_and_day(scrubbed.withColumn("reject_reason", reason), zone)
     text = F.when(F.expr(IS_CLEAN), F.col("line")).otherwise(join_fields(*POSITION, "reject_reason"))
-    written = write_lines(judged.select(*_FOLDERS, text.alias("line")), output, _FOLDERS)
+    written = write_lines(checked.select(*_FOLDERS, text.alias("line")), output, _FOLDERS)
 
     exported = written.where(IS_ACCEPTED).select("dt", "line")
     separators = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(FIELD_SEPARATOR)))

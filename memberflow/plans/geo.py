@@ -33,15 +33,15 @@ def geo_enrich_strict(
     anything is written.
     """
     events = clean_events(read_table(spark, data_dir, "behavior_log"))
-    judged = region_index(spark, data_dir).resolve(events).selectExpr(
+    checked = region_index(spark, data_dir).resolve(events).selectExpr(
         *POSITION,
         "ip",
         "region",
         "CASE WHEN ip_num IS NULL THEN 'bad_address' WHEN region IS NULL THEN 'no_range' END AS reject_reason",
     )
-    if fail_on_miss and (miss := judged.where(IS_REJECTED).first()) is not None:
+    if fail_on_miss and (miss := checked.where(IS_REJECTED).first()) is not None:
         raise DataQualityError(f"an event cannot be located: {miss.asDict()}")
-    return write_table(with_outcome(judged), output or new_folder(spark, "located"), ["outcome"]).drop("outcome")
+    return write_table(with_outcome(checked), output or new_folder(spark, "located"), ["outcome"]).drop("outcome")
 
 
 def unresolved_networks(spark: SparkSession, data_dir: str) -> DataFrame:

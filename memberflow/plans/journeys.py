@@ -127,5 +127,10 @@ def user_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     status = ["level", "is_vip"]
     timeline = timelines(read_table(spark, data_dir, "user_actions").dropna(subset=status), *status)
     return equal_runs(timeline, "uid", ACTION_ORDER, status).selectExpr(
-        "uid", "run_no AS period_no", *status, "run_start AS valid_from", "next_start AS valid_to", "run_rows AS actions"
+        "uid",
+        "run_no AS period_no",
+        *status,
+        "run_start AS valid_from",
+        "next_start AS valid_to",
+        "run_rows AS actions",
     )

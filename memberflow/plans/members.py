@@ -57,9 +57,10 @@ def merge_new_members(spark: SparkSession, data_dir: str, output: str | None = N
 
 def member_flag_audit(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Count per day and app version how often the device's member flag was wrong at the time."""
-    flags = actions(read_table(spark, data_dir, "user_actions").where(IS_USER), "uid", "event_time", "version", "is_vip")
-    judged = with_membership(flags, read_table(spark, data_dir, "vip_users"), at=F.timestamp_seconds("event_time"))
-    return judged.groupBy(event_day("event_time", zone).alias("dt"), F.expr("coalesce(version, '') AS version")).agg(
+    users = read_table(spark, data_dir, "user_actions").where(IS_USER)
+    flags = actions(users, "uid", "event_time", "version", "is_vip")
+    checked = with_membership(flags, read_table(spark, data_dir, "vip_users"), at=F.timestamp_seconds("event_time"))
+    return checked.groupBy(event_day("event_time", zone).alias("dt"), F.expr("coalesce(version, '') AS version")).agg(
         F.expr("count(*) AS actions"),
         F.expr("count_if(is_vip = 1 AND NOT is_member) AS false_claims"),
         F.expr("count_if(is_vip = 0 AND is_member) AS missed_members"),
@@ -109,7 +110,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     no phone is written anywhere.
     """
     users = read_table(spark, data_dir, "user_actions").where(IS_USER)
-    holders = users.select("uid", "phone").distinct().where(f"length(phone) >= {MASKABLE_LENGTH} AND phone RLIKE '[^0]'")
+    is_real_phone = f"length(phone) >= {MASKABLE_LENGTH} AND phone RLIKE '[^0]'"
+    holders = users.where(is_real_phone).select("uid", "phone").distinct()
     # Linking every holder to the phone's lowest holder connects them all without forming pairs.
     links = with_group_totals(holders, "phone", "uid", low=(F.min, "uid")).where("uid > low")
     lowest = lowest_connected(links.selectExpr("uid AS high", "low")).withColumnRenamed("high", "uid")

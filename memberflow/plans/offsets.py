@@ -13,12 +13,10 @@ from memberflow.operators.ordering import with_previous
 from memberflow.schemas import LEDGER_ROW, PARTITION, POSITION
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import LEDGER, Change
-from memberflow.sources.ledger import DEFAULT_TOPICS, from_offsets, stored_offsets, topic_list
+from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS, from_offsets, stored_offsets, topic_list
 from memberflow.sources.tables import read_table
 from memberflow.workspace import new_folder
 
-JOB_CONSUMERS = ("orders", "new_members", "activity", "alerts")
-
 
 def scan_offset_ledger(
     spark: SparkSession, data_dir: str, *, consumers: Sequence[str] = JOB_CONSUMERS

@@ -5,5 +5,6 @@ WITH marked AS (
 )
 SELECT uid, period_no, level, is_vip, min(event_time) AS valid_from,
     lead(min(event_time)) OVER (PARTITION BY uid ORDER BY period_no) AS valid_to, count(*) AS actions
-FROM (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY uid ORDER BY event_time, action_id) AS period_no FROM marked)
+FROM (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY uid ORDER BY event_time, action_id) AS period_no
+      FROM marked)
 GROUP BY uid, period_no, level, is_vip

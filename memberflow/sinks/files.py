@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberflow.sources.tables import empty_table
+
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).selectExpr(*written.columns)
@@ -40,4 +42,4 @@ def write_lines(lines: DataFrame, path: str, divided_by: Sequence[str]) -> DataF
 
     text = lines.sparkSession.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
     # Without any line there are no subfolders from which to learn the other columns.
-    return lines.limit(0).unionByName(text, allowMissingColumns=True)
+    return empty_table(lines.sparkSession, dict(lines.dtypes)).unionByName(text, allowMissingColumns=True)

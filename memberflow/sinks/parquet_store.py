@@ -44,7 +44,7 @@ class ParquetStore(Store):
         self._own_files: set[str] = set()
         self._retired: deque[set[str]] = deque()
 
-        commits = [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]
+        commits = [name for name in self._folder.entries(_COMMITS) if name.endswith(".json")]
         self._head = {"version": 0, "notes": {}, "tables": {}}
         if commits:
             self._head = json.loads(self._folder.read_text(f"{_COMMITS}/{max(commits)}"))

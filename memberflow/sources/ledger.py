@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from memberflow.operators.joins import join_lookup
 from memberflow.schemas import PARTITION
 
+# The names under which the four core jobs store their offsets.
+JOB_CONSUMERS = ("orders", "new_members", "activity", "alerts")
+
 # What a consumer without stored offsets subscribes to.
 DEFAULT_TOPICS = "app_log,web_log"
 

@@ -1,6 +1,7 @@
 """The message log as a stream: from Kafka, or from Parquet files that hold the same messages."""
 
 import json
+import posixpath
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.schemas import MESSAGE, ddl
 from memberflow.sources.ledger import Subscription
+from memberflow.workspace import Folder
 
 DEFAULT_LAG_SECONDS = 10
 
@@ -45,9 +47,10 @@ class FileLog:
         reader = spark.readStream.schema(ddl(MESSAGE))
         if self.files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        # Spark streams a single file only if a pattern names it; the pattern matches a folder too.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return subscription.select(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        # Spark streams a single file only if a pattern names it.
+        parent, name = posixpath.split(self.path)
+        is_file = Folder(spark, parent or ".").is_file(name)
+        return subscription.select(reader.parquet(posixpath.join(parent, f"{{{name}}}") if is_file else self.path))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.schemas import INPUT_TABLES, ddl
+from memberflow.workspace import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return read_table(spark, data_dir, name) if Folder(spark, str(data_dir)).exists(f"{name}.parquet") else None
+
+
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, in a form that the planner removes from joins and unions."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())

@@ -61,10 +61,6 @@ def _keep_table(
     return store.read(table)
 
 
-def _forgetting(messages: DataFrame, forget_after: str | None) -> DataFrame:
-    return messages if forget_after is None else messages.withWatermark("arrival_ts", forget_after)
-
-
 def stream_running_count(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
@@ -84,16 +80,18 @@ def stream_sliding_window(
     *,
     length: str = "20 seconds",
     slide: str = "5 seconds",
-    forget_after: str | None = None,
+    forget_after: str = "1 day",
 ) -> DataFrame:
     """Keep the pulse of the service: events and orders in a sliding window of arrival time.
 
-    A job that runs for long should set `forget_after`, such as "1 hour", to free old windows.
+    A window's state is freed once the stream is `forget_after` past it, unless files come in no order.
     """
 
     def pulse(messages: DataFrame) -> DataFrame:
+        if run is None or run.keeps_order:
+            messages = messages.withWatermark("arrival_ts", forget_after)
         return (
-            clean_events(_forgetting(messages, forget_after))
+            clean_events(messages)
             .groupBy(F.window("arrival_ts", length, slide))
             .agg(F.expr("count(*) AS events"), F.expr(f"count_if({IS_ORDER}) AS orders"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "events", "orders")
@@ -103,23 +101,18 @@ def stream_sliding_window(
 
 
 def stream_feed_quality(
-    spark: SparkSession,
-    data_dir: str,
-    run: Run | None = None,
-    *,
-    alarm_percent: int = 10,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, run: Run | None = None, *, alarm_percent: int = 10
 ) -> DataFrame:
     """Count rejects and unlocatable addresses per hour and topic, and flag a faulty release.
 
-    The alarm is on where more than `alarm_percent` of the messages are rejected. `forget_after`,
-    such as "7 days", frees the state of older hours.
+    The alarm is on where more than `alarm_percent` of the messages are rejected. State is only 24
+    rows per topic and day, so there is no watermark and no message is ever too late.
     """
     regions = region_index(spark, data_dir)
 
     def quality(messages: DataFrame) -> DataFrame:
         return (
-            regions.resolve(parse_messages(_forgetting(messages, forget_after)))
+            regions.resolve(parse_messages(messages))
             .groupBy(F.window("arrival_ts", "1 hour"), "topic")
             .agg(
                 F.expr("count(*) AS messages"),

@@ -67,11 +67,11 @@ class BurstAlerts(LogJob):
 
 
 class PointInTimeAlerts(BurstAlerts):
-    """Judges membership as of each window's end, so that a replay raises the same alerts."""
+    """Checks membership as of each window's end, so that a replay raises the same alerts."""
 
     def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
-        judged = with_membership(self.rule.with_bounds(bursts), self.members(), at=F.col("window_end"))
-        return [Change(ALERTS, judged.where("NOT is_member"))]
+        checked = with_membership(self.rule.with_bounds(bursts), self.members(), at=F.col("window_end"))
+        return [Change(ALERTS, checked.where("NOT is_member"))]
 
 
 @dataclass(frozen=True)

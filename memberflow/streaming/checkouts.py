@@ -50,8 +50,8 @@ class AbandonedCheckouts(LogJob):
         known = batch.store.read(PENDING).unionByName(PENDING.conform(steps))
 
         due = known.where(f"NOT is_order AND arrived < {first_pending}")
-        judged = with_followed(due, known.where("is_order"), "uid", "arrived", patience, crowded=True)
-        abandoned = without_members(judged.where("NOT followed"), self.members()).selectExpr(
+        checked = with_followed(due, known.where("is_order"), "uid", "arrived", patience, crowded=True)
+        abandoned = without_members(checked.where("NOT followed"), self.members()).selectExpr(
             "*", "timestamp_micros(arrived) AS arrival_ts", f"timestamp_micros(arrived + {patience}) AS deadline"
         )
         return [Change(ABANDONED, abandoned), Change(PENDING, steps, floor=("arrived", first_pending))]

@@ -1,8 +1,10 @@
 """Starting, awaiting and stopping streaming queries, and tying their saved state to their output."""
 
+import signal
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from memberflow.workspace import Folder
 # The series in which a store numbers the micro-batches that it has committed.
 BATCHES = "batch_id"
 
+# While a file of this name is in its state folder, a job started from the command line stops.
+STOP_FILE = "STOP"
+
 _OWNER = "owner"
 _POLL_SECONDS = 0.2
 
@@ -61,11 +66,34 @@ def start_query(
     return writer.option("checkpointLocation", state.path).start()
 
 
+class _StopRequest(Event):
+    def __init__(self, state: Folder):
+        super().__init__()
+        self._state = state
+
+    def is_set(self) -> bool:
+        if self._state.exists(STOP_FILE):
+            self.set()
+        return super().is_set()
+
+
+@contextmanager
+def stop_requests(spark: SparkSession, state_dir: str) -> Iterator[Event]:
+    """An event that SIGTERM, Ctrl-C or a stop file sets. On a cluster, often only the file can reach a job."""
+    stop = _StopRequest(Folder(spark, state_dir))
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGTERM, signal.SIGINT)}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the micro-batch in flight finish and be recorded, then stop."""
 
     def last_report() -> str | None:
-        progress = query.lastProgress
+        progress = query.isActive and query.lastProgress
         return progress["timestamp"] if progress else None
 
     report_before = last_report()

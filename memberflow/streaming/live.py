@@ -1,7 +1,7 @@
 """The production deployment: the four core jobs, running from a broker into a database."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,9 +15,9 @@ from memberflow.operators.geo import RegionIndex, require_disjoint
 from memberflow.sinks.jdbc_store import Database, JdbcStore
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import Store
-from memberflow.sources.ledger import DEFAULT_TOPICS, topic_list
+from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS, topic_list
 from memberflow.sources.streams import FileLog, MessageSource
-from memberflow.sources.tables import read_table, table_path
+from memberflow.sources.tables import read_table, read_table_if_present, table_path
 from memberflow.streaming.alerts import ALERTS, BurstAlerts
 from memberflow.streaming.consumer import Consumer
 from memberflow.streaming.control import stop_gracefully
@@ -29,8 +29,9 @@ from memberflow.workspace import new_folder
 class Deployment:
     """The order, new-member, activity and alert jobs, each with its own offsets, state and tables.
 
-    `data_dir` holds the address dictionary, and the offsets to take over on the first start.
-    `open_store` gives a job's store by the job's name. `members` reads the member table afresh.
+    `data_dir` holds the address dictionary and, optionally, a ledger of offsets to take over on the
+    first start. `open_store` gives a job's store by the job's name. `members` reads the member
+    table afresh. `jobs` lets the four be spread over several applications.
     """
 
     spark: SparkSession
@@ -42,9 +43,10 @@ class Deployment:
     topics: str = DEFAULT_TOPICS
     zone: str = DEFAULT_ZONE
     every_seconds: int = SLOT_SECONDS
+    jobs: Sequence[str] = JOB_CONSUMERS
 
     def start(self) -> list[StreamingQuery]:
-        """Start all four jobs, or none."""
+        """Start all the jobs, or none."""
         queries = []
         try:
             for consumer in self._consumers():
@@ -71,16 +73,25 @@ class Deployment:
         ranges = read_table(self.spark, self.data_dir, "ip_ranges")
         require_disjoint(ranges)
         regions = RegionIndex(ranges)
-        jobs = {
+        logic = {
             "orders": OrderCounter(regions, self.zone),
             "new_members": NewMemberCounter(regions, self.zone, slot_seconds=self.every_seconds),
             "activity": EventCounter(regions, self.zone),
             "alerts": BurstAlerts(self.members, BurstRule("record", slot_seconds=self.every_seconds)),
         }
-        start = {"topics": topic_list(self.topics), "ledger": read_table(self.spark, self.data_dir, "offset_ledger")}
+        ledger = read_table_if_present(self.spark, self.data_dir, "offset_ledger")
         return [
-            Consumer(self.spark, name, job, self.source, self.open_store(name), f"{self.state_dir}/{name}", **start)
-            for name, job in jobs.items()
+            Consumer(
+                self.spark,
+                name,
+                logic[name],
+                self.source,
+                self.open_store(name),
+                f"{self.state_dir}/{name}",
+                topics=topic_list(self.topics),
+                ledger=ledger,
+            )
+            for name in self.jobs
         ]
 
 
@@ -90,7 +101,7 @@ def _rehearsal_stores(spark: SparkSession, folder: str) -> Callable[[str], Store
     if master != "local" and not master.startswith("local["):
         return lambda job: ParquetStore(spark, f"{folder}/tables/{job}")
     files = tempfile.mkdtemp(prefix="memberflow-database-")
-    spark._jvm.java.lang.System.getProperties().setdefault("derby.stream.error.file", f"{files}/derby.log")
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{files}/derby.log")
     return partial(JdbcStore, spark, Database(f"jdbc:derby:{files}/tables;create=true"))
 
 

@@ -9,7 +9,7 @@ from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import Store
 from memberflow.sources.ledger import DEFAULT_TOPICS, topic_list
 from memberflow.sources.streams import DEFAULT_LAG_SECONDS, FileLog
-from memberflow.sources.tables import read_table, table_path
+from memberflow.sources.tables import read_table_if_present, table_path
 from memberflow.streaming.consumer import Consumer, LogJob
 from memberflow.streaming.control import await_queries
 from memberflow.workspace import new_folder
@@ -45,9 +45,13 @@ class Run:
         folder = new_folder(spark, "stream")
         return cls(state=f"{folder}/state", output=f"{folder}/tables")
 
+    @property
+    def keeps_order(self) -> bool:
+        """Whether later micro-batches hold later arrivals."""
+        return self.files_per_trigger is None or self.files_in_order
+
     def source(self, data_dir: str) -> FileLog:
-        in_order = self.files_per_trigger is None or self.files_in_order
-        lag_seconds = DEFAULT_LAG_SECONDS if in_order else None
+        lag_seconds = DEFAULT_LAG_SECONDS if self.keeps_order else None
         return FileLog(table_path(data_dir, "behavior_log"), self.files_per_trigger, lag_seconds)
 
 
@@ -72,7 +76,7 @@ def replay(
         ParquetStore(spark, run.output),
         run.state,
         topics=topic_list(topics) if consumer else None,
-        ledger=read_table(spark, data_dir, "offset_ledger") if consumer else None,
+        ledger=read_table_if_present(spark, data_dir, "offset_ledger") if consumer else None,
         strict=run.strict,
     )
     await_queries([reader.start(run.every_seconds)], run.stop)

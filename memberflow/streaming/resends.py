@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memberflow.functions.integers import floor_div
 from memberflow.functions.text import fingerprint
-from memberflow.functions.time import MICROS_PER_SECOND, floor_div
+from memberflow.functions.time import MICROS_PER_SECOND
 from memberflow.operators.cleansing import IS_CLEAN
 from memberflow.schemas import POSITION
 from memberflow.sinks.store import Change, Table

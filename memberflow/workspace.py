@@ -15,9 +15,8 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="memberflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="memberflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -43,7 +42,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -51,8 +50,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def list(self, name: str) -> list[str]:
-        """The entries of a subfolder; none if it is missing."""
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._at(name)).isFile()
+
+    def entries(self, name: str) -> list[str]:
+        """The names in a subfolder; none if it is missing."""
         if not self.exists(name):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]

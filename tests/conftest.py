@@ -1,11 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from itertools import count
 
 import pytest
 
 from memberflow.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, changed_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,22 +57,27 @@ def make_tables(tmp_path):
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
-    before = {}
+    with ExitStack() as undo:
+        yield lambda name, value: undo.enter_context(changed_settings(spark, {name: value}))
 
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture
+def no_broadcasts(spark):
+    with changed_settings(spark, NO_BROADCASTS):
+        yield
 
 
-@pytest.fixture
-def no_broadcasts(setting):
-    """Makes every table count as too large to broadcast."""
-    setting("spark.memberflow.broadcastBytes", "-1")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(scope="class")
+def side_by_side(request):
+    """Runs `check(job)` at once for the jobs that a class's test is parametrized with.
+
+    On small tables a job leaves most cores idle. Returns each job's future, whose `result()`
+    raises what its check raised.
+    """
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+
+    def run(check):
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {job: pool.submit(check, job) for job in jobs}
+
+    return run

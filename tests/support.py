@@ -1,6 +1,7 @@
 """Builders for small input tables, and ways to compare results. All people and phones are made up."""
 
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -22,6 +23,9 @@ TWO_REGIONS = [
     {"ip_start": 0x0A010000, "ip_end": 0x0A01FFFF, "region": "South"},
 ]
 
+# Settings under which every table counts as too large to broadcast.
+NO_BROADCASTS = {"spark.memberflow.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _EVENT = {
     "uid": "u1",
     "user_name": "alice",
@@ -141,3 +145,18 @@ def assert_meets_definition(result, job, data_dir: str) -> int:
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def changed_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

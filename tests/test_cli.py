@@ -1,11 +1,13 @@
 """The command line, and the rule on where working files go."""
 
+import signal
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from memberflow.cli import build_parser, main
+from memberflow.streaming.control import stop_requests
 from memberflow.workspace import new_folder, shared_root
 from tests.support import line, messages, rows_of
 
@@ -23,6 +25,16 @@ def test_a_streaming_job_saves_its_result(spark, make_tables, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "save"))) == [(date(2024, 5, 1), "North", 1)]
 
 
+def test_a_signal_or_a_stop_file_requests_a_stop(spark, tmp_path):
+    with stop_requests(spark, str(tmp_path)) as stop:
+        assert not stop.is_set()
+        signal.raise_signal(signal.SIGTERM)
+        assert stop.is_set()
+    with stop_requests(spark, str(tmp_path)) as stop:
+        (tmp_path / "STOP").touch()
+        assert stop.is_set()
+
+
 def test_a_streaming_job_requires_a_state_folder(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily_orders_by_region", "--data", "d", "--output", "o"])

@@ -4,32 +4,53 @@ import pytest
 
 from memberflow.catalog import all_jobs
 from memberflow.definitions import definition_of
-from tests.support import assert_meets_definition, plan_of, write_tables
+from tests.support import NO_BROADCASTS, assert_meets_definition, changed_settings, plan_of, write_tables
 
-JOBS = all_jobs()
-DEFINED = [name for name, job in JOBS.items() if definition_of(job)]
+JOBS = list(all_jobs().values())
+DEFINED = [job for job in JOBS if definition_of(job)]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), ip_ranges=[])
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(spark, sample_dir, side_by_side):
+        def check(job):
+            result = job(spark, sample_dir)
+            assert assert_meets_definition(result, job, sample_dir) > 0
+            plan = plan_of(result)
+            assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
+        return side_by_side(check)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert assert_meets_definition(result, JOBS[name], sample_dir) > 0
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    @pytest.mark.parametrize("job", DEFINED)
+    def test_job_meets_its_definition(self, outcomes, job):
+        outcomes[job].result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert assert_meets_definition(result, JOBS[name], awkward_dir) > 0
-    assert "BroadcastExchange" not in plan_of(result)
+class TestAwkwardTablesWithoutBroadcasts:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(spark, awkward_dir, side_by_side):
+        def check(job):
+            result = job(spark, awkward_dir)
+            assert assert_meets_definition(result, job, awkward_dir) > 0
+            assert "BroadcastExchange" not in plan_of(result)
 
+        with changed_settings(spark, NO_BROADCASTS):
+            return side_by_side(check)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("job", DEFINED)
+    def test_job_meets_its_definition(self, outcomes, job):
+        outcomes[job].result()
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(spark, tmp_path_factory, side_by_side):
+        empty_dir = write_tables(tmp_path_factory.mktemp("empty"), ip_ranges=[])
+        return side_by_side(lambda job: job(spark, empty_dir).collect())
+
+    @pytest.mark.parametrize("job", JOBS)
+    def test_job_returns_no_rows(self, outcomes, job):
+        assert outcomes[job].result() == []

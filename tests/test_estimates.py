@@ -75,7 +75,7 @@ def test_delay_quantiles_have_nearly_the_right_rank(spark, data_dir):
 def test_heavy_addresses_are_all_found(spark, data_dir):
     exact = _exact(data_dir, "SELECT ip_num, province, count(*) FROM clean_events WHERE ip_num >= 0 GROUP BY ALL")
     total = sum(count for _, _, count in exact)
-    found = {(address, province): count for address, province, count in rows_of(approx_heavy_addresses(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(approx_heavy_addresses(spark, data_dir))}
     for address, province, count in exact:
         estimate = found.pop((address, province), None)
         if estimate is None:
@@ -103,7 +103,8 @@ def test_the_member_screen_misses_no_member_and_stays_small(spark, data_dir, tmp
     assert sum(others) <= 0.02 * len(others) + 3
 
     [(member_rows,)] = sql_rows(data_dir, "SELECT count(*) FROM vip_users")
-    assert sum(file.stat().st_size for file in (tmp_path / "out").rglob("*") if file.is_file()) <= 4 * member_rows + 1024
+    stored_bytes = sum(file.stat().st_size for file in (tmp_path / "out").rglob("*") if file.is_file())
+    assert stored_bytes <= 4 * member_rows + 1024
 
 
 def test_the_bloom_filter_passes_about_one_stranger_in_a_hundred(spark):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberflow.functions.addresses import ip_number, network_label
+from memberflow.functions.integers import floor_div, is_among
 from memberflow.functions.labels import pack_day_region, unpack_day_region
 from memberflow.functions.text import decode_line, mask_phone, repair_user_name, whole_number
-from memberflow.functions.time import LAST_VALID_SECOND, event_day, floor_div, is_settled
+from memberflow.functions.time import LAST_VALID_SECOND, event_day, is_settled
 from tests.support import DAY, MIDNIGHT, frame
 
 
@@ -101,6 +102,12 @@ def test_floor_division_is_exact(check):
     check(lambda value: floor_div(value, 5), "bigint", {value: value // 5 for value in (-6, -5, -1, 0, 4, 2**62 + 3)})
 
 
+def test_membership_in_a_list_of_numbers(check):
+    numbers = [-(2**63), 0, 2**63 - 1]
+    check(lambda _: is_among("value", numbers), "bigint", {**dict.fromkeys(numbers, True), 1: False})
+    check(lambda _: is_among("value", []), "bigint", {0: False})
+
+
 def test_labels_keep_empty_names_and_names_with_underscores(check):
     day = date(2024, 5, 1)
     expected = {name: (day, name) for name in ("North", "", "a_b_", "_")}

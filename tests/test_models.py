@@ -104,7 +104,8 @@ def test_suggestions_are_complete_unseen_and_no_worse_than_popularity(spark, req
 
     def watched(condition):
         statement = f"""SELECT uid, list(DISTINCT video_id) FROM actions
-                        WHERE uid != '' AND event_key = 'watchVideo' AND video_id IS NOT NULL AND {condition} GROUP BY uid"""
+                        WHERE uid != '' AND event_key = 'watchVideo' AND video_id IS NOT NULL AND {condition}
+                        GROUP BY uid"""
         return {uid: set(videos) for uid, videos in sql_rows(data_dir, with_terms(statement))}
 
     seen, later, suggested = watched(f"event_time < {CUTOFF}"), watched(IN_NEXT_FORTNIGHT), defaultdict(list)
@@ -118,8 +119,10 @@ def test_suggestions_are_complete_unseen_and_no_worse_than_popularity(spark, req
         assert place == len(suggested[uid])
     assert all(len(suggested[uid]) == len(popular[uid]) for uid in seen)
 
-    hits, popular_hits = (sum(not later[uid].isdisjoint(lists.get(uid, ())) for uid in later) for lists in (suggested, popular))
-    assert hits >= (1.5 if len(viewers) > 10 else 1) * popular_hits > 0
+    def hits(lists):
+        return sum(not videos.isdisjoint(lists.get(uid, ())) for uid, videos in later.items())
+
+    assert hits(suggested) >= (1.5 if len(viewers) > 10 else 1) * hits(popular) > 0
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,8 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
 
 
 def test_a_new_delivery_of_alerts_is_appended(spark, make_tables, tmp_path):
-    data_dir = make_tables(behavior_log=messages(*[line(event_key="enterOrderPage")] * 3), unpaid_alerts=[{"uid": "u1"}])
+    burst = messages(*[line(event_key="enterOrderPage")] * 3)
+    data_dir = make_tables(behavior_log=burst, unpaid_alerts=[{"uid": "u1"}])
     assert rows_of(sink_append_alerts(spark, data_dir, str(tmp_path / "out"))) == [("u1", 1, 5)]
     assert rows_of(sink_append_alerts(spark, data_dir, str(tmp_path / "out"), delivery=1)) == [("u1", 1, 9)]
 

@@ -59,7 +59,8 @@ def test_runs_continue_across_blocks(blocks, events):
     for key, rows in _per_key(events):
         runs = [list(run) for _, run in groupby(rows, key=lambda row: row[3])]
         for number, run in enumerate(runs, 1):
-            expected.append((key, number, run[0][3], run[0][1], runs[number][0][1] if runs[number:] else None, len(run)))
+            next_start = runs[number][0][1] if number < len(runs) else None
+            expected.append((key, number, run[0][3], run[0][1], next_start, len(run)))
     assert rows_of(equal_runs(blocks, "key", ORDER, ["value"])) == expected
 
 

@@ -105,7 +105,8 @@ def test_a_late_event_joins_two_stored_sessions(spark, make_tables, run):
     data_dir = make_tables(behavior_log=messages(*(line(event_time=time) for time in (1000, 4600, 9000))))
     assert stream_user_sessions(spark, data_dir, run).count() == 3
     add_rows(data_dir, "behavior_log", [message(line(event_time=2800), 3), message(line(event_time=900), 4)])
-    assert rows_of(stream_user_sessions(spark, data_dir, run)) == [("u1", 900, 4600, 4, 0, 4), ("u1", 9000, 9000, 1, 0, 1)]
+    sessions = stream_user_sessions(spark, data_dir, run)
+    assert rows_of(sessions) == [("u1", 900, 4600, 4, 0, 4), ("u1", 9000, 9000, 1, 0, 1)]
 
 
 def test_a_pending_visit_is_paid_by_an_order_after_a_restart(spark, make_tables, run, stored):
@@ -120,10 +121,10 @@ def test_a_pending_visit_is_paid_by_an_order_after_a_restart(spark, make_tables,
 def test_payloads_are_remembered_across_a_restart_and_then_forgotten(spark, make_tables, run, stored):
     data_dir = make_tables(behavior_log=[message("a", 0, 0), message("a", 1, 600), message("b", 2, 1100)])
     stream_drop_resends(spark, data_dir, run)
-    assert stored(RECENT, "msg_offset") == [(1,), (2,)]
+    assert stored(RECENT, "last_copy") == [(600_000_000,), (1_100_000_000,)]
     add_rows(data_dir, "behavior_log", [message("a", 3, 1200), message("a", 4, 1801), message("c", 5, 9000)])
     assert rows_of(stream_drop_resends(spark, data_dir, run).select("msg_offset")) == [(0,), (2,), (4,)]
-    assert stored(RECENT, "msg_offset") == [(5,)]
+    assert stored(RECENT, "last_copy") == [(9_000_000_000,)]
 
 
 def test_windows_wait_for_the_slowest_partition(spark, make_tables, run, stored):
