@@ -6,23 +6,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.integers import is_among
+from memberflow.operators.frequent import frequent_values
 
 BROADCAST_SETTING = "spark.memberflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key counts as hot from this share of the rows, so at most a thousand keys do.
-HOT_SHARE = 0.001
+# A key is hot if it would fill half a shuffle partition, but never below this share of the rows,
+# which bounds the number of hot keys.
+_MIN_HOT_SHARE = 0.001
 
-# The number of pieces that a hot key is split into.
-SALTS = 512
+# The number of pieces into which `with_group_totals` cuts a group.
+_GROUP_PIECES = 1024
 
-# A stream cannot be searched for hot keys beforehand, so all its keys are split, into fewer pieces.
-_STREAM_SALTS = 16
+# A hot key is split into at least this many pieces. A stream cannot be searched for hot keys
+# beforehand, so all of its keys are split into this many.
+_MIN_SALTS = 32
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Combinable = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`, and tell whether they are small enough to be copied to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -75,11 +82,12 @@ def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key of `rows` over many salts, and repeat its `table` rows for every salt."""
     if rows.isStreaming:
-        is_hot, salts = F.lit(True), _STREAM_SALTS
+        is_hot, salts = F.lit(True), _MIN_SALTS
     else:
+        partitions = shuffle_partitions(rows)
         key_hash = f"xxhash64({', '.join(keys)})"
-        hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-        is_hot, salts = is_among(key_hash, hot_hashes), SALTS
+        hot = frequent_values(rows.selectExpr(f"{key_hash} AS key"), "key", max(0.5 / partitions, _MIN_HOT_SHARE))
+        is_hot, salts = is_among(key_hash, [row.key for row in hot.collect()]), max(partitions, _MIN_SALTS)
     # The input partition is the salt: unlike a hash it separates identical rows, and unlike a
     # random number it is the same when a lost task runs again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -92,7 +100,7 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Combi
 
     Groups are cut into pieces by a hash of `spread_by`; only the pieces' partial results meet.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_GROUP_PIECES})"))
     pieces = salted.groupBy(key, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

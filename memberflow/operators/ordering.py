@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.integers import is_among
-from memberflow.operators.joins import Combinable
+from memberflow.operators.joins import Combinable, shuffle_partitions
 
 BLOCK = "block"
 
@@ -31,8 +31,7 @@ def split_busy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     sample, so they also divide a key whose rows all carry one time. The sample decides only how
     the work is spread, never a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(partitions * _SAMPLES_PER_BLOCK**2, _MAX_SAMPLES)
+    size = min(shuffle_partitions(rows) * _SAMPLES_PER_BLOCK**2, _MAX_SAMPLES)
     coordinates = {"key_hash": f"xxhash64({key})", **{name: name for name in order}}
     draw = f"xxhash64({', '.join(order)})"
     sample = rows.groupBy(F.expr(f"pmod({draw}, {size}) AS lot")).agg(

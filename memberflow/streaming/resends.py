@@ -21,6 +21,8 @@ RECENT = Table("recent_payloads", {"digest": "string", "first_copy": "bigint", "
 
 MEMORY_SECONDS = 600
 
+_MEMORIES_PER_STRETCH = 24
+
 
 @dataclass(frozen=True)
 class ResendFilter(LogJob):
@@ -34,7 +36,6 @@ class ResendFilter(LogJob):
     memory_seconds: int = MEMORY_SECONDS
 
     closing_reach = 1
-
     measures = {"first_offset": "min", "first_copy": "min"}
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -56,11 +57,17 @@ class ResendFilter(LogJob):
         clusters = batch.rows.where(IS_CLEAN).withColumns(
             {"msg_offset": F.col("first_offset"), "last_copy": F.unix_micros("arrival_ts")}
         )
-        in_order = Window.partitionBy("digest").orderBy("first_copy", *POSITION)
+        # A payload's history is handled a stretch of time at a time. Each cluster takes part in
+        # every stretch that it can affect, and is decided in the one where it begins.
+        length = _MEMORIES_PER_STRETCH * (memory + 1)
+        home, farthest = f"first_copy DIV {length}", f"(last_copy + {memory}) DIV {length}"
+        in_order = Window.partitionBy("digest", "stretch").orderBy("first_copy", *POSITION)
         originals = (
             batch.store.read(RECENT)
             .unionByName(RECENT.conform(clusters))
+            .withColumn("stretch", F.expr(f"explode(sequence({home}, {farthest}))"))
             .withColumn("last_seen", F.max("last_copy").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(f"stretch = {home}")
             .where(f"last_seen IS NULL OR first_copy - last_seen > {memory}")
             .where(f"first_copy >= {clock.was_complete} AND first_copy < {clock.complete}")
             .withColumn("arrival_ts", F.timestamp_micros("first_copy"))
