@@ -57,7 +57,8 @@ class Lookup:
         if self._small:
             table = F.broadcast(table)
         else:
-            rows, table = _salt_hot_keys(rows, table, keys)
+            only_tests_keys = how in ("left_semi", "left_anti")
+            rows, table = _salt_hot_keys(rows, table.distinct() if only_tests_keys else table, keys)
             keys = [*keys, "_salt"]
         theirs = {key: f"_lookup_{key}" for key in keys}
         matches = F.expr(" AND ".join(f"{key} = {theirs[key]}" for key in keys))

@@ -13,7 +13,7 @@ def member_uids(members: DataFrame) -> DataFrame:
 
 def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose uid is not exactly that of a member. Repeated rows stay repeated."""
-    return join_lookup(rows, member_uids(members), ["uid"], "left_anti")
+    return join_lookup(rows, members.select("uid"), ["uid"], "left_anti")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, at: Column | None = None) -> DataFrame:

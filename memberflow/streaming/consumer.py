@@ -9,6 +9,7 @@ from the committed offsets with its totals and open windows intact.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,26 +52,33 @@ class Consumer:
     ledger: DataFrame | None = None
     strict: bool = False
 
-    def start(self, every_seconds: int | None = None) -> StreamingQuery:
-        """Start on a wall-clock trigger or, without one, on just the messages now available."""
+    def start(self, every_seconds: int | None = None, *, single_batch: bool = False) -> StreamingQuery:
+        """Start on a wall-clock trigger or, without one, on just the messages now available.
+
+        `single_batch` says that the source hands over the rest of a finite input at once. A first
+        run then closes its last results in the same commit, leaving nothing for `finish` to do.
+        """
         state = SavedState(self.spark, self.state_dir, self.store)
         if state.is_new:
             self._fix_start(state)
         offsets = self.store.read(_START_OFFSETS) if self.store.notes["resumed"] else None
         messages = self.source.stream(self.spark, Subscription(offsets, self.topics))
-        return start_query(self.job.prepare(messages), self._commit_batch, state, every_seconds)
+        commit_batch = partial(self._commit_batch, is_last=single_batch and state.is_new)
+        return start_query(self.job.prepare(messages), commit_batch, state, every_seconds)
 
     def finish(self) -> None:
         """Declare that the input has ended, so that the last open results become final."""
-        clock = Clock.of(self.store)
-        if self.job.closing_reach is None or clock.latest == LONG_AGO:
-            return
-        clock = clock.advanced(clock.latest, clock.latest + self.job.closing_reach)
+        clock = self._at_end(Clock.of(self.store))
         if clock.complete > clock.was_complete:
             nothing = self._merge(self.job.prepare(empty_table(self.spark, MESSAGE)))
             with _temporary_cache() as cache:
                 self.store.commit(self.job.changes(Batch(nothing, self.store, clock, cache)), complete=clock.complete)
 
+    def _at_end(self, clock: Clock) -> Clock:
+        if self.job.closing_reach is None or clock.latest == LONG_AGO:
+            return clock
+        return clock.advanced(clock.latest, clock.latest + self.job.closing_reach)
+
     def _fix_start(self, state: SavedState) -> None:
         ledgers = [self.store.read(LEDGER) if self.store.holds(LEDGER) else None, self.ledger]
         for ledger in ledgers:
@@ -79,12 +87,14 @@ class Consumer:
                 return
         state.claim_store(resumed=False)
 
-    def _commit_batch(self, prepared: DataFrame, batch_id: int) -> None:
+    def _commit_batch(self, prepared: DataFrame, batch_id: int, *, is_last: bool) -> None:
         if self.store.has_applied(BATCHES, batch_id):
             return
         with _temporary_cache() as cache:
             rows = cache(self._merge(self._reject_too_late(prepared)))
             clock = self._clock_after(rows)
+            if is_last:
+                clock = self._at_end(clock)
             rejects = rows.where(IS_REJECTED)
             if self.strict and (reject := QUARANTINE.conform(rejects).first()) is not None:
                 raise DataQualityError(f"rejected message: {reject.asDict()}")

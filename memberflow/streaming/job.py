@@ -33,7 +33,7 @@ class Clock:
         return cls(store.notes.get("latest", LONG_AGO), complete, complete)
 
     def advanced(self, latest: int, complete: int) -> "Clock":
-        return Clock(max(self.latest, latest), self.complete, max(self.complete, complete))
+        return Clock(max(self.latest, latest), self.was_complete, max(self.complete, complete))
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,8 @@ def replay(
         ledger=read_table_if_present(spark, data_dir, "offset_ledger") if consumer else None,
         strict=run.strict,
     )
-    await_queries([reader.start(run.every_seconds)], run.stop)
+    single_batch = run.every_seconds is None and run.files_per_trigger is None and not run.keep_open
+    await_queries([reader.start(run.every_seconds, single_batch=single_batch)], run.stop)
     if not (run.keep_open or run.stop.is_set()):
         reader.finish()
     return reader.store
