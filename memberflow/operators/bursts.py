@@ -1,6 +1,6 @@
 """Counting order-page visits in sliding windows of arrival time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ class BurstRule:
     """
 
     per: Literal["user", "record"] = "user"
-    threshold: int = 3
+    threshold: int = field(default=3, repr=False)
     slot_seconds: int = SLOT_SECONDS
     slots: int = 4
 

@@ -59,7 +59,8 @@ class Lookup:
         else:
             only_tests_keys = how in ("left_semi", "left_anti")
             rows, table = _salt_hot_keys(rows, table.distinct() if only_tests_keys else table, keys)
-            keys = [*keys, "_salt"]
+            # The planner sees only the compressed size, and might broadcast the table all the same.
+            table, keys = table.hint("merge"), [*keys, "_salt"]
         theirs = {key: f"_lookup_{key}" for key in keys}
         matches = F.expr(" AND ".join(f"{key} = {theirs[key]}" for key in keys))
         if condition is not None:

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators.joins import join_lookup
-from memberflow.operators.ordering import BLOCK, with_running
-from memberflow.schemas import PARTITION
+from memberflow.operators.ordering import BLOCK, with_previous, with_running
+from memberflow.schemas import PARTITION, POSITION
+from memberflow.workspace import materialize
 
-_PAGE_SIZE = 256
-_BLOCK_BITS = 16
-
-
-def with_offset_block(rows: DataFrame, offset: str) -> DataFrame:
-    """Cut partitions into blocks of 65,536 offsets, for the operators in `ordering`."""
-    return rows.withColumn(BLOCK, F.shiftright(offset, _BLOCK_BITS))
+# The log is summed into pages of 256 offsets, and pages are put in order 2**20 offsets at a time.
+_PAGE_BITS = 8
+_BLOCK_BITS = 20
 
 
 def offset_ranges(messages: DataFrame, *groups: str) -> DataFrame:
@@ -38,31 +35,83 @@ def advanced_offsets(messages: DataFrame, stored: DataFrame, consumer: str) -> D
     )
 
 
+def _with_page(rows: DataFrame, offset: str) -> DataFrame:
+    return rows.withColumn("page", F.shiftright(offset, _PAGE_BITS))
+
+
+def _with_block(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn(BLOCK, F.shiftright("first_offset", _BLOCK_BITS))
+
+
+def _stretches(messages: DataFrame, detailed_pages: DataFrame) -> DataFrame:
+    """Sum the log into one row per page, but one per message on the `detailed_pages`.
+
+    Arrival time never falls within a partition, so a row's extreme times are those of its ends.
+    """
+    keys = [*PARTITION, "page"]
+    paged = _with_page(messages.select(*POSITION, "arrival_ts"), "msg_offset")
+    return (
+        join_lookup(paged, detailed_pages.selectExpr(*keys, "true AS detailed"), keys, "left")
+        .groupBy(*keys, F.expr("if(detailed, msg_offset, NULL) AS single"))
+        .agg(
+            F.expr("min(msg_offset) AS first_offset"),
+            F.expr("max(msg_offset) AS last_offset"),
+            F.expr("min(arrival_ts) AS first_ts"),
+            F.expr("max(arrival_ts) AS last_ts"),
+            F.expr("count(*) AS messages"),
+        )
+        .drop("page", "single")
+    )
+
+
 def with_backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
     """Add `unread` and `oldest_unread_ts` to rows of (topic, partition_id, next_offset).
 
+    The partition's retained range comes along as `from_offset` and `until_offset`, null if it is empty.
+
     Joining readers to messages would multiply the log by the number of readers. Instead the log
-    is summed into pages of offsets, with single messages kept only on the pages where a reader
-    stands, and one backward running total serves all readers.
+    is summed into pages, with single messages kept only on the pages where a reader stands, and
+    one backward running total serves all readers.
     """
-    marks = positions.selectExpr(*PARTITION, "next_offset AS point").distinct()
-    page = F.expr(f"point - pmod(point, {_PAGE_SIZE})")
-    marked_pages = marks.select(*PARTITION, page.alias("page"), F.lit(True).alias("marked")).distinct()
-    paged = messages.selectExpr(*PARTITION, "msg_offset AS point", "arrival_ts").withColumn("page", page)
-    points = (
-        join_lookup(paged, marked_pages, [*PARTITION, "page"], "left")
-        .selectExpr(*PARTITION, "if(marked, point, page) AS point", "arrival_ts")
-        .unionByName(marks, allowMissingColumns=True)
-        .groupBy(*PARTITION, "point")
-        .agg(F.expr("count(arrival_ts) AS messages"), F.expr("min(arrival_ts) AS arrival_ts"))
+    marks = positions.selectExpr(*PARTITION, "next_offset", "next_offset AS first_offset", "0L AS messages").distinct()
+    marked_pages = _with_page(positions, "next_offset").select(*PARTITION, "page").distinct()
+    stretches = materialize(_stretches(messages, marked_pages), "pages")
+    retained = stretches.groupBy(*PARTITION).agg(
+        F.expr("min(first_offset) AS from_offset"), F.expr("max(last_offset) + 1 AS until_offset")
     )
     backlog = with_running(
-        with_offset_block(points, "point"),
+        _with_block(stretches.unionByName(marks, allowMissingColumns=True)),
         PARTITION,
-        "point",
+        "first_offset",
         backwards=True,
         unread=(F.sum, "messages"),
-        oldest_unread_ts=(F.min, "arrival_ts"),
+        oldest_unread_ts=(F.min, "first_ts"),
+    )
+    keys = [*PARTITION, "next_offset"]
+    return positions.join(backlog.select(*keys, "unread", "oldest_unread_ts"), keys).join(retained, PARTITION, "left")
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The half-open ranges of offsets that are missing between two messages of a partition.
+
+    Gaps are rare, so only the pages that have a hole in them are looked at message by message.
+    """
+    pages_with_holes = (
+        _with_page(messages, "msg_offset")
+        .groupBy(*PARTITION, "page")
+        .agg(F.expr("count(*) <= max(msg_offset) - min(msg_offset) AS has_hole"))
+        .where("has_hole")
+    )
+    stretches = _with_block(_stretches(messages, materialize(pages_with_holes, "pages")))
+    return (
+        with_previous(stretches, PARTITION, ["first_offset"], ["last_offset", "last_ts"])
+        .where("first_offset > previous.last_offset + 1")
+        .selectExpr(
+            *PARTITION,
+            "previous.last_offset + 1 AS from_offset",
+            "first_offset AS until_offset",
+            "first_offset - previous.last_offset - 1 AS missing",
+            "previous.last_ts AS before_ts",
+            "first_ts AS after_ts",
+        )
     )
-    answers = backlog.selectExpr(*PARTITION, "point AS next_offset", "unread", "oldest_unread_ts")
-    return positions.join(answers, [*PARTITION, "next_offset"])

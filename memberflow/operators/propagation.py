@@ -19,7 +19,8 @@ from memberflow.errors import ConvergenceError
 from memberflow.operators.joins import join_lookup
 from memberflow.workspace import materialize
 
-EDGES_PER_BLOCK = 2_000_000
+# About 250 MB of arrays in a task.
+EDGES_PER_BLOCK = 4_000_000
 
 
 def settle(

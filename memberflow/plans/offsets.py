@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from memberflow.functions.text import decode_line
 from memberflow.functions.time import arrival_slot
 from memberflow.operators.cleansing import split_messages
-from memberflow.operators.offsets import advanced_offsets, offset_ranges, with_backlog, with_offset_block
-from memberflow.operators.ordering import with_previous
+from memberflow.operators.offsets import advanced_offsets, offset_gaps, offset_ranges, with_backlog
 from memberflow.schemas import LEDGER_ROW, PARTITION, POSITION
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import LEDGER, Change
@@ -81,8 +80,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets have gaps, so the lag counts real messages instead of subtracting offsets.
     """
     log = read_table(spark, data_dir, "behavior_log")
-    backlog = with_backlog(read_table(spark, data_dir, "offset_ledger"), log)
-    return backlog.join(offset_ranges(log), PARTITION, "left").selectExpr(
+    return with_backlog(read_table(spark, data_dir, "offset_ledger"), log).selectExpr(
         *LEDGER_ROW,
         "unread",
         "oldest_unread_ts",
@@ -97,17 +95,4 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of offsets that are missing from the log, and when they went missing."""
-    log = read_table(spark, data_dir, "behavior_log").select(*POSITION, "arrival_ts")
-    blocks = with_offset_block(log, "msg_offset")
-    return (
-        with_previous(blocks, PARTITION, ["msg_offset"], ["msg_offset", "arrival_ts"])
-        .where("msg_offset > previous.msg_offset + 1")
-        .selectExpr(
-            *PARTITION,
-            "previous.msg_offset + 1 AS from_offset",
-            "msg_offset AS until_offset",
-            "msg_offset - previous.msg_offset - 1 AS missing",
-            "previous.arrival_ts AS before_ts",
-            "arrival_ts AS after_ts",
-        )
-    )
+    return offset_gaps(read_table(spark, data_dir, "behavior_log"))

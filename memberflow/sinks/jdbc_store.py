@@ -68,6 +68,10 @@ class JdbcStore(Store):
         self._version = last.version if last else 0
         self._notes = json.loads(last.notes) if last else {}
 
+    @property
+    def version(self) -> int:
+        return self._version
+
     @property
     def notes(self) -> Mapping[str, object]:
         return self._notes

@@ -49,6 +49,10 @@ class ParquetStore(Store):
         if commits:
             self._head = json.loads(self._folder.read_text(f"{_COMMITS}/{max(commits)}"))
 
+    @property
+    def version(self) -> int:
+        return self._head["version"]
+
     @property
     def notes(self) -> Mapping[str, object]:
         return self._head["notes"]
@@ -63,7 +67,7 @@ class ParquetStore(Store):
         return _above(self._current_rows(table, entry["parts"]), entry["floor"])
 
     def commit(self, changes: Sequence[Change], **notes: object) -> None:
-        version = self._head["version"] + 1
+        version = self.version + 1
         staged = {
             change.table.name: self._writers.submit(
                 inheritable_thread_target(self._spark)(self._stage), change, version

@@ -48,6 +48,11 @@ def totals_table(name: str) -> Table:
 class Store(ABC):
     """One job's tables. It has a single writer; a second one fails on its commit."""
 
+    @property
+    @abstractmethod
+    def version(self) -> int:
+        """The number of commits so far."""
+
     @property
     @abstractmethod
     def notes(self) -> Mapping[str, object]:
@@ -78,5 +83,5 @@ class Store(ABC):
 
     def seed(self, *contents: Change) -> None:
         """Give a new store its starting rows. A store that is already in use is left as it is."""
-        if not self.notes:
-            self.commit(contents, seeded=True)
+        if self.version == 0:
+            self.commit(contents)

@@ -31,7 +31,7 @@ def start_upserts(
 
     New state counts from zero and would overwrite good rows, so it needs a new table.
     """
-    state = SavedState(aggregate.sparkSession, state_dir, store)
+    state = SavedState(aggregate.sparkSession, state_dir, store, table.name)
     if state.is_new:
         if store.holds(table):
             raise StateConflictError(f"{table.name} already has rows, but {state_dir} has no saved state")

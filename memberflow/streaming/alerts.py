@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ class BurstAlerts(LogJob):
     `members` is called for every batch, so a new member is seen without a restart.
     """
 
-    members: Callable[[], DataFrame]
+    members: Callable[[], DataFrame] = field(repr=False)
     rule: BurstRule = BurstRule()
 
     @property
@@ -78,7 +78,7 @@ class PointInTimeAlerts(BurstAlerts):
 class CooldownAlerts(BurstAlerts):
     """Sends a user's first alert, and then none until the pause after the last one is over."""
 
-    pause_seconds: int = HOUR_SECONDS
+    pause_seconds: int = field(default=HOUR_SECONDS, repr=False)
 
     def __post_init__(self):
         if self.rule.per != "user" or self.pause_seconds < 1:

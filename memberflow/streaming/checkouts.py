@@ -1,7 +1,7 @@
 """The job that reports order-page visits which no payment follows."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ PATIENCE_SECONDS = 15 * 60
 class AbandonedCheckouts(LogJob):
     """Holds each visit until its deadline has passed, then appends it if no order paid for it."""
 
-    members: Callable[[], DataFrame]
+    members: Callable[[], DataFrame] = field(repr=False)
     patience_seconds: int = PATIENCE_SECONDS
 
     # At the end of the input, visits that could still be paid stay pending.

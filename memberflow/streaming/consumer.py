@@ -58,7 +58,7 @@ class Consumer:
         `single_batch` says that the source hands over the rest of a finite input at once. A first
         run then closes its last results in the same commit, leaving nothing for `finish` to do.
         """
-        state = SavedState(self.spark, self.state_dir, self.store)
+        state = SavedState(self.spark, self.state_dir, self.store, f"{self.name}: {self.job!r}")
         if state.is_new:
             self._fix_start(state)
         offsets = self.store.read(_START_OFFSETS) if self.store.notes["resumed"] else None

@@ -29,16 +29,19 @@ class SavedState:
 
     Batch numbers mean something only within one checkpoint, so the folder and the store that it
     feeds share an id. A folder that belongs to another store, or that a newer one has replaced,
-    is refused.
+    is refused. So is a store that was filled for another `purpose`, such as another time zone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, store: Store):
+    def __init__(self, spark: SparkSession, path: str, store: Store, purpose: str):
         if not path:
             raise ValueError("a streaming job needs a folder for its saved state")
         self._folder = Folder(spark, path)
         self._store = store
+        self._purpose = purpose
         self.path = path
         self.is_new = not self._folder.exists(_OWNER)
+        if store.notes.get("purpose", purpose) != purpose:
+            raise StateConflictError(f"the output tables belong to {store.notes['purpose']}, not to {purpose}")
         if self.is_new and self._folder.exists("offsets"):
             raise StateConflictError(f"{path} holds the checkpoint of some other query")
         if not self.is_new and self._folder.read_text(_OWNER) != store.notes.get(_OWNER):
@@ -47,7 +50,7 @@ class SavedState:
     def claim_store(self, changes: Sequence[Change] = (), **notes: object) -> None:
         """Make this new state the store's only writer, numbering batches from the beginning."""
         owner = uuid.uuid4().hex
-        self._store.commit(changes, **notes, **{_OWNER: owner, BATCHES: -1})
+        self._store.commit(changes, **notes, purpose=self._purpose, **{_OWNER: owner, BATCHES: -1})
         self._folder.create_text(_OWNER, owner)
 
 

@@ -56,6 +56,9 @@ class LogJob(ABC):
     prepared rows are merged first: accepted messages of one partition that agree in the job's own
     columns become one row, with their highest `msg_offset` and `arrival_ts`, and their number in
     `messages`. A job should therefore leave its columns null for messages that it ignores.
+
+    Jobs are dataclasses. A store stays tied to the `repr` of the job that filled it, so settings
+    that may change from run to run are left out of the `repr`.
     """
 
     # A condition on prepared rows that must stay rows of their own.

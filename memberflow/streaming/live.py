@@ -95,28 +95,35 @@ class Deployment:
         ]
 
 
-def _rehearsal_stores(spark: SparkSession, folder: str) -> Callable[[str], Store]:
-    """The in-process Derby database that ships with Spark, or Parquet if executors cannot reach it."""
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        return lambda job: ParquetStore(spark, f"{folder}/tables/{job}")
+def _embedded_database_url(spark: SparkSession) -> str | None:
+    """A new database in the Derby that ships with Spark, or None if executors could not reach it."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        return None
     files = tempfile.mkdtemp(prefix="memberflow-database-")
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{files}/derby.log")
-    return partial(JdbcStore, spark, Database(f"jdbc:derby:{files}/tables;create=true"))
+    return f"jdbc:derby:{files}/tables;create=true"
 
 
 def rehearse_deployment(spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None) -> DataFrame:
     """Run the four live jobs on their five-second trigger, with the log files standing in for the broker.
 
     Once they have caught up they are stopped, and their tables are reported. `jdbc_url` names the
-    database to rehearse against. Without it a single-process session uses an embedded one.
+    database to rehearse against, where only tables named `rehearsal_*` are touched. Without it a
+    single-process session uses an embedded database, and a cluster uses Parquet stores.
     """
     folder = new_folder(spark, "rehearsal")
+    url = jdbc_url or _embedded_database_url(spark)
+
+    def open_store(job: str) -> Store:
+        if url is None:
+            return ParquetStore(spark, f"{folder}/tables/{job}")
+        return JdbcStore(spark, Database(url), f"rehearsal_{job}")
+
     deployment = Deployment(
         spark,
         data_dir,
         source=FileLog(table_path(data_dir, "behavior_log")),
-        open_store=partial(JdbcStore, spark, Database(jdbc_url)) if jdbc_url else _rehearsal_stores(spark, folder),
+        open_store=open_store,
         members=partial(read_table, spark, data_dir, "vip_users"),
         state_dir=f"{folder}/state",
     )

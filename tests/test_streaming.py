@@ -198,6 +198,16 @@ def test_state_must_belong_to_the_tables(spark, make_tables, run):
         daily_events_by_region(spark, data_dir, run)
 
 
+def test_only_harmless_settings_may_change_between_runs(spark, make_tables, run):
+    data_dir = make_tables(behavior_log=messages(VISIT))
+    repeat_checkout_alerts(spark, data_dir, run)
+    with pytest.raises(StateConflictError, match="per='user'"):
+        repeat_checkout_alerts_per_user(spark, data_dir, run)
+    with pytest.raises(StateConflictError, match="someone_else"):
+        repeat_checkout_alerts(spark, data_dir, replace(run, state=f"{run.state}-new"), consumer="someone_else")
+    assert repeat_checkout_alerts(spark, data_dir, replace(run, keep_open=False), threshold=1).count() == 4
+
+
 def test_an_aggregate_without_its_state_does_not_overwrite_totals(spark, make_tables, run):
     data_dir = make_tables(behavior_log=messages(line()))
     stream_running_count(spark, data_dir, run)
