@@ -21,11 +21,11 @@ _RECURRING_SHARE = 0.75
 def typical_week(daily_orders: np.ndarray) -> np.ndarray:
     """The orders to expect on each weekday, from a matrix with one row per past week.
 
-    Each weekday's best and worst week are left out, so a promotion or an outage does not recur.
+    Only the middle third of a weekday's counts is used, so promotions and outages do not recur.
     """
-    ranked = np.sort(daily_orders, axis=0)
-    usual = (ranked[1:-1] if len(ranked) > 2 else ranked).mean(axis=0)
-    volume = max(usual.sum(), _RECURRING_SHARE * daily_orders.sum() / len(daily_orders))
+    weeks = len(daily_orders)
+    usual = np.sort(daily_orders, axis=0)[weeks // 3 : weeks - weeks // 3].mean(axis=0)
+    volume = max(usual.sum(), _RECURRING_SHARE * daily_orders.sum() / weeks)
     smoothed = usual + 1
     return volume * smoothed / smoothed.sum()
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the business's zone, so a job that leans on the session's zone fails.
             "spark.sql.session.timeZone": "America/St_Johns",
