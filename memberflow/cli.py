@@ -98,7 +98,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every-seconds", type=int, help="keep running on this trigger until stopped")
     parser.add_argument("--files-per-trigger", type=int, help="log files per micro-batch")
     parser.add_argument("--files-in-order", action="store_true", help="later files hold later arrivals")
-    parser.add_argument("--keep-open", action="store_true", help="leave the last windows open for a later run")
+    parser.add_argument("--final", action="store_true", help="no more input will come: close the last windows")
     parser.add_argument("--strict", action="store_true", help="fail on a rejected message")
 
 

@@ -1,9 +1,9 @@
 """Solving value = base + weighted values of the neighbours, the equation behind random walks on graphs.
 
-The method is block Jacobi. Spark cuts the nodes into ranges with a bounded number of incoming
-edges. In each pass it joins the latest values to the edges, and every task then solves its own
-block with the other blocks' values held fixed. Neighbouring ids, such as the videos of one course,
-share a block, so far fewer shuffles are needed than with one step per pass.
+The method is block Jacobi. Spark cuts the nodes into ranges with a bounded number of edges. In each
+pass it adds up what flows between blocks with a join and an aggregation, and every task then solves
+its own block with that inflow held fixed. Neighbouring ids, such as the videos of one course, share
+a block, so far fewer shuffles are needed than with one step per pass.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from memberflow.errors import ConvergenceError
 from memberflow.operators.joins import join_lookup
+from memberflow.schemas import ddl
 from memberflow.workspace import materialize
 
 # About 250 MB of arrays in a task.
@@ -41,22 +42,37 @@ def settle(
     graph = edges.unionByName(base.selectExpr("node AS target", "value AS weight"), allowMissingColumns=True)
     graph = materialize(graph, "graph")
     blocks = max(1, math.ceil(graph.count() / edges_per_block))
-    graph = materialize(graph.repartitionByRange(blocks, "target").withColumn("block", F.spark_partition_id()), "graph")
+    in_ranges = graph.repartitionByRange(blocks, "target")
+    graph = materialize(in_ranges.withColumn("block", F.spark_partition_id()), "graph")
 
-    solve_block = _block_solver(tolerance / 1000)
-    schema = f"node {dict(base.dtypes)['node']}, value double, moved double"
-    inputs = graph.withColumn("value", F.lit(0.0))
+    values = graph.where("source IS NULL").selectExpr("target AS node", "block AS home", "0D AS value")
+    schema, solve_block = f"{ddl(dict(values.dtypes))}, moved double", _block_solver(tolerance / 1000)
     for _ in range(max_passes):
         progress = Observation()
-        solved = inputs.groupBy("block").applyInArrow(solve_block, schema)
+        solved = _block_equations(graph, values).groupBy("block").applyInArrow(solve_block, schema)
         unsettled = F.expr(f"count_if(abs(moved) > {tolerance}D * value) AS unsettled")
         values = materialize(solved.observe(progress, unsettled).drop("moved"), "values")
         if blocks == 1 or not progress.get["unsettled"]:
-            return values
-        inputs = join_lookup(graph.withColumn("node", F.coalesce("source", "target")), values, ["node"], "inner")
+            return values.drop("home")
     raise ConvergenceError(f"values still change after {max_passes} passes")
 
 
+def _block_equations(graph: DataFrame, values: DataFrame) -> DataFrame:
+    """Keep the edges inside each block, and fold those from other blocks into the base values."""
+    return (
+        join_lookup(graph.withColumn("node", F.coalesce("source", "target")), values, ["node"], "inner")
+        .selectExpr(
+            "block",
+            "target",
+            "if(home = block, source, NULL) AS source",
+            "if(home = block, weight, weight * value) AS weight",
+            "if(source IS NULL, value, NULL) AS value",
+        )
+        .groupBy("block", "target", "source")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("max(value) AS value"))
+    )
+
+
 def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000) -> Callable[[pa.Table], pa.Table]:
     """The work of one task. It is a closure, so that executors need not have this package installed."""
 
@@ -72,11 +88,8 @@ def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000
     def solve(block: pa.Table) -> pa.Table:
         nodes, links = block.filter(block["source"].is_null()), block.filter(block["source"].is_valid())
         names = nodes["target"].combine_chunks()
-        source, target = (pc.index_in(links[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
-        weight, inside = links["weight"].to_numpy(), source >= 0
-        inflow = np.bincount(target, np.where(inside, 0, weight * links["value"].to_numpy()), len(names))
-        fixed = nodes["weight"].to_numpy() + inflow
-        source, target, weight = source[inside], target[inside], weight[inside]
+        source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
+        fixed, weight = nodes["weight"].to_numpy(), links["weight"].to_numpy()
 
         values = start = nodes["value"].to_numpy()
         for _ in range(max_strides):
@@ -85,7 +98,7 @@ def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000
                 trail.append(fixed + np.bincount(target, weight * trail[-1][source], len(names)))
             values, last_move = trail[-1], np.abs(trail[-1] - trail[-2])
             if (last_move <= tolerance * values).all():
-                return pa.table({"node": names, "value": values, "moved": values - start})
+                return pa.table({"node": names, "home": nodes["block"], "value": values, "moved": values - start})
             # Plain steps crawl where walks circle for very long, as those of a bot do.
             if last_move.sum() > np.abs(trail[1] - trail[0]).sum() / 2:
                 values = leap(np.array(trail))

@@ -1,6 +1,9 @@
-"""What many jobs look up in a data folder: the address dictionary and the present time."""
+"""What many jobs look up in a data folder: the address dictionary, the members and the present time."""
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.operators.geo import RegionIndex
@@ -11,6 +14,11 @@ def region_index(spark: SparkSession, data_dir: str) -> RegionIndex:
     return RegionIndex(read_table(spark, data_dir, "ip_ranges"))
 
 
+def member_reader(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
+    """A function that gives the member table as it stands when called, new files included."""
+    return partial(read_table, spark, data_dir, "vip_users")
+
+
 def latest_arrival(spark: SparkSession, data_dir: str) -> Column:
     """The last arrival time in the log. It stands for "now", so that a rerun gives the same result."""
     micros = read_table(spark, data_dir, "behavior_log").selectExpr("unix_micros(max(arrival_ts))").first()[0]

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from memberflow.operators.cooldown import send_with_pauses
 from memberflow.operators.membership import with_membership, without_members
 from memberflow.sinks.store import Change, Table
 from memberflow.sources.ledger import DEFAULT_TOPICS
-from memberflow.sources.tables import read_table
+from memberflow.sources.lookups import member_reader
 from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
@@ -93,10 +92,6 @@ class CooldownAlerts(BurstAlerts):
         return [Change(NOTICES, notices), Change(PAUSES, pauses)]
 
 
-def _current_members(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
-    return partial(read_table, spark, data_dir, "vip_users")
-
-
 def repeat_checkout_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -110,7 +105,7 @@ def repeat_checkout_alerts(
 
     Windows slide every five seconds, so one burst may raise up to four alerts.
     """
-    job = BurstAlerts(_current_members(spark, data_dir), BurstRule("record", threshold))
+    job = BurstAlerts(member_reader(spark, data_dir), BurstRule("record", threshold))
     return replay(spark, data_dir, job, run, consumer, topics).read(ALERTS)
 
 
@@ -124,7 +119,7 @@ def repeat_checkout_alerts_per_user(
     threshold: int = 3,
 ) -> DataFrame:
     """Alert on non-members who open the order page three or more times in 20 seconds."""
-    job = BurstAlerts(_current_members(spark, data_dir), BurstRule("user", threshold))
+    job = BurstAlerts(member_reader(spark, data_dir), BurstRule("user", threshold))
     return replay(spark, data_dir, job, run, consumer, topics).read(ALERTS)
 
 
@@ -132,7 +127,7 @@ def stream_alerts_live_membership(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, threshold: int = 3
 ) -> DataFrame:
     """Alert on bursts of users who were not members at the time, even if they have joined since."""
-    job = PointInTimeAlerts(_current_members(spark, data_dir), BurstRule("user", threshold))
+    job = PointInTimeAlerts(member_reader(spark, data_dir), BurstRule("user", threshold))
     return replay(spark, data_dir, job, run).read(ALERTS)
 
 
@@ -145,5 +140,5 @@ def stream_alert_cooldown(
     pause_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """Notify about a hesitating non-member at most once an hour, numbering each user's notices."""
-    job = CooldownAlerts(_current_members(spark, data_dir), BurstRule("user", threshold), pause_seconds)
+    job = CooldownAlerts(member_reader(spark, data_dir), BurstRule("user", threshold), pause_seconds)
     return replay(spark, data_dir, job, run).read(NOTICES)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from memberflow.operators.membership import without_members
 from memberflow.operators.spans import with_followed
 from memberflow.schemas import POSITION
 from memberflow.sinks.store import Change, Table
-from memberflow.sources.tables import read_table
+from memberflow.sources.lookups import member_reader
 from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
 
@@ -61,5 +60,5 @@ def stream_abandoned_checkouts(
     spark: SparkSession, data_dir: str, run: Run | None = None, *, patience_seconds: int = PATIENCE_SECONDS
 ) -> DataFrame:
     """Report the order-page visits of non-members that no payment follows within 15 minutes."""
-    job = AbandonedCheckouts(partial(read_table, spark, data_dir, "vip_users"), patience_seconds)
+    job = AbandonedCheckouts(member_reader(spark, data_dir), patience_seconds)
     return replay(spark, data_dir, job, run).read(ABANDONED)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,8 +93,8 @@ def stop_requests(spark: SparkSession, state_dir: str) -> Iterator[Event]:
             signal.signal(number, handler)
 
 
-def stop_gracefully(query: StreamingQuery) -> None:
-    """Let the micro-batch in flight finish and be recorded, then stop."""
+def stop_gracefully(query: StreamingQuery) -> StreamingQueryException | None:
+    """Let the micro-batch in flight finish and be recorded, then stop. Returns the query's failure, if any."""
 
     def last_report() -> str | None:
         progress = query.isActive and query.lastProgress
@@ -102,7 +103,9 @@ def stop_gracefully(query: StreamingQuery) -> None:
     report_before = last_report()
     while query.isActive and query.status["isTriggerActive"] and last_report() == report_before:
         time.sleep(_POLL_SECONDS)
+    failure = query.exception()
     query.stop()
+    return failure
 
 
 def await_queries(queries: Sequence[StreamingQuery], stop: Event) -> None:
@@ -112,5 +115,7 @@ def await_queries(queries: Sequence[StreamingQuery], stop: Event) -> None:
         while running and not stop.is_set():
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in queries:
-            stop_gracefully(query)
+        failures = [stop_gracefully(query) for query in queries]
+    for failure in failures:
+        if failure is not None:
+            raise failure

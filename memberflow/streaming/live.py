@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from memberflow.sinks.jdbc_store import Database, JdbcStore
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import Store
 from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS, topic_list
+from memberflow.sources.lookups import member_reader
 from memberflow.sources.streams import FileLog, MessageSource
 from memberflow.sources.tables import read_table, read_table_if_present, table_path
 from memberflow.streaming.alerts import ALERTS, BurstAlerts
@@ -124,7 +125,7 @@ def rehearse_deployment(spark: SparkSession, data_dir: str, *, jdbc_url: str | N
         data_dir,
         source=FileLog(table_path(data_dir, "behavior_log")),
         open_store=open_store,
-        members=partial(read_table, spark, data_dir, "vip_users"),
+        members=member_reader(spark, data_dir),
         state_dir=f"{folder}/state",
     )
     queries = deployment.start()

@@ -26,7 +26,7 @@ class Run:
         files now present have been read.
     files_per_trigger: cut a backlog into micro-batches of this many files. Unless
         `files_in_order` says that later files hold later arrivals, windows then stay open to the end.
-    keep_open: more input will follow in a later run, so the last windows are not closed.
+    final: no more input will come, so the last windows are closed. Otherwise they wait for the next run.
     strict: fail on a rejected message instead of quarantining it.
     """
 
@@ -35,15 +35,15 @@ class Run:
     every_seconds: int | None = None
     files_per_trigger: int | None = None
     files_in_order: bool = False
-    keep_open: bool = False
+    final: bool = False
     strict: bool = False
     stop: Event = field(default_factory=Event, repr=False)
 
     @classmethod
     def throwaway(cls, spark: SparkSession) -> "Run":
-        """A run from the beginning, in new folders under `spark.checkpoint.dir`."""
+        """A complete run from the beginning, in new folders under `spark.checkpoint.dir`."""
         folder = new_folder(spark, "stream")
-        return cls(state=f"{folder}/state", output=f"{folder}/tables")
+        return cls(state=f"{folder}/state", output=f"{folder}/tables", final=True)
 
     @property
     def keeps_order(self) -> bool:
@@ -79,8 +79,8 @@ def replay(
         ledger=read_table_if_present(spark, data_dir, "offset_ledger") if consumer else None,
         strict=run.strict,
     )
-    single_batch = run.every_seconds is None and run.files_per_trigger is None and not run.keep_open
+    single_batch = run.final and run.every_seconds is None and run.files_per_trigger is None
     await_queries([reader.start(run.every_seconds, single_batch=single_batch)], run.stop)
-    if not (run.keep_open or run.stop.is_set()):
+    if run.final and not run.stop.is_set():
         reader.finish()
     return reader.store

@@ -35,7 +35,7 @@ VISIT = line(event_key="enterOrderPage")
 
 @pytest.fixture
 def run(tmp_path):
-    return Run(state=str(tmp_path / "state"), output=str(tmp_path / "tables"), keep_open=True)
+    return Run(state=str(tmp_path / "state"), output=str(tmp_path / "tables"))
 
 
 @pytest.fixture
@@ -180,6 +180,17 @@ def test_a_stop_lets_the_batch_in_flight_finish(spark, make_tables, run, monkeyp
     assert spark.streams.active == []
 
 
+def test_a_failure_during_a_stop_is_not_swallowed(spark, make_tables, run, monkeypatch):
+    def stop_and_fail(*_):
+        run.stop.set()
+        time.sleep(1)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(EventCounter, "changes", stop_and_fail)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        daily_events_by_region(spark, make_tables(behavior_log=messages(line())), replace(run, every_seconds=1))
+
+
 def test_a_strict_job_commits_nothing_of_a_bad_batch(spark, make_tables, run, stored):
     with pytest.raises(StreamingQueryException, match="field_count"):
         daily_events_by_region(spark, make_tables(behavior_log=messages(line(), "junk")), replace(run, strict=True))
@@ -205,7 +216,7 @@ def test_only_harmless_settings_may_change_between_runs(spark, make_tables, run)
         repeat_checkout_alerts_per_user(spark, data_dir, run)
     with pytest.raises(StateConflictError, match="someone_else"):
         repeat_checkout_alerts(spark, data_dir, replace(run, state=f"{run.state}-new"), consumer="someone_else")
-    assert repeat_checkout_alerts(spark, data_dir, replace(run, keep_open=False), threshold=1).count() == 4
+    assert repeat_checkout_alerts(spark, data_dir, replace(run, final=True), threshold=1).count() == 4
 
 
 def test_an_aggregate_without_its_state_does_not_overwrite_totals(spark, make_tables, run):
