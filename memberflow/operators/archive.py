@@ -32,6 +32,20 @@ def actions(archive: DataFrame, *columns: str) -> DataFrame:
     return dated_rows(archive).select("action_id", *columns).distinct()
 
 
+def count_actions(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count the distinct action_ids of each group exactly, as `actions`.
+
+    The loader numbers actions in sequence. So when groups are few, marking ids as bits of 64-bit
+    words shuffles a fraction of the rows that removing the reloads first would.
+    """
+    return (
+        rows.groupBy(*keys, F.expr("shiftright(action_id, 6)"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(action_id & 63 AS int))) AS marks"))
+        .groupBy(*keys)
+        .agg(F.expr("sum(bit_count(marks)) AS actions"))
+    )
+
+
 def timelines(archive: DataFrame, *columns: str) -> DataFrame:
     """The actions of known users, with busy users cut into blocks for work in action order."""
     rows = dated_rows(archive).where(IS_USER).select("uid", *ACTION_ORDER, *columns)

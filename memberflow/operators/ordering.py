@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.integers import is_among
 from memberflow.operators.joins import Combinable, shuffle_partitions
+from memberflow.operators.projection import evaluate_once
 
 BLOCK = "block"
 
@@ -48,18 +49,14 @@ def split_busy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     point_type = ", ".join(f"{name}: bigint" for name in coordinates)
     cut_list = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), f"array<struct<{point_type}>>")
     is_busy = is_among(coordinates["key_hash"], {cut.key_hash for cut in cuts})
-    return rows.withColumn(BLOCK, F.when(is_busy, _count_below(point, cut_list, len(cuts))))
 
-
-def _count_below(value: Column, ascending: Column, length: int) -> Column:
-    """How many items of a sorted array lie below `value`, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    # A busy row's block is the number of cuts below it, which a binary search finds bit by bit.
+    searched, passed = rows.withColumn("_passed", F.when(is_busy, 0)), F.col("_passed")
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**bit
+        is_beyond = F.try_element_at(cut_list, further) < point
+        searched = searched.withColumn("_passed", F.when(is_beyond, further).otherwise(passed))
+    return evaluate_once(searched, **{BLOCK: passed}).drop("_passed")
 
 
 def previous_name(steps: int) -> str:

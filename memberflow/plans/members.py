@@ -1,11 +1,20 @@
 """Jobs about the member table: keeping it current, checking against it, and who shares a membership."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.functions.text import MASKABLE_LENGTH
+from memberflow.functions.text import MASKABLE_LENGTH, fingerprint
 from memberflow.functions.time import DEFAULT_ZONE, event_day
-from memberflow.operators.archive import IS_PAGE_VISIT, IS_USER, actions, timelines, with_previous_action
+from memberflow.operators.archive import (
+    IS_PAGE_VISIT,
+    IS_USER,
+    count_actions,
+    dated_rows,
+    timelines,
+    with_previous_action,
+)
 from memberflow.operators.bloom import build_filter, with_maybe_present
 from memberflow.operators.cleansing import clean_events
 from memberflow.operators.components import lowest_connected
@@ -57,14 +66,18 @@ def merge_new_members(spark: SparkSession, data_dir: str, output: str | None = N
 
 def member_flag_audit(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Count per day and app version how often the device's member flag was wrong at the time."""
-    users = read_table(spark, data_dir, "user_actions").where(IS_USER)
-    flags = actions(users, "uid", "event_time", "version", "is_vip")
-    checked = with_membership(flags, read_table(spark, data_dir, "vip_users"), at=F.timestamp_seconds("event_time"))
-    return checked.groupBy(event_day("event_time", zone).alias("dt"), F.expr("coalesce(version, '') AS version")).agg(
-        F.expr("count(*) AS actions"),
-        F.expr("count_if(is_vip = 1 AND NOT is_member) AS false_claims"),
-        F.expr("count_if(is_vip = 0 AND is_member) AS missed_members"),
-        F.expr("count_if(is_vip IS NULL OR is_vip NOT IN (0, 1)) AS unreadable"),
+    rows = dated_rows(read_table(spark, data_dir, "user_actions")).where(IS_USER)
+    checked = with_membership(rows, read_table(spark, data_dir, "vip_users"), at=F.timestamp_seconds("event_time"))
+    dated = checked.fillna("", ["version"]).withColumn("dt", event_day("event_time", zone))
+    return (
+        count_actions(dated, "dt", "version", "is_vip", "is_member")
+        .groupBy("dt", "version")
+        .agg(
+            F.expr("sum(actions) AS actions"),
+            F.expr("sum(if(is_vip = 1 AND NOT is_member, actions, 0)) AS false_claims"),
+            F.expr("sum(if(is_vip = 0 AND is_member, actions, 0)) AS missed_members"),
+            F.expr("sum(if(is_vip IN (0, 1), 0, actions)) AS unreadable"),
+        )
     )
 
 
@@ -109,11 +122,14 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     A group is named after its lowest uid. Short phones and all-zero placeholders link nobody, and
     no phone is written anywhere.
     """
-    users = read_table(spark, data_dir, "user_actions").where(IS_USER)
-    is_real_phone = f"length(phone) >= {MASKABLE_LENGTH} AND phone RLIKE '[^0]'"
-    holders = users.where(is_real_phone).select("uid", "phone").distinct()
+    # The working table holds digests of phones, keyed with a secret that is not kept.
+    is_real_phone = F.expr(f"length(phone) >= {MASKABLE_LENGTH} AND phone RLIKE '[^0]'")
+    phone_key = F.when(is_real_phone, fingerprint(F.concat(F.lit(secrets.token_hex()), "phone")))
+    pairs = read_table(spark, data_dir, "user_actions").where(IS_USER).select("uid", "phone").distinct()
+    users = materialize(pairs.select("uid", phone_key.alias("phone_key")), "phone-holders")
+
     # Linking every holder to the phone's lowest holder connects them all without forming pairs.
-    links = with_group_totals(holders, "phone", "uid", low=(F.min, "uid")).where("uid > low")
+    links = with_group_totals(users.dropna(), "phone_key", "uid", low=(F.min, "uid")).where("uid > low")
     lowest = lowest_connected(links.selectExpr("uid AS high", "low")).withColumnRenamed("high", "uid")
 
     accounts = with_membership(users.select("uid").distinct(), read_table(spark, data_dir, "vip_users"))

@@ -1,16 +1,17 @@
 """Operators on data in which one key holds a third of the rows: exact results, and work that is spread."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from memberflow.operators.archive import count_actions
 from memberflow.operators.cooldown import send_with_pauses
 from memberflow.operators.joins import fits_broadcast, join_lookup, with_group_totals
 from memberflow.operators.ordering import equal_runs, split_busy_keys, with_previous, with_running
 from memberflow.operators.spans import consecutive_runs, with_followed
-from tests.support import frame, rows_of
+from tests.support import changed_settings, frame, rows_of
 
 ORDER = ["time", "id"]
 
@@ -38,6 +39,15 @@ def test_only_the_busy_key_is_cut_and_no_block_is_large(blocks, events):
     assert max(row["count"] for row in sizes) < len(events) / 16
 
 
+def test_a_wide_shuffle_gets_thousands_of_blocks_in_order(spark):
+    rows = spark.range(400_000).selectExpr("'hot' AS key", "id DIV 1000 AS time", "id")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1024"}):
+        blocks = split_busy_keys(rows, "key", ORDER)
+    spans = rows_of(blocks.groupBy("block").agg(F.min("id"), F.max("id")))
+    assert len(spans) > 8000
+    assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(spans))
+
+
 def test_previous_rows_are_found_across_blocks(blocks, events):
     expected = [
         (row[2], *(rows[index - back][2] if index >= back else None for back in (1, 3)))
@@ -98,6 +108,12 @@ def test_a_shuffled_lookup_spreads_identical_rows_over_tasks(spark, no_broadcast
     assert max(row.hot_rows for row in per_task.collect()) < 1000
 
 
+def test_counting_actions_ignores_copies_and_takes_any_id(spark):
+    ids = [*range(-70, 70), -(2**63), 2**63 - 1, 2**32, *[63] * 500]
+    rows = frame(spark, [(number, number % 2) for number in ids], action_id="bigint", parity="int")
+    assert rows_of(count_actions(rows, "parity")) == [(0, 72), (1, 71)]
+
+
 def test_group_totals_reach_every_row(spark):
     rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     result = with_group_totals(rows, "key", "id", size=(F.sum, F.lit(1)), top=(F.max, "id"))
