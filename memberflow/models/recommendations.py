@@ -45,6 +45,7 @@ def _followers(seen: DataFrame) -> DataFrame:
 
 def _popular_fillers(seen: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the most watched videos that `count` of them are unseen, if any are."""
+    # Videos with equally many viewers form a block, so ranking brings together only one row per count.
     viewers = seen.groupBy("video_id").agg(F.expr(f"-count(*) AS {BLOCK}"))
     chart = with_running(viewers, [], "video_id", chart_place=(F.sum, F.lit(1))).drop(BLOCK)
     needed = seen.groupBy("uid").count().selectExpr("uid", f"explode(sequence(1, `count` + {count})) AS chart_place")
