@@ -81,8 +81,9 @@ class KafkaLog:
         return {**options, **self.options}
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.reader_options(subscription)).load()
-        return from_kafka_records(records)
+        # minPartitions makes Spark divide a busy partition's offsets among several tasks.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.reader_options(subscription)).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
