@@ -20,7 +20,7 @@ from memberflow.operators.joins import join_lookup
 from memberflow.schemas import ddl
 from memberflow.workspace import materialize
 
-# About 250 MB of arrays in a task.
+# A block's edges then take about 250 MB of a task's memory.
 EDGES_PER_BLOCK = 4_000_000
 
 
@@ -78,7 +78,7 @@ def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000
 
     def leap(trail: np.ndarray) -> np.ndarray:
         """Extrapolate iterates to where they are heading: the mix of them with the least change left."""
-        moves = np.diff(trail, axis=0) / np.where(trail[-1] > 0, trail[-1], 1)
+        moves = np.diff(trail, axis=0)
         mix = np.linalg.lstsq((moves[:-1] - moves[-1]).T, -moves[-1])[0]
         change_left = moves[-1] + mix @ (moves[:-1] - moves[-1])
         if np.linalg.norm(change_left) > np.linalg.norm(moves[-1]) / 2:
