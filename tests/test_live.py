@@ -62,7 +62,10 @@ def test_credentials_come_from_the_environment(spark, monkeypatch):
     assert "opensesame" not in repr(deployment)
 
 
-def test_the_four_jobs_fill_a_database_side_by_side(spark, awkward_dir):
+@pytest.mark.parametrize("store", ["database", "parquet"])
+def test_the_four_jobs_fill_their_stores_side_by_side(spark, awkward_dir, monkeypatch, store):
+    if store == "parquet":
+        monkeypatch.setattr("memberflow.streaming.live._embedded_database_url", lambda _: None)
     report = rows_of(rehearse_deployment(spark, awkward_dir))
 
     def defined(*jobs):

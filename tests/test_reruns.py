@@ -8,7 +8,7 @@ from memberflow.plans.alerts import sink_append_alerts
 from memberflow.plans.members import merge_new_members
 from memberflow.plans.offsets import sink_commit_offsets
 from memberflow.plans.reports import regional_daily_report
-from memberflow.plans.totals import daily_orders_by_region_all, sink_upsert_counts
+from memberflow.plans.totals import daily_orders_by_region_all, filter_by_day_age, sink_upsert_counts
 from tests.support import DAY, MIDNIGHT, SOUTH_IP, assert_meets_definition, line, messages, rows_of
 
 
@@ -35,6 +35,12 @@ def test_a_backfill_replaces_its_own_days_and_keeps_the_others(spark, make_table
     assert rows_of(result) == [(date(2024, 5, 1), "South", 1), (date(2024, 5, 2), "North", 1)]
 
 
+def test_aged_and_recent_days_make_up_all_totals(spark, awkward_dir):
+    aged, recent = (rows_of(filter_by_day_age(spark, awkward_dir, keep=keep)) for keep in ("aged", "recent"))
+    assert aged and recent
+    assert aged + recent == rows_of(daily_orders_by_region_all(spark, awkward_dir))
+
+
 def test_a_backfill_takes_a_time_zone(spark, make_tables):
     result = daily_orders_by_region_all(spark, make_tables(behavior_log=messages(line())), zone="UTC")
     assert rows_of(result) == [(date(2024, 4, 30), "North", 1)]
