@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators.joins import with_group_totals
-from memberflow.workspace import materialize
+from memberflow.workspace import WorkingTable
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     That lowest node itself gets no row.
     """
-    edges = materialize(edges.distinct(), "edges")
+    table = WorkingTable(edges.sparkSession, "edges")
+    edges = table.write(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = table.write(_small_star(_large_star(edges)))
     return edges
 
 

@@ -15,9 +15,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # which bounds the number of hot keys.
 _MIN_HOT_SHARE = 0.001
 
-# The number of pieces into which `with_group_totals` cuts a group.
-_GROUP_PIECES = 1024
-
 # A hot key is split into at least this many pieces. A stream cannot be searched for hot keys
 # beforehand, so all of its keys are split into this many.
 _MIN_SALTS = 32
@@ -33,11 +30,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`, and tell whether they are small enough to be copied to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    widths = [
-        f"16 + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "8"
-        for name, kind in rows.dtypes
-    ]
-    return rows.selectExpr(f"coalesce(sum(16L + {' + '.join(widths)}), 0)").first()[0] <= limit
+    widths = " + ".join(_width(name, kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(f"coalesce(sum(16L + {widths}), 0)").first()[0] <= limit
+
+
+def _width(name: str, kind: str) -> str:
+    """An upper bound on the bytes of a value. A nested one takes at most eight per character of its text."""
+    if kind in ("string", "binary"):
+        return f"16 + coalesce(octet_length({name}), 0)"
+    if kind.startswith(("array", "struct", "map")):
+        return f"16 + 8L * coalesce(octet_length(CAST({name} AS string)), 0)"
+    return "8"
 
 
 class Lookup:
@@ -102,7 +105,8 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Combi
 
     Groups are cut into pieces by a hash of `spread_by`; only the pieces' partial results meet.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_GROUP_PIECES})"))
+    salts = max(shuffle_partitions(rows), _MIN_SALTS)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     pieces = salted.groupBy(key, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -13,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="memberflow-"))
         root = context.getCheckpointDir()
@@ -36,6 +39,47 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class WorkingTable:
+    """The changing table of an iteration. Only its newest version takes up space.
+
+    Writing a version removes the one before, which this object wrote, and has Spark drop the
+    shuffle files behind it at once instead of at some later garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, options: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark, label))
+        self._options = options or {}
+        self._version = 0
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the table by `rows`, which may derive from it, and return them with their lineage cut."""
+        path = f"{self._folder.path}/{self._version + 1}"
+        with _prompt_shuffle_cleanup(self._spark):
+            rows.write.options(**self._options).parquet(path)
+        self.remove()
+        self._version += 1
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Remove the newest version, once nothing will read it again."""
+        if self._version:
+            self._folder.remove(str(self._version))
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on for a while, unless the deployment has made its own choice."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 class Folder:
     """Small control files in a folder on any file system that Spark can reach."""
 
