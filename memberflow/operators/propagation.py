@@ -1,107 +1,94 @@
 """Solving value = base + weighted values of the neighbours, the equation behind random walks on graphs.
 
-The method is block Jacobi. Spark cuts the nodes into ranges with a bounded number of edges. In each
-pass it adds up what flows between blocks with a join and an aggregation, and every task then solves
-its own block with that inflow held fixed. Neighbouring ids, such as the videos of one course, share
-a block, so far fewer shuffles are needed than with one step per pass.
+A step is a join and an aggregation, and a round is several steps and one write. Plain steps crawl
+where walks circle for long, as those of a bot do. So each round starts from the mix of earlier
+results that leaves the least change, which a few global sums determine. See Walker and Ni,
+"Anderson Acceleration for Fixed-Point Iterations", 2011.
 """
 
-import math
-from collections.abc import Callable
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from memberflow.errors import ConvergenceError
 from memberflow.operators.joins import join_lookup
-from memberflow.schemas import ddl
-from memberflow.workspace import materialize
+from memberflow.workspace import WorkingTable
+
+_STEPS_PER_ROUND = 8
 
-# A block's edges then take about 250 MB of a task's memory.
-EDGES_PER_BLOCK = 4_000_000
+# A node remembers two numbers for each of at most this many rounds.
+_MAX_HISTORY = 100
 
+# The edges that leave a hub are joined in shares of about this many.
+_EDGES_PER_SALT = 100_000
 
-def settle(
-    edges: DataFrame,
-    base: DataFrame,
-    *,
-    tolerance: float = 1e-10,
-    max_passes: int = 2000,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+
+def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_rounds: int = 2000) -> DataFrame:
     """Rows of (node, value) with value(target) = base(target) + the sum of weight * value(source).
 
     `edges` has (source, target, weight) and `base` has (node, value) for every node. Nothing may
     be negative, and walks must die out. A node that no base value reaches stays at exactly 0.
-    Passes end when no value changes by more than `tolerance` of itself.
+    Rounds end when no value changes by more than `tolerance` of itself.
     """
-    # A base value is an edge without a source.
-    graph = edges.unionByName(base.selectExpr("node AS target", "value AS weight"), allowMissingColumns=True)
-    graph = materialize(graph, "graph")
-    blocks = max(1, math.ceil(graph.count() / edges_per_block))
-    in_ranges = graph.repartitionByRange(blocks, "target")
-    graph = materialize(in_ranges.withColumn("block", F.spark_partition_id()), "graph")
-
-    values = graph.where("source IS NULL").selectExpr("target AS node", "block AS home", "0D AS value")
-    schema, solve_block = f"{ddl(dict(values.dtypes))}, moved double", _block_solver(tolerance / 1000)
-    for _ in range(max_passes):
-        progress = Observation()
-        solved = _block_equations(graph, values).groupBy("block").applyInArrow(solve_block, schema)
-        unsettled = F.expr(f"count_if(abs(moved) > {tolerance}D * value) AS unsettled")
-        values = materialize(solved.observe(progress, unsettled).drop("moved"), "values")
-        if blocks == 1 or not progress.get["unsettled"]:
-            return values.drop("home")
-    raise ConvergenceError(f"values still change after {max_passes} passes")
-
-
-def _block_equations(graph: DataFrame, values: DataFrame) -> DataFrame:
-    """Keep the edges inside each block, and fold those from other blocks into the base values."""
-    return (
-        join_lookup(graph.withColumn("node", F.coalesce("source", "target")), values, ["node"], "inner")
-        .selectExpr(
-            "block",
-            "target",
-            "if(home = block, source, NULL) AS source",
-            "if(home = block, weight, weight * value) AS weight",
-            "if(source IS NULL, value, NULL) AS value",
-        )
-        .groupBy("block", "target", "source")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("max(value) AS value"))
+    node_table, edge_table, state_table = (WorkingTable(base.sparkSession, name) for name in ("nodes", "edges", "walk"))
+    degrees = edges.groupBy(F.expr("source AS node")).count()
+    salts = f"CAST(coalesce(`count`, 0) DIV {_EDGES_PER_SALT} + 1 AS int) AS salts"
+    nodes = node_table.write(base.join(degrees, "node", "left").selectExpr("node", "value", salts))
+    salted = join_lookup(edges, nodes.selectExpr("node AS source", "salts"), ["source"], "inner")
+    links = edge_table.write(
+        salted.selectExpr("source AS node", "CAST(pmod(xxhash64(target), salts) AS int) AS salt", "target", "weight")
     )
 
+    state = nodes.selectExpr(
+        "node", "salts", "0D AS value", "CAST(array() AS array<struct<value: double, change: double>>) AS history"
+    ).withColumn("change", F.lit(None).cast("double"))
+    products, mix = np.empty((0, 0)), np.empty(0)
+    for number in range(max_rounds):
+        depth, sums = min(number, _MAX_HISTORY), Observation()
+        state = state_table.write(_round(state, mix, nodes, links).observe(sums, *_global_sums(depth, tolerance)))
+        if not (found := sums.get)["unsettled"]:
+            node_table.remove()
+            edge_table.remove()
+            return state.selectExpr("node", "greatest(value, 0D) AS value")
+        if depth:
+            products = np.pad(products, (1, 0))[:depth, :depth]
+            products[0] = products[:, 0] = [found[f"newest{back}"] for back in range(depth)]
+            mix = _least_squares(products, np.array([found[f"change{back}"] for back in range(depth)]))
+    raise ConvergenceError(f"values still change after {max_rounds} rounds")
+
+
+def _round(state: DataFrame, mix: np.ndarray, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Take the steps of one round. `history` holds how each round's value and change differed from the last's."""
+    shares = F.from_json(F.lit(str(mix.tolist())), "array<double>")
+    terms = F.zip_with("history.value", shares, lambda difference, share: difference * share)
+    state = state.withColumn("start", F.aggregate(terms, F.col("value"), lambda value, term: value - term))
+
+    values = state.selectExpr("node", "start AS value", "salts")
+    for _ in range(_STEPS_PER_ROUND):
+        copies = values.selectExpr("node", "value", "explode(sequence(0, salts - 1)) AS salt")
+        flows = copies.join(links, ["node", "salt"]).selectExpr("target", "weight * value", "0")
+        values = nodes.union(flows).groupBy("node").agg(F.expr("sum(value) AS value"), F.expr("max(salts) AS salts"))
+
+    newest = "struct(reached - value AS value, reached - start - change AS change)"
+    return state.join(values.selectExpr("node", "value AS reached"), "node").selectExpr(
+        "node",
+        "salts",
+        f"if(change IS NULL, history, slice(array_prepend(history, {newest}), 1, {_MAX_HISTORY})) AS history",
+        "reached AS value",
+        "reached - start AS change",
+    )
+
+
+def _global_sums(depth: int, tolerance: float) -> list[Column]:
+    """How many nodes still move, and the dot products of each remembered round with the newest and with the change."""
+    sums = [f"count_if(abs(change) > {tolerance}D * abs(value)) AS unsettled"]
+    for back in range(depth):
+        sums.append(f"sum(history[{back}].change * history[0].change) AS newest{back}")
+        sums.append(f"sum(history[{back}].change * change) AS change{back}")
+    return list(map(F.expr, sums))
+
 
-def _block_solver(tolerance: float, stride: int = 32, max_strides: int = 100_000) -> Callable[[pa.Table], pa.Table]:
-    """The work of one task. It is a closure, so that executors need not have this package installed."""
-
-    def leap(trail: np.ndarray) -> np.ndarray:
-        """Extrapolate iterates to where they are heading: the mix of them with the least change left."""
-        moves = np.diff(trail, axis=0)
-        mix = np.linalg.lstsq((moves[:-1] - moves[-1]).T, -moves[-1])[0]
-        change_left = moves[-1] + mix @ (moves[:-1] - moves[-1])
-        if np.linalg.norm(change_left) > np.linalg.norm(moves[-1]) / 2:
-            return trail[-1]
-        return np.maximum(trail[-1] + mix @ (trail[1:-1] - trail[-1]), 0)
-
-    def solve(block: pa.Table) -> pa.Table:
-        nodes, links = block.filter(block["source"].is_null()), block.filter(block["source"].is_valid())
-        names = nodes["target"].combine_chunks()
-        source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-        fixed, weight = nodes["weight"].to_numpy(), links["weight"].to_numpy()
-
-        values = start = nodes["value"].to_numpy()
-        for _ in range(max_strides):
-            trail = [values]
-            for _ in range(stride):
-                trail.append(fixed + np.bincount(target, weight * trail[-1][source], len(names)))
-            values, last_move = trail[-1], np.abs(trail[-1] - trail[-2])
-            if (last_move <= tolerance * values).all():
-                return pa.table({"node": names, "home": nodes["block"], "value": values, "moved": values - start})
-            # Plain steps crawl where walks circle for very long, as those of a bot do.
-            if last_move.sum() > np.abs(trail[1] - trail[0]).sum() / 2:
-                values = leap(np.array(trail))
-        raise ArithmeticError(f"a block's values still change after {max_strides * stride} steps")
-
-    return solve
+def _least_squares(products: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve the normal equations, scaled because early rounds changed far more than late ones."""
+    scale = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    return np.linalg.lstsq(products / np.outer(scale, scale), target / scale)[0] / scale
