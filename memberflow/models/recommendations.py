@@ -1,87 +1,95 @@
 """Which videos to suggest to each user next.
 
-Courses are watched in order, so the model learns what tends to follow each video, and suggests
-the followers of what a user watched lately. Scores are integers, so that ties fall the same way
-however the work is partitioned.
+The model is matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008), fitted on
+every user's whole history. Recent views weigh more, because people work through one course at a time.
 """
 
+import math
 from datetime import date
+from functools import reduce
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.time import DAY_SECONDS, DEFAULT_ZONE, midnight_second
 from memberflow.operators.archive import IS_USER, IS_VIEW, dated_rows
-from memberflow.operators.joins import join_lookup, with_group_totals
-from memberflow.operators.ordering import BLOCK, previous_name, split_busy_keys, with_previous, with_running
+from memberflow.operators.joins import join_lookup
+from memberflow.operators.ordering import BLOCK, split_busy_keys, with_running
 from memberflow.sources.tables import read_table
 from memberflow.workspace import materialize
 
-# The weight of a video that is started one, two, ... videos after another.
-_CLOSENESS = (12, 6, 4, 3, 2)
+# How much more a view of today says than no view, and the age at which that has halved.
+_CONFIDENCE = 10
+_HALF_WEIGHT_SECONDS = 7 * DAY_SECONDS
 
-# A video counts as a follower of another if it makes up this many thousandths of what follows it.
-_MIN_STRENGTH = 20
+_VIEWS_PER_BLOCK = 1_000_000
 
+# The model is asked for lists whose length is a power of this, so that users share a few requests.
+_LIST_GROWTH = 8
 
-def _followers(seen: DataFrame) -> DataFrame:
-    """Rows of (video_id, follower, strength), from the order in which users first watch videos."""
-    order = ["first_time", "video_id"]
-    sequences = split_busy_keys(seen.select("uid", *order), "uid", order)
-    earlier = ", ".join(f"{previous_name(back)}.video_id, {weight}" for back, weight in enumerate(_CLOSENESS, 1))
-    links = (
-        with_previous(sequences, ["uid"], order, ["video_id"], depth=len(_CLOSENESS))
-        .selectExpr("video_id AS follower", f"stack({len(_CLOSENESS)}, {earlier}) AS (video_id, weight)")
-        .where("video_id IS NOT NULL")
-        .groupBy("video_id", "follower")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    return (
-        with_group_totals(materialize(links, "links"), "video_id", "follower", total=(F.sum, "weight"))
-        .selectExpr("video_id", "follower", "1000 * weight DIV total AS strength")
-        .where(f"strength >= {_MIN_STRENGTH}")
-    )
+
+def _numbered_users(seen: DataFrame, count: int) -> DataFrame:
+    """Each uid with a dense number, and how long a list must be so that `count` of its videos are unseen."""
+    users = seen.groupBy("uid").agg(F.expr(f"count(*) + {count} AS needed"))
+    hashed = users.selectExpr("*", "shiftrightunsigned(xxhash64(uid), 1) AS lot", f"shiftright(lot, 49) AS {BLOCK}")
+    return with_running(hashed, [], "lot", user_no=(F.sum, F.lit(1))).select("uid", "user_no", "needed")
+
+
+def _chart(seen: DataFrame) -> DataFrame:
+    """Each video's `chart_place` by its number of viewers. A long tail of equal counts is ranked in blocks."""
+    viewers = split_busy_keys(seen.groupBy("video_id").agg(F.expr("count(*) AS viewers")), "viewers", ["video_id"])
+    in_blocks = viewers.withColumn(BLOCK, F.expr(f"coalesce({BLOCK}, 0) - shiftleft(viewers, 20)"))
+    return with_running(in_blocks, [], "video_id", chart_place=(F.sum, F.lit(1))).select("video_id", "chart_place")
 
 
-def _popular_fillers(seen: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most watched videos that `count` of them are unseen, if any are."""
-    # Videos with equally many viewers form a block, so ranking brings together only one row per count.
-    viewers = seen.groupBy("video_id").agg(F.expr(f"-count(*) AS {BLOCK}"))
-    chart = with_running(viewers, [], "video_id", chart_place=(F.sum, F.lit(1))).drop(BLOCK)
-    needed = seen.groupBy("uid").count().selectExpr("uid", f"explode(sequence(1, `count` + {count})) AS chart_place")
-    return join_lookup(needed, chart, ["chart_place"], "inner")
+def _best_videos(ratings: DataFrame, users: DataFrame, factors: int) -> DataFrame:
+    """Rows of (user_no, chart_place, score): each user's `needed` best videos, or a few more."""
+    blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(ratings.count() / _VIEWS_PER_BLOCK))
+    learner = ALS(userCol="user_no", itemCol="chart_place", implicitPrefs=True, alpha=_CONFIDENCE, rank=factors, seed=0)
+    model = learner.setNumBlocks(blocks).setMaxIter(8).fit(ratings)
+
+    users = users.withColumn("tier", F.expr(f"ceil(log({_LIST_GROWTH}, needed + 0.5))"))
+    lists = (
+        model.recommendForUserSubset(users.where(f"tier = {row.tier}"), _LIST_GROWTH**row.tier)
+        for row in users.select("tier").distinct().collect()
+    )
+    return reduce(DataFrame.union, lists).selectExpr("user_no", "inline(recommendations) AS (chart_place, score)")
 
 
 def video_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 4, 15), count: int = 10, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 4, 15),
+    count: int = 10,
+    factors: int = 12,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Suggest ten unseen videos to each user, best first, from the views before the cutoff day.
 
-    Where a user's history points to fewer than ten, the most watched unseen videos fill the list.
+    Every video is scored for every user, in blocks, and only each user's best are kept.
     """
     until = midnight_second(cutoff, zone)
     views = dated_rows(read_table(spark, data_dir, "user_actions")).where(
         f"{IS_VIEW} AND {IS_USER} AND event_time < {until}"
     )
-    times = F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
-    seen = materialize(views.groupBy("uid", "video_id").agg(*times), "seen")
-
-    freshness = f"ceil(1e6 / pow(1 + ({until} - last_time) / {DAY_SECONDS}, 2))"
-    followers = join_lookup(seen, _followers(seen), ["video_id"], "inner")
-    evidence = (
-        followers.selectExpr("uid", "follower AS video_id", f"strength * {freshness} AS score")
-        .unionByName(_popular_fillers(seen, count), allowMissingColumns=True)
-        .unionByName(seen.selectExpr("uid", "video_id", "true AS is_seen"), allowMissingColumns=True)
-    )
-    best_first = Window.partitionBy("uid").orderBy(F.desc("score"), F.asc_nulls_last("chart_place"), "video_id")
-    return (
-        evidence.groupBy("uid", "video_id")
-        .agg(
-            F.expr("sum(score) AS score"),
-            F.expr("min(chart_place) AS chart_place"),
-            F.expr("bool_or(is_seen) AS is_seen"),
-        )
-        .where("is_seen IS NULL")
-        .select("uid", F.row_number().over(best_first).alias("place"), "video_id")
+    rating = F.expr(f"1 / (1 + ({until} - max(event_time)) / {_HALF_WEIGHT_SECONDS}) AS rating")
+    seen = materialize(views.groupBy("uid", "video_id").agg(rating), "seen")
+    if seen.isEmpty():
+        return seen.selectExpr("uid", "1 AS place", "video_id")
+
+    users, chart = materialize(_numbered_users(seen, count), "users"), materialize(_chart(seen), "chart")
+    numbered = join_lookup(join_lookup(seen, users, ["uid"], "inner"), chart, ["video_id"], "inner")
+    ratings = materialize(numbered.select("user_no", "chart_place", "rating"), "ratings")
+
+    best_first = Window.partitionBy("user_no").orderBy(F.desc("score"), "chart_place")
+    chosen = (
+        _best_videos(ratings, users, factors)
+        .join(ratings, ["user_no", "chart_place"], "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
+        .join(users, "user_no")
+        .selectExpr("uid", "place", "CAST(chart_place AS bigint)")
     )
+    return join_lookup(materialize(chosen, "chosen"), chart, ["chart_place"], "inner").drop("chart_place")

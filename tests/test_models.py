@@ -1,5 +1,6 @@
 """Learned jobs: accuracy on held-out weeks, blindness to the future, and degenerate histories."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
@@ -125,6 +126,21 @@ def test_suggestions_are_complete_unseen_and_no_worse_than_popularity(spark, req
     assert hits(suggested) >= (1.5 if len(viewers) > 10 else 1) * hits(popular) > 0
 
 
+def test_the_followers_of_a_hub_are_found_however_evenly_they_spread(spark, make_tables):
+    # All watch video 0, then three of the 20 videos of one of ten courses, and later a fourth.
+    draw = random.Random(3)
+    lessons = {f"u{user}": draw.sample(range(1 + user % 10, 201, 10), 4) for user in range(1000)}
+    views = [
+        {"uid": uid, "event_key": "watchVideo", "video_id": video, "event_time": CUTOFF - DAY + step}
+        for uid, own in lessons.items()
+        for step, video in enumerate([0, *own[:3]])
+    ]
+    suggested = rows_of(video_recommendations(spark, make_tables(user_actions=archive(*views))))
+    chart = [video for video, _ in Counter(view["video_id"] for view in views).most_common()]
+    by_chart = sum(own[3] in [video for video in chart[1:] if video not in own[:3]][:10] for own in lessons.values())
+    assert sum(video == lessons[uid][3] for uid, _, video in suggested) > 5 * by_chart > 0
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff"),
     [(purchase_propensity, CUTOFF), (video_recommendations, CUTOFF), (regional_order_forecast, CUTOFF + 7 * DAY)],
