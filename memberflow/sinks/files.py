@@ -6,11 +6,13 @@ goes to a new folder or has single days replaced.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from memberflow.sources.tables import empty_table
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def _read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).selectExpr(*written.columns)
@@ -36,10 +38,26 @@ def write_lines(lines: DataFrame, path: str, divided_by: Sequence[str]) -> DataF
     Only a line feed ends a line, so carriage returns read back as the data they are.
     """
     # Readers drop a byte-order mark at the start of a file, so lines that begin with one go last.
-    gathered = lines.hint("rebalance", *divided_by)
-    arranged = gathered.sortWithinPartitions(*divided_by, F.col("line").startswith("\ufeff"))
-    arranged.write.partitionBy(*divided_by).text(path, lineSep="\n")
+    is_marked, marked = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    arranged = lines.hint("rebalance", *divided_by).sortWithinPartitions(*divided_by, is_marked)
+    counted = arranged.observe(marked, F.count_if(is_marked).alias("lines"))
+    counted.write.partitionBy(*divided_by).text(path, lineSep="\n")
 
-    text = lines.sparkSession.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    text = lines.sparkSession.read.text(path, lineSep="\n")
+    text = (_restore_marks(text) if marked.get["lines"] else text).withColumnRenamed("value", "line")
     # Without any line there are no subfolders from which to learn the other columns.
     return empty_table(lines.sparkSession, dict(lines.dtypes)).unionByName(text, allowMissingColumns=True)
+
+
+def _restore_marks(text: DataFrame) -> DataFrame:
+    """Give a file's first line its byte-order mark back if the lines read fall short of the file's size."""
+    placed = text.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_size AS _size",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS _place",
+    )
+    file = Window.partitionBy("_file")
+    is_short = F.sum(F.octet_length("value") + 1).over(file) < F.col("_size")
+    mark = F.when(is_short & (F.col("_place") == F.min("_place").over(file)), _BYTE_ORDER_MARK)
+    return placed.withColumn("value", F.concat_ws("", mark, "value")).select(*text.columns)
