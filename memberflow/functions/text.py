@@ -58,3 +58,9 @@ def repair_user_name(name: Column) -> Column:
 def fingerprint(value: Column) -> Column:
     """A SHA-256 digest: stands in for long or private content where only equality matters."""
     return F.sha2(value, 256)
+
+
+def shortened(text: Column, max_bytes: int) -> Column:
+    """The text itself if it fits, or else its beginning and its digest, so that different texts stay different."""
+    stand_in = F.concat(F.left(text, F.lit((max_bytes - 64) // 4)), fingerprint(text))
+    return F.when(F.octet_length(text) > max_bytes, stand_in).otherwise(text)

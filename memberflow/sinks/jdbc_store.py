@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberflow.errors import StateConflictError
+from memberflow.functions.text import fingerprint, shortened
 from memberflow.sinks.store import Change, Store, Table
 from memberflow.sources.tables import empty_table
 
 _COMMIT = Table("last_commit", {"version": "bigint", "notes": "string"}, key=["version"])
 
-# Widths of text columns in tables that the store creates. Keys are short enough to be indexed.
-_KEY_TEXT_WIDTH = 255
+# The width of text columns. A longer value is stored as its beginning and its digest.
 _TEXT_WIDTH = 4000
 
+# Every row carries a digest of its key, or of all its columns, and the database compares only that.
+_DIGEST = "row_digest"
+
+# A growing table is read over one connection for each of these ranges of digests.
+_DIGEST_RANGES = [("0", "4"), ("4", "8"), ("8", "c"), ("c", "g")]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,8 +36,9 @@ class Database:
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=dict(self.options))
+    def read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
+        """A table, over one connection for each of the conditions in `slices`. Filters run in the database."""
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=dict(self.options))
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator:
@@ -53,8 +60,8 @@ class Database:
 class JdbcStore(Store):
     """The tables named `<prefix>_<table>` in a database. Missing tables are created.
 
-    Keys match as the database compares them, so it should compare text exactly. On MySQL pass
-    the option `createTableOptions` with the value `COLLATE utf8mb4_0900_bin`.
+    Keys are matched by their digest, so they may be of any length, and stay apart even where the
+    database ignores case or trailing spaces.
     """
 
     def __init__(self, spark: SparkSession, database: Database, prefix: str):
@@ -64,6 +71,8 @@ class JdbcStore(Store):
         self._database = database
         self._prefix = prefix
         self._known_tables: set[str] = set()
+        with database.transaction(spark) as connection:
+            self._quote = connection.getMetaData().getIdentifierQuoteString()
         last = self.read(_COMMIT).first()
         self._version = last.version if last else 0
         self._notes = json.loads(last.notes) if last else {}
@@ -76,41 +85,66 @@ class JdbcStore(Store):
     def notes(self) -> Mapping[str, object]:
         return self._notes
 
-    def read(self, table: Table) -> DataFrame:
-        return table.conform(self._database.read(self._spark, self._ensure(table)))
+    def read(self, table: Table, where: str = "true") -> DataFrame:
+        digest = self._quoted(_DIGEST)
+        slices = [f"{digest} >= '{low}' AND {digest} < '{high}'" for low, high in _DIGEST_RANGES]
+        rows = self._database.read(self._spark, self._ensure(table), slices if table.sorted_by else None)
+        return table.conform(rows).where(where)
 
     def commit(self, changes: Sequence[Change], **notes: object) -> None:
         for change in changes:
             self._stage(change)
         merged_notes = {**self._notes, **notes}
         with self._database.transaction(self._spark) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            self._record_commit(connection, quote, merged_notes)
-            with closing(connection.createStatement()) as statement:
-                for change in changes:
-                    for sql in _apply_statements(change, self._ensure(change.table), quote):
-                        statement.executeUpdate(sql)
+            self._record_commit(connection, merged_notes)
+            for change in changes:
+                for sql, *values in self._statements(change):
+                    _execute(connection, sql, *values)
         self._version += 1
         self._notes = merged_notes
 
-    def _record_commit(self, connection, quote: str, notes: dict) -> None:
+    def _record_commit(self, connection, notes: dict) -> None:
         """Move the version on from the one this writer knows, which also locks out other writers."""
-        name, version, text = self._ensure(_COMMIT), f"{quote}version{quote}", f"{quote}notes{quote}"
+        name, version, text = self._ensure(_COMMIT), self._quoted("version"), self._quoted("notes")
         if self._version == 0:
-            sql = f"INSERT INTO {name} ({version}, {text}) VALUES (1, ?)"
+            sql = f"INSERT INTO {name} ({self._quoted(_DIGEST)}, {version}, {text}) VALUES ('only', 1, ?)"
         else:
             sql = f"UPDATE {name} SET {version} = {version} + 1, {text} = ? WHERE {version} = {self._version}"
-        with closing(connection.prepareStatement(sql)) as statement:
-            statement.setString(1, json.dumps(notes))
-            if statement.executeUpdate() != 1:
-                raise StateConflictError(f"another writer has committed to the {self._prefix} tables")
+        if _execute(connection, sql, json.dumps(notes)) != 1:
+            raise StateConflictError(f"another writer has committed to the {self._prefix} tables")
+
+    def _statements(self, change: Change) -> Iterator[tuple]:
+        """Standard SQL, with its parameters, that moves a staged change into its table."""
+        table, name, digest = change.table, self._ensure(change.table), self._quoted(_DIGEST)
+        staging, columns = _staging_name(name), self._quoted(*table.columns, _DIGEST)
+        if change.replace:
+            yield (f"DELETE FROM {name}",)
+        if change.withdraw is not None:
+            column, value = change.withdraw
+            yield f"DELETE FROM {name} WHERE {self._quoted(column)} >= ?", self._parameter(value, table.columns[column])
+        if table.key:
+            yield (f"DELETE FROM {name} WHERE {digest} IN (SELECT {digest} FROM {staging})",)
+        yield (f"INSERT INTO {name} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) s",)
+        if change.floor is not None:
+            column, lowest = change.floor
+            yield f"DELETE FROM {name} WHERE {self._quoted(column)} < ?", lowest
+
+    def _parameter(self, number: int, kind: str):
+        java = self._spark._jvm.java
+        if kind == "timestamp":
+            instant = java.time.Instant.EPOCH.plus(number, java.time.temporal.ChronoUnit.MICROS)
+            return getattr(java.sql.Timestamp, "from")(instant)
+        return java.sql.Date.valueOf(java.time.LocalDate.ofEpochDay(number)) if kind == "date" else number
+
+    def _quoted(self, *columns: str) -> str:
+        return ", ".join(f"{self._quote}{column}{self._quote}" for column in columns)
 
     def _ensure(self, table: Table) -> str:
-        """The table's name in the database, creating it with an index on its key if need be."""
+        """The table's name in the database, creating it with its indexes if need be."""
         name = f"{self._prefix}_{table.name}"
         if name not in self._known_tables:
             if not self._exists(name):
-                self._load(empty_table(self._spark, table.columns), table, name, "errorifexists")
+                self._load(_storable(empty_table(self._spark, table.columns), table), table, name, "errorifexists")
                 self._index(table, name)
             self._known_tables.add(name)
         return name
@@ -123,12 +157,11 @@ class JdbcStore(Store):
                 return found.next()
 
     def _index(self, table: Table, name: str) -> None:
-        if not table.key:
-            return
         with self._database.transaction(self._spark) as connection:
-            key = _column_list(table.key, connection.getMetaData().getIdentifierQuoteString())
-            with closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"CREATE UNIQUE INDEX {name}_key ON {name} ({key})")
+            if table.key:
+                _execute(connection, f"CREATE UNIQUE INDEX {name}_key ON {name} ({self._quoted(_DIGEST)})")
+            if table.sorted_by:
+                _execute(connection, f"CREATE INDEX {name}_order ON {name} ({self._quoted(table.sorted_by)})")
 
     def _stage(self, change: Change) -> None:
         """Load a change into the table's staging table.
@@ -139,18 +172,13 @@ class JdbcStore(Store):
         table = change.table
         equal_rows = Window.partitionBy(*table.columns).orderBy(F.lit(0))
         copy_no = F.lit(1) if table.key else F.row_number().over(equal_rows)
-        rows = table.conform(change.rows).withColumn("copy_no", copy_no)
+        rows = _storable(change.rows, table).withColumn("copy_no", copy_no)
         self._load(rows, table, _staging_name(self._ensure(table)), "overwrite")
 
     def _load(self, rows: DataFrame, table: Table, name: str, mode: str) -> None:
         options = {"truncate": "true", "batchsize": "10000", "numPartitions": "16", **self._database.options}
-        text_types = [
-            f"{column} VARCHAR({_KEY_TEXT_WIDTH if column in table.key else _TEXT_WIDTH})"
-            for column, kind in table.columns.items()
-            if kind == "string"
-        ]
-        if text_types:
-            options["createTableColumnTypes"] = ", ".join(text_types)
+        text_types = [f"{column} VARCHAR({_TEXT_WIDTH})" for column, kind in table.columns.items() if kind == "string"]
+        options["createTableColumnTypes"] = ", ".join([*text_types, f"{_DIGEST} VARCHAR(64)"])
         rows.write.jdbc(self._database.url, name, mode, options)
 
 
@@ -158,18 +186,18 @@ def _staging_name(name: str) -> str:
     return f"{name}_staging"
 
 
-def _column_list(columns: Sequence[str], quote: str) -> str:
-    return ", ".join(f"{quote}{column}{quote}" for column in columns)
+def _storable(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's columns with all text fitting its width, and the digest."""
+    texts = {name: shortened(F.col(name), _TEXT_WIDTH) for name, kind in table.columns.items() if kind == "string"}
+    identity = (
+        F.unix_micros(name).alias(name) if table.columns[name] == "timestamp" else name
+        for name in table.key or table.columns
+    )
+    return table.conform(rows).withColumns(texts).withColumn(_DIGEST, fingerprint(F.to_json(F.struct(*identity))))
 
 
-def _apply_statements(change: Change, name: str, quote: str) -> Iterator[str]:
-    """Standard SQL that moves a staged change into the table `name`."""
-    table, staging = change.table, _staging_name(name)
-    if table.key:
-        same_key = " AND ".join(f"s.{quote}{key}{quote} = {name}.{quote}{key}{quote}" for key in table.key)
-        yield f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
-    columns = _column_list(list(table.columns), quote)
-    yield f"INSERT INTO {name} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) s"
-    if change.floor is not None:
-        column, lowest = change.floor
-        yield f"DELETE FROM {name} WHERE {quote}{column}{quote} < {lowest}"
+def _execute(connection, sql: str, *values: object) -> int:
+    with closing(connection.prepareStatement(sql)) as statement:
+        for place, value in enumerate(values, start=1):
+            statement.setObject(place, value)
+        return statement.executeUpdate()

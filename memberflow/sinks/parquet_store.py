@@ -13,6 +13,8 @@ import uuid
 from collections import deque
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
+from itertools import groupby
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,13 +28,18 @@ from memberflow.workspace import Folder
 
 _COMMITS = "_commits"
 
+# Folders of this generation are never rewritten, which bounds the work of a commit.
+_LAST_GENERATION = 4
+
+_AS_NUMBER = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
+
 
 class ParquetStore(Store):
     """The store at `root`, as of its latest commit. Open it again to see another process's commits.
 
-    Whenever a table ends in `fold_at` folders of the same generation they are rewritten as one, so
-    the number of folders grows only with the logarithm of the number of commits. Files that this
-    object wrote are removed once they have been out of use for `keep_commits` commits.
+    Whenever a table ends in `fold_at` folders of the same generation they are rewritten as one, up
+    to a few hours' worth of commits. Older history is left alone. Files that this object wrote are
+    removed once they have been out of use for `keep_commits` commits.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, fold_at: int = 8, keep_commits: int = 720):
@@ -60,11 +67,11 @@ class ParquetStore(Store):
     def holds(self, table: Table) -> bool:
         return table.name in self._head["tables"]
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, where: str = "true") -> DataFrame:
         entry = self._head["tables"].get(table.name)
         if entry is None:
             return empty_table(self._spark, table.columns)
-        return _above(self._current_rows(table, entry["parts"]), entry["floor"])
+        return _above(self._current_rows(table, entry["parts"], where), entry["floor"])
 
     def commit(self, changes: Sequence[Change], **notes: object) -> None:
         version = self.version + 1
@@ -94,20 +101,30 @@ class ParquetStore(Store):
         def write(rows: DataFrame, generation: int, earlier: list[dict]) -> list[dict]:
             # A keyed row below the floor has to stay while it hides an older row of its key.
             kept = rows if table.key and earlier else _above(rows, floor)
+            if table.sorted_by:
+                kept = kept.sortWithinPartitions(table.sorted_by)
             folder = f"{table.name}/{version:012d}-{uuid.uuid4().hex}"
             kept.selectExpr("*", f"{version}L AS _version").write.parquet(f"{self._folder.path}/{folder}")
             self._own_files.add(folder)
             return [*earlier, {"folder": folder, "generation": generation}]
 
-        parts = write(table.conform(change.rows), 0, entry["parts"])
-        while len(parts) >= self._fold_at and parts[-self._fold_at]["generation"] == parts[-1]["generation"]:
+        parts = write(table.conform(change.rows), 0, _remaining(entry["parts"], change))
+        while len(parts) >= self._fold_at:
+            if not parts[-self._fold_at]["generation"] == parts[-1]["generation"] < _LAST_GENERATION:
+                break
             folded = self._current_rows(table, parts[-self._fold_at :]).hint("rebalance")
             parts = write(folded, parts[-1]["generation"] + 1, parts[: -self._fold_at])
         return {"parts": parts, "floor": floor}
 
-    def _current_rows(self, table: Table, parts: list[dict]) -> DataFrame:
-        paths = [f"{self._folder.path}/{part['folder']}" for part in parts]
-        rows = self._spark.read.schema(ddl({**table.columns, "_version": "bigint"})).parquet(*paths)
+    def _current_rows(self, table: Table, parts: list[dict], where: str = "true") -> DataFrame:
+        reader, scans = self._spark.read.schema(ddl({**table.columns, "_version": "bigint"})), []
+        for ceilings, alike in groupby(parts, lambda part: part.get("below", {})):
+            scan = reader.parquet(*(f"{self._folder.path}/{part['folder']}" for part in alike))
+            for column, value in ceilings.items():
+                number = _AS_NUMBER.get(table.columns[column], "{}").format(column)
+                scan = scan.where(f"({number} < {value}) IS NOT FALSE")
+            scans.append(scan)
+        rows = reduce(DataFrame.union, scans).where(where)
         if table.key and len(parts) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -122,6 +139,20 @@ class ParquetStore(Store):
                 self._folder.remove(name)
 
 
+def _remaining(parts: list[dict], change: Change) -> list[dict]:
+    """The stored folders that outlast a change, each noting from which value on its rows are withdrawn."""
+    if change.replace:
+        return []
+    if change.withdraw is None:
+        return parts
+    column, value = change.withdraw
+
+    def lowered(ceilings: dict) -> dict:
+        return {**ceilings, column: min(value, ceilings.get(column, value))}
+
+    return [{**part, "below": lowered(part.get("below", {}))} for part in parts]
+
+
 def _above(rows: DataFrame, floor: Sequence | None) -> DataFrame:
     if floor is None:
         return rows

@@ -14,11 +14,15 @@ from memberflow.schemas import DAY_AND_PROVINCE, LEDGER_ROW, PARTITION, TOTAL
 
 @dataclass(frozen=True)
 class Table:
-    """An output table. Rows written to one with a `key` are upserted; otherwise they are appended."""
+    """An output table. Rows written to one with a `key` are upserted; otherwise they are appended.
+
+    A table that keeps growing and is read a period at a time names that column in `sorted_by`.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
+    sorted_by: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, in its order and with its types."""
@@ -31,11 +35,16 @@ class Change:
 
     `floor` is a column and its lowest value to keep. Rows below it, old or new, leave the table:
     this expires buffered rows by time, and deletes a key whose count has dropped to zero.
+
+    Before the rows are written, `replace` removes all stored rows, and `withdraw` those at or above
+    a column's value: a number, epoch microseconds for a timestamp or epoch days for a date.
     """
 
     table: Table
     rows: DataFrame
     floor: tuple[str, int] | None = None
+    withdraw: tuple[str, int] | None = None
+    replace: bool = False
 
 
 LEDGER = Table("offset_ledger", LEDGER_ROW, key=["consumer", *PARTITION])
@@ -59,8 +68,11 @@ class Store(ABC):
         """Small values that were committed along with the tables, such as the last batch number."""
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The committed rows of a table; none if it was never written."""
+    def read(self, table: Table, where: str = "true") -> DataFrame:
+        """The committed rows of a table; none if it was never written.
+
+        `where` narrows the scan itself. Once it holds for a key, it must hold for that key's later rows.
+        """
 
     @abstractmethod
     def commit(self, changes: Sequence[Change], **notes: object) -> None:

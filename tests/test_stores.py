@@ -1,5 +1,6 @@
 """What every store promises, checked on Parquet and on the in-process Derby database."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from memberflow.errors import StateConflictError
 from memberflow.sinks.jdbc_store import Database, JdbcStore
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import Change, Table
-from tests.support import frame, rows_of
+from tests.support import frame, instant, rows_of
 
 COUNTS = Table("counts", {"name": "string", "cnt": "bigint"}, key=["name"])
 JOURNAL = Table("journal", {"name": "string", "cnt": "bigint"})
@@ -28,7 +29,7 @@ def open_store(request, spark, tmp_path, database):
 
 @pytest.fixture
 def change(spark):
-    return lambda table, *rows, floor=None: Change(table, frame(spark, rows, **table.columns), floor)
+    return lambda table, *rows, **options: Change(table, frame(spark, rows, **table.columns), **options)
 
 
 def test_keys_are_replaced_and_other_rows_are_appended(open_store, change):
@@ -69,6 +70,29 @@ def test_a_floor_expires_rows_and_deletes_keys(open_store, change):
     assert rows_of(open_store().read(JOURNAL)) == [("kept", 5)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("timestamp", [instant(0.000001), instant(0.000002)]), ("date", [date(1970, 1, 2), date(1970, 1, 3)])],
+)
+def test_stored_rows_are_withdrawn_from_a_value_on_or_replaced(open_store, change, kind, values):
+    table, store, (low, high) = Table("dated", {"name": "string", "due": kind}), open_store(), values
+    store.commit([change(table, ("a", None), ("b", low), ("c", high))])
+    store.commit([change(table, ("d", high), withdraw=("due", 2))])
+    assert rows_of(open_store().read(table)) == [("a", None), ("b", low), ("d", high)]
+    store.commit([change(table, ("e", low), replace=True)])
+    assert rows_of(open_store().read(table)) == [("e", low)]
+
+
+def test_keys_of_any_length_are_told_apart_exactly(open_store, change):
+    names = ["u", "U", "u ", "x" * 300, "x" * 300 + "y", "😀" * 5000, "😀" * 5000 + "y"]
+    store = open_store()
+    store.commit([change(table, *((name, 1) for name in names)) for table in (COUNTS, JOURNAL)])
+    store.commit([change(COUNTS, ("u", 2), (names[3], 2), (names[5], 2))])
+    counts = rows_of(store.read(COUNTS))
+    assert counts[:5] == [("U", 1), ("u", 2), ("u ", 1), (names[3], 2), (names[4], 1)]
+    assert sorted(count for _, count in counts[5:]) == [1, 2] and store.read(JOURNAL).count() == len(names)
+
+
 def test_a_writer_that_was_overtaken_cannot_commit(open_store, change):
     open_store().seed(change(COUNTS, ("a", 1)))
     stale, current = open_store(), open_store()
