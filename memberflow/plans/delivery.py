@@ -1,14 +1,19 @@
-"""Jobs that measure how events reach the log: how late, and how often resent."""
+"""Jobs that measure how events reach the log: how late, how often resent, and how unlike earlier ones."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import join_fields
 from memberflow.functions.time import DEFAULT_ZONE, event_day, local_day
-from memberflow.operators.archive import IS_ORDER
+from memberflow.operators.archive import IS_ORDER, count_actions, dated_rows
 from memberflow.operators.cleansing import clean_events
+from memberflow.operators.joins import join_lookup
 from memberflow.schemas import EVENT_FIELDS
+from memberflow.sources.lookups import region_index
 from memberflow.sources.tables import read_table
+from memberflow.workspace import materialize
+
+_WATCHED_FIELDS = ("event_key", "os", "channel", "net_config", "version", "province")
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -59,3 +64,37 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, *, zone: str = DE
         )
         .selectExpr("* EXCEPT (delays)", "delays[0] AS p50", "delays[1] AS p95", "delays[2] AS p99")
     )
+
+
+def feed_drift(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Compare each day's feed with the archive, field by field, to catch changes that pass validation.
+
+    A renamed event shows as one new and one missing value. `distance` is the share of the day's
+    events that would have to change their value to match the archive; null if that is empty.
+    """
+    regions = region_index(spark, data_dir)
+    pairs = ", ".join(f"'{name}', coalesce({name}, '')" for name in _WATCHED_FIELDS)
+    values = f"stack({len(_WATCHED_FIELDS)}, {pairs}) AS (field, value)"
+
+    archived = regions.locate(dated_rows(read_table(spark, data_dir, "user_actions")))
+    baseline = materialize(count_actions(archived.selectExpr("action_id", values), "field", "value"), "baseline")
+    per_field = baseline.groupBy("field").agg(F.expr("count(*) AS known"), F.expr("sum(actions) AS all_actions"))
+
+    logged = regions.locate(clean_events(read_table(spark, data_dir, "behavior_log")))
+    by_day = logged.select(local_day(F.col("arrival_ts"), zone).alias("arrival_dt"), F.expr(values))
+    key = ["arrival_dt", "field"]
+    daily = materialize(by_day.groupBy(*key, "value").agg(F.expr("count(*) AS n")), "daily")
+    totals = daily.groupBy(*key).agg(F.expr("sum(n) AS events")).join(per_field, "field", "left")
+
+    # Gains and losses of share balance, so the gains alone are half of all differences.
+    gain = "greatest(n / events - coalesce(actions, 0) / all_actions, 0)"
+    return (
+        join_lookup(daily.join(baseline, ["field", "value"], "left"), totals, key, "inner")
+        .groupBy(*key, "events")
+        .agg(
+            F.expr("count_if(actions IS NULL) AS new_values"),
+            F.expr("sum(if(actions IS NULL, n, 0)) AS new_events"),
+            F.expr("coalesce(max(known), 0) - count(actions) AS missing_values"),
+            F.expr(f"if(max(known) > 0, least(sum({gain}), 1), NULL) AS distance"),
+        )
+    )

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from memberflow.errors import DataQualityError
 from memberflow.functions.addresses import ip_number, network_label
-from memberflow.operators.archive import IS_ORDER
+from memberflow.operators.archive import IS_ORDER, IS_USER, actions
 from memberflow.operators.cleansing import IS_REJECTED, clean_events, with_outcome
 from memberflow.operators.frequent import frequent_values
 from memberflow.operators.geo import RegionIndex, require_disjoint
+from memberflow.operators.joins import join_lookup
 from memberflow.schemas import POSITION, UNKNOWN_REGION
 from memberflow.sinks.files import write_table
 from memberflow.sources.lookups import region_index
 from memberflow.sources.tables import read_table
-from memberflow.workspace import new_folder
+from memberflow.workspace import materialize, new_folder
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,36 @@ def approx_heavy_addresses(spark: SparkSession, data_dir: str, *, share: float =
     heavy = frequent_values(events.select(ip_number(F.col("ip")).alias("ip_num")), "ip_num", share)
     located = region_index(spark, data_dir).match(heavy, "ip_num", "province")
     return located.fillna(UNKNOWN_REGION, ["province"]).selectExpr("ip_num", "province", "occurrences AS events")
+
+
+def infer_network_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a province for each /24 network that the dictionary lacks, from where its users are otherwise seen.
+
+    A user's home is the region with most of their located events, in the log and the archive. Each
+    user of a network votes once for their home. Ties go to the lowest name.
+    """
+    logged = clean_events(read_table(spark, data_dir, "behavior_log")).select("uid", "ip")
+    archived = actions(read_table(spark, data_dir, "user_actions"), "uid", "ip").drop("action_id")
+    sightings = materialize(
+        region_index(spark, data_dir)
+        .resolve(logged.union(archived).where(IS_USER))
+        .where("ip_num IS NOT NULL")
+        .groupBy("uid", "region", F.expr("if(region IS NULL, ip_num - ip_num % 256, NULL) AS network_start"))
+        .agg(F.expr("count(*) AS events")),
+        "sightings",
+    )
+    located = sightings.where("region IS NOT NULL")
+    homes = located.groupBy("uid").agg(F.expr("min(struct(-events, region)).region AS home"))
+    return (
+        join_lookup(sightings.where("region IS NULL"), homes, ["uid"], "left")
+        .groupBy("network_start", "home")
+        .agg(F.expr("count(*) AS users"), F.expr("count(home) AS votes"))
+        .groupBy("network_start")
+        .agg(
+            F.expr("sum(users) AS users"),
+            F.expr("sum(votes) AS voters"),
+            F.expr("min(struct(-votes, home)).home AS province"),
+            F.expr("max(votes) AS votes"),
+        )
+        .withColumn("share", F.try_divide("votes", "voters"))
+    )

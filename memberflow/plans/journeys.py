@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memberflow.functions.time import DEFAULT_ZONE, event_day
+from memberflow.functions.time import DEFAULT_ZONE, HOUR_SECONDS, event_day
 from memberflow.operators.archive import (
     ACTION_ORDER,
     IS_ORDER,
@@ -15,6 +15,7 @@ from memberflow.operators.archive import (
     timelines,
     with_previous_action,
 )
+from memberflow.operators.joins import join_lookup
 from memberflow.operators.ordering import equal_runs
 from memberflow.operators.propagation import settle
 from memberflow.operators.spans import with_followed
@@ -52,6 +53,39 @@ def checkout_funnel(
     )
 
 
+def time_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per channel how many hours pass from a user's first order-page visit to their payment.
+
+    `paid_share` is the Kaplan-Meier estimate. It allows for users who have not paid yet, whose wait
+    ends unpaid at their latest action.
+    """
+    rows = dated_rows(read_table(spark, data_dir, "user_actions")).where(IS_USER)
+    first_visit = f"min(struct(event_time, action_id, channel)) FILTER (WHERE {IS_PAGE_VISIT}) AS visit"
+    visitors = materialize(
+        rows.groupBy("uid")
+        .agg(F.expr(first_visit), F.expr("max(event_time) AS last_seen"))
+        .where("visit IS NOT NULL")
+        .selectExpr("uid", "coalesce(visit.channel, '') AS channel", "visit.event_time AS started", "last_seen"),
+        "visitors",
+    )
+    payments = (
+        join_lookup(rows.where(IS_ORDER), visitors.select("uid", "started"), ["uid"], "inner")
+        .where("event_time >= started")
+        .groupBy("uid")
+        .agg(F.expr("min(event_time) AS paid_at"))
+    )
+    # A channel has at most one row per hour of the valid times, however many users it has.
+    channel = Window.partitionBy("channel")
+    return (
+        visitors.join(payments, "uid", "left")
+        .groupBy("channel", F.expr(f"(coalesce(paid_at, last_seen) - started) DIV {HOUR_SECONDS} AS hours"))
+        .agg(F.expr("count(paid_at) AS paid"), F.expr("count_if(paid_at IS NULL) AS unpaid"))
+        .withColumn("waiting", F.expr("sum(paid + unpaid)").over(channel.orderBy(F.desc("hours"))))
+        .withColumn("paid_share", 1 - F.product(F.expr("1 - paid / waiting")).over(channel.orderBy("hours")))
+        .select("channel", "hours", "waiting", "paid", "unpaid", "paid_share")
+    )
+
+
 def paths_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sequences of up to three steps that lead to a payment within one visit.
 
