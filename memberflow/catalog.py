@@ -16,15 +16,17 @@ from memberflow.plans import (
     journeys,
     members,
     offsets,
+    recovery,
     reports,
     totals,
     videos,
 )
-from memberflow.streaming import aggregates, checkouts, drill, live, resends, sessions
+from memberflow.streaming import aggregates, checkouts, drill, immediate, live, publications, resends, rewind, sessions
 from memberflow.streaming import alerts as streaming_alerts
 from memberflow.streaming import totals as streaming_totals
 
-_STREAMING = (streaming_totals, streaming_alerts, checkouts, resends, sessions, aggregates, drill, live)
+_STREAMING = (streaming_totals, publications, streaming_alerts, immediate, checkouts, resends, sessions, aggregates)
+_OPERATIONS = (drill, rewind, live, recovery)
 _BATCH = (cleansing, totals, offsets, delivery, geo, dictionary, members, alerts, reports, journeys, videos)
 _MODELS = (propensity, forecast, segments, recommendations, anomalies)
 
@@ -33,7 +35,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*_STREAMING, *_BATCH, *_MODELS, inspection)
+        for module in (*_STREAMING, *_OPERATIONS, *_BATCH, *_MODELS, inspection)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -7,6 +7,7 @@ the four core jobs from Kafka into a database.
 import argparse
 import inspect
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -21,7 +22,7 @@ from memberflow.sinks.files import write_table
 from memberflow.sinks.jdbc_store import Database, JdbcStore
 from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS
 from memberflow.sources.streams import DEFAULT_LAG_SECONDS, KafkaLog
-from memberflow.streaming.control import STOP_FILE, await_queries, stop_requests
+from memberflow.streaming.control import STOP_FILE, stop_requests
 from memberflow.streaming.live import Deployment
 from memberflow.streaming.replay import Run
 
@@ -73,6 +74,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         shown = {"default": default, "help": "default: %(default)s"}
         if parameter.name == "run":
             _add_run_options(parser)
+        elif parameter.name == "jdbc_options":
+            _add_pairs(parser, "--jdbc-option", "an option of Spark's JDBC source")
         elif parameter.name == "output":
             parser.add_argument(flag, required=True, help="the folder that the job writes to")
         elif get_origin(parameter.annotation) is Literal:
@@ -99,6 +102,9 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--files-per-trigger", type=int, help="log files per micro-batch")
     parser.add_argument("--files-in-order", action="store_true", help="later files hold later arrivals")
     parser.add_argument("--final", action="store_true", help="no more input will come: close the last windows")
+    parser.add_argument(
+        "--wall-clock", dest="clock", action="store_const", const=time.time, help="close windows when no message comes"
+    )
     parser.add_argument("--strict", action="store_true", help="fail on a rejected message")
 
 
@@ -113,13 +119,23 @@ def _add_live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every-seconds", type=int, default=SLOT_SECONDS)
     parser.add_argument("--lag-seconds", type=int, default=DEFAULT_LAG_SECONDS, help="wait before closing windows")
     parser.add_argument("--messages-per-trigger", type=int)
+    parser.add_argument("--stale-offsets", choices=["fail", "skip"], default="fail", help="if outside the retained log")
+    parser.add_argument("--retired-topics", nargs="+", default=(), help="ignore the stored offsets of these topics")
+    parser.add_argument(
+        "--take-over",
+        nargs=3,
+        metavar=("TOTALS", "ALERTS", "LEDGER"),
+        help="on the first start, carry on from these tables of an earlier service",
+    )
     _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka source")
     _add_pairs(parser, "--jdbc-option", "an option of Spark's JDBC source")
 
 
 def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     names = [parameter.name for parameter in _job_parameters(job)]
-    keywords = {name: getattr(options, name) for name in names if name != "run"}
+    keywords = {name: getattr(options, name) for name in names if name not in ("run", "jdbc_options")}
+    if "jdbc_options" in names:
+        keywords["jdbc_options"] = _jdbc_options(options)
     if "run" in names:
         settings = {name: getattr(options, name) for name in inspect.signature(Run).parameters if name != "stop"}
         with stop_requests(spark, options.state) as stop:
@@ -136,13 +152,28 @@ def _secrets(variables: dict[str, str]) -> dict[str, str]:
     return {option: os.environ[variable] for option, variable in variables.items() if variable in os.environ}
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(options.jdbc_url, _jdbc_options(options))
+
+
+def _jdbc_options(options: argparse.Namespace) -> dict[str, str]:
+    return {**dict(options.jdbc_option), **_secrets(DATABASE_SECRETS)}
+
+
 def live_deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
-    database = Database(options.jdbc_url, {**dict(options.jdbc_option), **_secrets(DATABASE_SECRETS)})
+    database = _database(options)
     kafka_options = {**dict(options.kafka_option), **_secrets(KAFKA_SECRETS)}
     return Deployment(
         spark,
         options.data,
-        source=KafkaLog(options.brokers, options.messages_per_trigger, options.lag_seconds, kafka_options),
+        source=KafkaLog(
+            options.brokers,
+            options.messages_per_trigger,
+            options.lag_seconds,
+            kafka_options,
+            options.stale_offsets,
+            options.retired_topics,
+        ),
         open_store=partial(JdbcStore, spark, database),
         members=partial(database.read, spark, options.member_table),
         state_dir=options.state,
@@ -158,5 +189,9 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
 
     Credentials are read from MEMBERFLOW_DB_USER, MEMBERFLOW_DB_PASSWORD and MEMBERFLOW_KAFKA_JAAS.
     """
+    deployment = live_deployment(spark, options)
+    if options.take_over:
+        stale = deployment.take_over(*(_database(options).read(spark, table) for table in options.take_over))
+        stale.show(truncate=False)
     with stop_requests(spark, options.state) as stop:
-        await_queries(live_deployment(spark, options).start(), stop)
+        deployment.run(stop)

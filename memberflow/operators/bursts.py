@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.functions.time import SLOT_SECONDS, arrival_slot
+from memberflow.functions.time import MICROS_PER_SECOND, SLOT_SECONDS, arrival_slot
 from memberflow.operators.cleansing import record_fingerprint
 
 
@@ -29,6 +29,14 @@ class BurstRule:
         if min(self.threshold, self.slot_seconds, self.slots) < 1:
             raise ValueError("threshold, slot_seconds and slots must be positive")
 
+    @property
+    def window_micros(self) -> int:
+        return self.slots * self.slot_seconds * MICROS_PER_SECOND
+
+    def first_open(self, moment: int) -> int:
+        """The first slot of the earliest window that ends after the epoch microsecond `moment`."""
+        return moment // (self.slot_seconds * MICROS_PER_SECOND) - self.slots + 1
+
     def slot_keys(self) -> dict[str, Column]:
         """What clean events must share in order to be counted together within a slot."""
         record = record_fingerprint() if self.per == "record" else F.lit("")

@@ -34,7 +34,8 @@ class RegionIndex:
     """A dictionary of ranges (ip_start, ip_end, region) without overlaps, ready for lookups."""
 
     def __init__(self, ranges: DataFrame):
-        self._lookup = Lookup(_by_bucket(ranges), ["_bucket"])
+        self.table = _by_bucket(ranges)
+        self._lookup = Lookup(self.table, ["_bucket"])
 
     def match(self, rows: DataFrame, address: str, column: str) -> DataFrame:
         """Add `column`: the region that covers the number in `address`, or null. No row is lost."""

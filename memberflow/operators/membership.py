@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from memberflow.operators.joins import join_lookup
 
+# Up to this many uids are named one by one in a lookup.
+_MAX_LISTED_UIDS = 1000
+
 
 def member_uids(members: DataFrame) -> DataFrame:
     """Each member's uid once. A null uid matches nobody, so it is left out."""
     return members.where("uid IS NOT NULL").select("uid").distinct()
 
 
+def members_for(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Enough of the member table to judge `rows`. If they have few uids, only those are read from its source."""
+    uids = [row.uid for row in rows.select("uid").distinct().take(_MAX_LISTED_UIDS + 1)]
+    return members if len(uids) > _MAX_LISTED_UIDS else members.where(F.col("uid").isin(uids))
+
+
 def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose uid is not exactly that of a member. Repeated rows stay repeated."""
     return join_lookup(rows, members.select("uid"), ["uid"], "left_anti")

@@ -35,6 +35,19 @@ def advanced_offsets(messages: DataFrame, stored: DataFrame, consumer: str) -> D
     )
 
 
+def stale_offsets(offsets: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored offsets that the retained log does not bear out, each with its `problem`.
+
+    That is `expired` before the partition's first message, `ahead` beyond its end, or `no_messages`.
+    """
+    problem = """CASE WHEN from_offset IS NULL THEN 'no_messages'
+                      WHEN next_offset < from_offset THEN 'expired'
+                      WHEN next_offset > until_offset THEN 'ahead'
+                 END AS problem"""
+    checked = offsets.join(offset_ranges(messages), PARTITION, "left").selectExpr(*offsets.columns, problem)
+    return checked.where("problem IS NOT NULL")
+
+
 def _with_page(rows: DataFrame, offset: str) -> DataFrame:
     return rows.withColumn("page", F.shiftright(offset, _PAGE_BITS))
 

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from memberflow.functions.integers import floor_div
 from memberflow.operators.joins import join_lookup
 
+# Up to this many values are told apart when they are summed up as ranges.
+_MAX_LISTED_VALUES = 200
+
+
+def covering_ranges(rows: DataFrame, number: str) -> list[tuple[int, int]]:
+    """A few ranges (first, last) that hold every value of an integer expression, for the filter of a scan."""
+    values = rows.selectExpr(f"{number} AS value").distinct()
+    listed = {row.value for row in values.take(_MAX_LISTED_VALUES + 1)}
+    if len(listed) > _MAX_LISTED_VALUES:
+        return [tuple(values.selectExpr("min(value)", "max(value)").first())]
+    firsts = sorted(value for value in listed if value - 1 not in listed)
+    return list(zip(firsts, sorted(value for value in listed if value + 1 not in listed)))
+
 
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: int, sums: Sequence[str]

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators.joins import join_lookup
@@ -15,6 +17,9 @@ JOB_CONSUMERS = ("orders", "new_members", "activity", "alerts")
 # What a consumer without stored offsets subscribes to.
 DEFAULT_TOPICS = "app_log,web_log"
 
+# Up to this many topics are named one by one in the filter of a scan.
+_MAX_LISTED_TOPICS = 100
+
 
 def topic_list(topics: str) -> list[str]:
     """The distinct names in a comma-separated list."""
@@ -31,24 +36,43 @@ def stored_offsets(ledger: DataFrame, consumer: str) -> DataFrame:
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages of exactly the partitions in `offsets`, each from its next_offset on."""
-    assigned = join_lookup(messages, offsets.select(*PARTITION, "next_offset"), PARTITION, "inner")
-    return assigned.where("msg_offset >= next_offset").drop("next_offset")
+    return _not_before(messages.where(_may_be_unread(offsets)), offsets, "inner")
+
+
+def _not_before(messages: DataFrame, offsets: DataFrame, how: str) -> DataFrame:
+    joined = join_lookup(messages, offsets.select(*PARTITION, "next_offset"), PARTITION, how)
+    return joined.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+
+
+def _may_be_unread(offsets: DataFrame) -> Column:
+    """A filter by topic and lowest offset. It reaches the scan, which then skips what all partitions have passed."""
+    lowest = offsets.groupBy("topic").min("next_offset").take(_MAX_LISTED_TOPICS + 1)
+    if len(lowest) > _MAX_LISTED_TOPICS:
+        return F.lit(True)
+    per_topic = ((F.col("topic") == topic) & (F.col("msg_offset") >= offset) for topic, offset in lowest)
+    return reduce(or_, per_topic, F.lit(False))
 
 
 @dataclass(frozen=True)
 class Subscription:
-    """Where reading starts: at `offsets` if there are any, else at the beginning of `topics`.
+    """What to read: exactly the partitions in `offsets` if there are any, else `topics`, else everything.
 
-    With neither, every topic is read in full.
+    If the partitions are not `assigned`, the offsets only say how far each has been read, and the
+    other partitions of the topics are read from their beginning.
     """
 
     offsets: DataFrame | None = None
     topics: Sequence[str] | None = None
+    assigned: bool = True
+
+    @property
+    def is_fixed(self) -> bool:
+        return self.offsets is not None and self.assigned
 
     def select(self, messages: DataFrame) -> DataFrame:
         """Narrow a table or stream of messages to the subscribed ones."""
-        if self.offsets is not None:
+        if self.is_fixed:
             return from_offsets(messages, self.offsets)
         if self.topics is not None:
-            return messages.where(F.col("topic").isin(*self.topics))
-        return messages
+            messages = messages.where(F.col("topic").isin(*self.topics))
+        return messages if self.offsets is None else _not_before(messages, self.offsets, "left")

@@ -3,11 +3,12 @@
 import json
 import posixpath
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberflow.schemas import MESSAGE, ddl
 from memberflow.sources.ledger import Subscription
@@ -18,39 +19,60 @@ DEFAULT_LAG_SECONDS = 10
 # Kafka takes its start positions as one option, so a consumer's offsets must fit in memory.
 MAX_ASSIGNED_PARTITIONS = 200_000
 
+# A backlog of files is cut into micro-batches of about one task's worth per core.
+_BYTES_PER_CORE = 128 << 20
+
 
 class MessageSource(Protocol):
-    """Anything that streams rows with the columns of `schemas.MESSAGE`.
+    """Anything that streams rows with the columns of `schemas.MESSAGE`, and can read them again.
 
-    `lag_seconds` is how far a message's arrival time may lie behind those already delivered from
-    other partitions. None means that the source keeps no order at all; jobs then close nothing
-    until they are told that the input has ended.
+    `lag_seconds` states how far a message's arrival time normally lies behind those already
+    delivered from other partitions, so that a quiet partition need not be waited for. None assumes
+    no order across partitions. It decides only how soon results appear, never what they end up as.
     """
 
     lag_seconds: int | None
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame: ...
 
+    def retained(self, spark: SparkSession, topics: Sequence[str], since: int | None = None) -> DataFrame:
+        """The messages of some topics that are still held, from the epoch microsecond `since` on."""
+
 
 @dataclass(frozen=True)
 class FileLog:
     """A Parquet file of messages, or a folder to which such files are added.
 
-    Parquet rather than text, because a payload may hold line feeds and stray bytes.
+    Parquet rather than text, because a payload may hold line feeds and stray bytes. With `before`,
+    the stream falls silent at that arrival time, and only new saved state will read on from there.
     """
 
     path: str
     files_per_trigger: int | None = None
-    lag_seconds: int | None = DEFAULT_LAG_SECONDS
+    lag_seconds: int | None = None
+    before: str | None = None
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         reader = spark.readStream.schema(ddl(MESSAGE))
-        if self.files_per_trigger is not None:
+        if self.files_per_trigger is None:
+            reader = reader.option("maxBytesPerTrigger", _bytes_per_trigger(spark))
+        else:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         # Spark streams a single file only if a pattern names it.
         parent, name = posixpath.split(self.path)
         is_file = Folder(spark, parent or ".").is_file(name)
-        return subscription.select(reader.parquet(posixpath.join(parent, f"{{{name}}}") if is_file else self.path))
+        messages = subscription.select(reader.parquet(posixpath.join(parent, f"{{{name}}}") if is_file else self.path))
+        if self.before is None:
+            return messages
+        return messages.where(F.col("arrival_ts") < F.to_timestamp(F.lit(self.before)))
+
+    def retained(self, spark: SparkSession, topics: Sequence[str], since: int | None = None) -> DataFrame:
+        messages = spark.read.schema(ddl(MESSAGE)).parquet(self.path).where(F.col("topic").isin(*topics))
+        return messages if since is None else messages.where(f"arrival_ts >= timestamp_micros({since})")
+
+    def fits_one_batch(self, spark: SparkSession) -> bool:
+        parent, name = posixpath.split(self.path)
+        return self.files_per_trigger is None and Folder(spark, parent or ".").size(name) <= _bytes_per_trigger(spark)
 
 
 @dataclass(frozen=True)
@@ -59,31 +81,59 @@ class KafkaLog:
 
     Arrival time is the record's timestamp, so topics should use LogAppendTime. `options` go to
     the connector as they are; credentials belong there.
+
+    `stale_offsets` decides about a stored offset outside the retained log: `fail`, or `skip` to what
+    the broker still has. Stored offsets of `retired_topics` are ignored.
     """
 
     brokers: str
     messages_per_trigger: int | None = None
     lag_seconds: int | None = DEFAULT_LAG_SECONDS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    stale_offsets: Literal["fail", "skip"] = "fail"
+    retired_topics: Sequence[str] = ()
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.brokers, "startingOffsets": "earliest"}
-        if subscription.offsets is not None:
-            starts = _offsets_by_topic(subscription.offsets)
+        if subscription.is_fixed:
+            starts = _offsets_by_topic(subscription.offsets.where(~F.col("topic").isin(*self.retired_topics)))
             options["assign"] = json.dumps({topic: sorted(starts[topic]) for topic in sorted(starts)})
             options["startingOffsets"] = json.dumps(starts, sort_keys=True)
         elif subscription.topics is not None:
-            options["subscribe"] = ",".join(subscription.topics)
+            options["subscribe"] = ",".join(topic for topic in subscription.topics if topic not in self.retired_topics)
         else:
             options["subscribePattern"] = ".*"
         if self.messages_per_trigger is not None:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_trigger)
+        if self.stale_offsets == "skip":
+            options["failOnDataLoss"] = "false"
         return {**options, **self.options}
 
+    def retained_options(self, topics: Sequence[str], since: int | None) -> dict[str, str]:
+        options = self.reader_options(Subscription(topics=topics))
+        if since is not None:
+            del options["startingOffsets"]
+            options["startingTimestamp"] = str(max(since // 1000, 0))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        return options
+
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        messages = self._load(spark, spark.readStream, self.reader_options(subscription))
+        # The connector can seek only in a fixed set of partitions, so others skip what has been read.
+        return messages if subscription.is_fixed else subscription.select(messages)
+
+    def retained(self, spark: SparkSession, topics: Sequence[str], since: int | None = None) -> DataFrame:
+        return self._load(spark, spark.read, self.retained_options(topics, since))
+
+    @staticmethod
+    def _load(spark: SparkSession, reader, options: Mapping[str, str]) -> DataFrame:
         # minPartitions makes Spark divide a busy partition's offsets among several tasks.
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_records(reader.options(**self.reader_options(subscription)).load())
+        reader = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**options).load())
+
+
+def _bytes_per_trigger(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

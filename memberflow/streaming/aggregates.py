@@ -80,15 +80,16 @@ def stream_sliding_window(
     *,
     length: str = "20 seconds",
     slide: str = "5 seconds",
-    forget_after: str = "1 day",
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep the pulse of the service: events and orders in a sliding window of arrival time.
 
-    A window's state is freed once the stream is `forget_after` past it, unless files come in no order.
+    Every message counts, however far behind its partition is. `forget_after`, such as "1 day", frees
+    a window's state once the fastest partition is that far past it, and gives up on later messages for it.
     """
 
     def pulse(messages: DataFrame) -> DataFrame:
-        if run is None or run.keeps_order:
+        if forget_after is not None:
             messages = messages.withWatermark("arrival_ts", forget_after)
         return (
             clean_events(messages)

@@ -7,16 +7,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.functions.time import HOUR_SECONDS, MICROS_PER_SECOND
+from memberflow.functions.time import HOUR_SECONDS
 from memberflow.operators.archive import IS_PAGE_VISIT, IS_USER
 from memberflow.operators.bursts import BurstRule
 from memberflow.operators.cleansing import IS_CLEAN, parse_messages
 from memberflow.operators.cooldown import send_with_pauses
-from memberflow.operators.membership import with_membership, without_members
+from memberflow.operators.membership import members_for, with_membership, without_members
 from memberflow.sinks.store import Change, Table
 from memberflow.sources.ledger import DEFAULT_TOPICS
 from memberflow.sources.lookups import member_reader
-from memberflow.streaming.job import RECEIPT, Batch, LogJob
+from memberflow.streaming.job import RECEIPT, Batch, TimedJob
 from memberflow.streaming.replay import Run, replay
 
 ALERTS = Table(
@@ -30,7 +30,7 @@ PAUSES = Table("pauses", {"uid": "string", "last_slot": "bigint", "notices": "bi
 
 
 @dataclass(frozen=True)
-class BurstAlerts(LogJob):
+class BurstAlerts(TimedJob):
     """Appends an alert for each burst of a non-member, once the burst's window has closed.
 
     `members` is called for every batch, so a new member is seen without a restart.
@@ -40,8 +40,11 @@ class BurstAlerts(LogJob):
     rule: BurstRule = BurstRule()
 
     @property
-    def closing_reach(self) -> int:
-        return self.rule.slots * self.rule.slot_seconds * MICROS_PER_SECOND
+    def lookback(self) -> int:
+        return self.rule.window_micros
+
+    def end_of_input(self, latest: int) -> int:
+        return latest + self.rule.window_micros
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_visit = F.expr(IS_PAGE_VISIT)
@@ -49,28 +52,31 @@ class BurstAlerts(LogJob):
         return parse_messages(messages).select(*RECEIPT, *keys)
 
     def changes(self, batch: Batch) -> list[Change]:
-        was_open, still_open = self._first_open(batch.clock.was_complete), self._first_open(batch.clock.complete)
+        was_open, still_open = map(self.rule.first_open, (batch.clock.was_complete, batch.clock.complete))
         visits = batch.rows.where(f"uid IS NOT NULL AND {IS_CLEAN}")
         arrived = OPEN_SLOTS.conform(visits.withColumnRenamed("messages", "visits"))
-        bursts = self.rule.bursts(batch.store.read(OPEN_SLOTS).unionByName(arrived))
-        closed = bursts.where(f"slot >= {was_open} AND slot < {still_open}")
-        return [Change(OPEN_SLOTS, arrived, floor=("slot", still_open)), *self.report(closed, batch)]
-
-    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
+        remembered = batch.remember(OPEN_SLOTS, arrived, ("slot", still_open))
+        if still_open == was_open and not batch.clock.reopened:
+            return [remembered]
+        bursts = self.rule.bursts(batch.remembered(OPEN_SLOTS).unionByName(arrived))
+        closed = batch.cache(bursts.where(f"slot >= {was_open} AND slot < {still_open}"))
+        return [remembered, *self.report(closed, members_for(closed, self.members()), batch)]
+
+    def report(self, bursts: DataFrame, members: DataFrame, batch: Batch) -> list[Change]:
         """What to write for the bursts whose windows have just closed."""
-        return [Change(ALERTS, self.rule.with_bounds(without_members(bursts, self.members())))]
+        return [_closed_windows(batch, ALERTS, self.rule.with_bounds(without_members(bursts, members)))]
+
 
-    def _first_open(self, complete: int) -> int:
-        """The first slot of the earliest window that ends after `complete`."""
-        return complete // (self.rule.slot_seconds * MICROS_PER_SECOND) - self.rule.slots + 1
+def _closed_windows(batch: Batch, table: Table, rows: DataFrame) -> Change:
+    return batch.conclude(table, rows, ("window_end", batch.clock.was_complete + 1))
 
 
 class PointInTimeAlerts(BurstAlerts):
     """Checks membership as of each window's end, so that a replay raises the same alerts."""
 
-    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
-        checked = with_membership(self.rule.with_bounds(bursts), self.members(), at=F.col("window_end"))
-        return [Change(ALERTS, checked.where("NOT is_member"))]
+    def report(self, bursts: DataFrame, members: DataFrame, batch: Batch) -> list[Change]:
+        checked = with_membership(self.rule.with_bounds(bursts), members, at=F.col("window_end"))
+        return [_closed_windows(batch, ALERTS, checked.where("NOT is_member"))]
 
 
 @dataclass(frozen=True)
@@ -83,13 +89,24 @@ class CooldownAlerts(BurstAlerts):
         if self.rule.per != "user" or self.pause_seconds < 1:
             raise ValueError("a cooldown needs alerts per user and a pause of at least a second")
 
-    def report(self, bursts: DataFrame, batch: Batch) -> list[Change]:
-        alerts = batch.cache(without_members(bursts.where(IS_USER), self.members()))
-        pause_slots = math.ceil(self.pause_seconds / self.rule.slot_seconds)
-        sent = batch.cache(send_with_pauses(alerts, batch.store.read(PAUSES), pause_slots))
-        pauses = sent.groupBy("uid").agg(F.expr("max(slot) AS last_slot"), F.expr("max(notice_no) AS notices"))
+    def report(self, bursts: DataFrame, members: DataFrame, batch: Batch) -> list[Change]:
+        alerts = batch.cache(without_members(bursts.where(IS_USER), members))
+        reopened, earlier = batch.clock.reopened, batch.store.read(PAUSES)
+        if reopened:
+            standing = batch.store.read(NOTICES).where(f"unix_micros(window_end) <= {batch.clock.was_complete}")
+            slot = f"unix_seconds(window_end) DIV {self.rule.slot_seconds} - {self.rule.slots} AS slot"
+            earlier = _pauses_after(standing.selectExpr("uid", slot, "notice_no"))
+
+        sent = batch.cache(send_with_pauses(alerts, earlier, math.ceil(self.pause_seconds / self.rule.slot_seconds)))
+        pauses = _pauses_after(sent)
+        if reopened:
+            pauses = pauses.unionByName(earlier.join(sent, "uid", "left_anti"))
         notices = sent.withColumn("window_end", self.rule.window_end("slot"))
-        return [Change(NOTICES, notices), Change(PAUSES, pauses)]
+        return [_closed_windows(batch, NOTICES, notices), Change(PAUSES, pauses, replace=reopened)]
+
+
+def _pauses_after(sent: DataFrame) -> DataFrame:
+    return sent.groupBy("uid").agg(F.expr("max(slot) AS last_slot"), F.expr("max(notice_no) AS notices"))
 
 
 def repeat_checkout_alerts(

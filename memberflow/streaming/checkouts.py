@@ -14,7 +14,7 @@ from memberflow.operators.spans import with_followed
 from memberflow.schemas import POSITION
 from memberflow.sinks.store import Change, Table
 from memberflow.sources.lookups import member_reader
-from memberflow.streaming.job import RECEIPT, Batch, LogJob
+from memberflow.streaming.job import RECEIPT, Batch, TimedJob
 from memberflow.streaming.replay import Run, replay
 
 ABANDONED = Table("abandoned", {**POSITION, "uid": "string", "arrival_ts": "timestamp", "deadline": "timestamp"})
@@ -26,34 +26,41 @@ PATIENCE_SECONDS = 15 * 60
 
 
 @dataclass(frozen=True)
-class AbandonedCheckouts(LogJob):
-    """Holds each visit until its deadline has passed, then appends it if no order paid for it."""
+class AbandonedCheckouts(TimedJob):
+    """Holds each visit until its deadline has passed, then appends it if no order paid for it.
+
+    At the end of the input, visits that could still be paid stay pending.
+    """
 
     members: Callable[[], DataFrame] = field(repr=False)
     patience_seconds: int = PATIENCE_SECONDS
 
-    # At the end of the input, visits that could still be paid stay pending.
-    closing_reach = 0
-
     kept_apart = "uid IS NOT NULL"
 
+    @property
+    def lookback(self) -> int:
+        return self.patience_seconds * MICROS_PER_SECOND
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_step = f"{IS_USER} AND ({IS_PAGE_VISIT} OR {IS_ORDER})"
         own_columns = f"if({is_step}, uid, NULL) AS uid", f"{IS_ORDER} AS is_order"
         return parse_messages(messages).selectExpr(*RECEIPT, *own_columns)
 
     def changes(self, batch: Batch) -> list[Change]:
-        patience = self.patience_seconds * MICROS_PER_SECOND
+        patience = self.lookback
         first_pending = batch.clock.complete - patience
         steps = batch.rows.where(f"uid IS NOT NULL AND {IS_CLEAN}").withColumn("arrived", F.unix_micros("arrival_ts"))
-        known = batch.store.read(PENDING).unionByName(PENDING.conform(steps))
+        known = batch.remembered(PENDING).unionByName(PENDING.conform(steps))
 
         due = known.where(f"NOT is_order AND arrived < {first_pending}")
         checked = with_followed(due, known.where("is_order"), "uid", "arrived", patience, crowded=True)
         abandoned = without_members(checked.where("NOT followed"), self.members()).selectExpr(
             "*", "timestamp_micros(arrived) AS arrival_ts", f"timestamp_micros(arrived + {patience}) AS deadline"
         )
-        return [Change(ABANDONED, abandoned), Change(PENDING, steps, floor=("arrived", first_pending))]
+        return [
+            batch.conclude(ABANDONED, abandoned, ("deadline", batch.clock.was_complete)),
+            batch.remember(PENDING, steps, ("arrived", first_pending)),
+        ]
 
 
 def stream_abandoned_checkouts(

@@ -4,12 +4,16 @@ Each micro-batch ends in one commit that holds the job's changes, the quarantine
 consumer's end offsets and the batch number. A job keeps what it must remember in tables of the
 same store. A replayed batch is therefore skipped, and a job that has lost its checkpoint goes on
 from the committed offsets with its totals and open windows intact.
+
+Windows close by the slowest partition that the consumer knows of. If a message falls behind all the
+same, as those of a new partition may, the results from its arrival on are computed again from the log.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +22,26 @@ from pyspark.sql.streaming import StreamingQuery
 from memberflow.errors import DataQualityError
 from memberflow.functions.time import MICROS_PER_SECOND
 from memberflow.operators.cleansing import IS_REJECTED
+from memberflow.operators.joins import join_lookup
 from memberflow.operators.offsets import advanced_offsets
 from memberflow.schemas import MESSAGE, PARTITION, POSITION
 from memberflow.sinks.store import LEDGER, Change, Store, Table
 from memberflow.sources.ledger import Subscription, stored_offsets
 from memberflow.sources.streams import MessageSource
 from memberflow.sources.tables import empty_table
-from memberflow.streaming.control import BATCHES, SavedState, start_query
-from memberflow.streaming.job import LONG_AGO, RECEIPT, Batch, Clock, LogJob
+from memberflow.streaming.control import BATCHES, SavedState, await_queries, is_caught_up, start_query, stop_gracefully
+from memberflow.streaming.job import LONG_AGO, RECEIPT, Batch, Clock, LogJob, TimedJob
 
 QUARANTINE = Table("quarantine", {**POSITION, "reject_reason": "string"})
 
-# Where the current checkpoint began. The ledger moves on, but a restart must select the same rows.
+# Where the consumer first began, and where its current checkpoint did. The ledger moves on, but a
+# restart must select the same rows.
+_FIRST_OFFSETS = Table("first_offsets", LEDGER.columns, LEDGER.key)
 _START_OFFSETS = Table("start_offsets", LEDGER.columns, LEDGER.key)
 
+# The last arrival time of each partition that has delivered something, in microseconds.
+_PROGRESS = Table("partition_progress", {"topic": "string", "partition_id": "bigint", "reached": "bigint"})
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -39,7 +49,8 @@ class Consumer:
 
     With saved state in `state_dir` it resumes there. Otherwise it starts from its offsets in the
     store, failing that from those in `ledger`, and failing that at the beginning of `topics`
-    (all topics if None). With `strict`, a rejected message fails the batch.
+    (all topics if None). A consumer that first started from offsets reads exactly their partitions;
+    any other also reads those that appear later. With `strict`, a rejected message fails the batch.
     """
 
     spark: SparkSession
@@ -51,89 +62,180 @@ class Consumer:
     topics: Sequence[str] | None = None
     ledger: DataFrame | None = None
     strict: bool = False
+    _writing: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def start(self, every_seconds: int | None = None, *, single_batch: bool = False) -> StreamingQuery:
         """Start on a wall-clock trigger or, without one, on just the messages now available.
 
         `single_batch` says that the source hands over the rest of a finite input at once. A first
-        run then closes its last results in the same commit, leaving nothing for `finish` to do.
+        run then closes its last results in the same commit, leaving nothing for `advance` to do.
         """
         state = SavedState(self.spark, self.state_dir, self.store, f"{self.name}: {self.job!r}")
         if state.is_new:
             self._fix_start(state)
         offsets = self.store.read(_START_OFFSETS) if self.store.notes["resumed"] else None
-        messages = self.source.stream(self.spark, Subscription(offsets, self.topics))
+        messages = self.source.stream(self.spark, Subscription(offsets, self.topics, self.store.notes["assigned"]))
         commit_batch = partial(self._commit_batch, is_last=single_batch and state.is_new)
         return start_query(self.job.prepare(messages), commit_batch, state, every_seconds)
 
-    def finish(self) -> None:
-        """Declare that the input has ended, so that the last open results become final."""
-        clock = self._at_end(Clock.of(self.store))
-        if clock.complete > clock.was_complete:
-            nothing = self._merge(self.job.prepare(empty_table(self.spark, MESSAGE)))
-            with _temporary_cache() as cache:
-                self.store.commit(self.job.changes(Batch(nothing, self.store, clock, cache)), complete=clock.complete)
+    def advance(self, now: float | None = None, *, final: bool = False) -> None:
+        """Commit what is due without a new message.
 
-    def _at_end(self, clock: Clock) -> Clock:
-        if self.job.closing_reach is None or clock.latest == LONG_AGO:
-            return clock
-        return clock.advanced(clock.latest, clock.latest + self.job.closing_reach)
+        That is whatever a message from behind the clock has reopened, what falls due by the epoch
+        second `now`, and with `final` what the end of the input closes.
+        """
+        if not isinstance(self.job, TimedJob):
+            return
+        with self._writing, _temporary_cache() as cache:
+            clock = Clock.of(self.store)
+            if clock.latest == LONG_AGO:
+                return
+            if final:
+                clock = clock.advanced(self.job.end_of_input(clock.latest))
+            if now is not None and (due := self.job.next_due(clock)) is not None and due <= now * MICROS_PER_SECOND:
+                clock = clock.advanced(int(now * MICROS_PER_SECOND))
+            if clock == clock.served():
+                return
+            messages = empty_table(self.spark, MESSAGE)
+            if clock.reopened:
+                since = clock.was_complete - self.job.lookback
+                messages = already_read(self.spark, self.source, self.store, self.name, since)
+            batch = Batch(cache(self._merge(self.job.prepare(messages))), self.store, clock, cache)
+            self.store.commit(self.job.changes(batch), clock=asdict(clock.served()))
 
     def _fix_start(self, state: SavedState) -> None:
-        ledgers = [self.store.read(LEDGER) if self.store.holds(LEDGER) else None, self.ledger]
+        is_first = "assigned" not in self.store.notes
+        ledgers = [self.store.read(LEDGER) if self.store.holds(LEDGER) else None, self.ledger if is_first else None]
         for ledger in ledgers:
             if ledger is not None and not (offsets := stored_offsets(ledger, self.name)).isEmpty():
-                state.claim_store([Change(_START_OFFSETS, offsets), Change(LEDGER, offsets)], resumed=True)
+                tables = [_START_OFFSETS, _FIRST_OFFSETS, LEDGER] if is_first else [_START_OFFSETS]
+                assigned = self.store.notes.get("assigned", True)
+                state.claim_store([Change(table, offsets) for table in tables], resumed=True, assigned=assigned)
                 return
-        state.claim_store(resumed=False)
+        state.claim_store(resumed=False, assigned=False)
 
     def _commit_batch(self, prepared: DataFrame, batch_id: int, *, is_last: bool) -> None:
         if self.store.has_applied(BATCHES, batch_id):
             return
-        with _temporary_cache() as cache:
-            rows = cache(self._merge(self._reject_too_late(prepared)))
-            clock = self._clock_after(rows)
-            if is_last:
-                clock = self._at_end(clock)
+        with self._writing, _temporary_cache() as cache:
+            rows = cache(self._merge(prepared))
             rejects = rows.where(IS_REJECTED)
             if self.strict and (reject := QUARANTINE.conform(rejects).first()) is not None:
                 raise DataQualityError(f"rejected message: {reject.asDict()}")
             offsets = stored_offsets(self.store.read(LEDGER), self.name)
-            changes = [
-                *self.job.changes(Batch(rows, self.store, clock, cache)),
-                Change(QUARANTINE, rejects),
-                Change(LEDGER, advanced_offsets(rows, offsets, self.name)),
-            ]
-            self.store.commit_once(BATCHES, batch_id, changes, latest=clock.latest, complete=clock.complete)
-
-    def _reject_too_late(self, prepared: DataFrame) -> DataFrame:
-        """Quarantine messages that break the source's order and belong to results already final."""
-        if self.job.closing_reach is None:
-            return prepared
-        too_late = f"if(unix_micros(arrival_ts) < {Clock.of(self.store).complete}, 'too_late', NULL)"
-        return prepared.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {too_late})"))
+            changes = [Change(QUARANTINE, rejects), Change(LEDGER, advanced_offsets(rows, offsets, self.name))]
+
+            clock = Clock.of(self.store)
+            if isinstance(self.job, TimedJob):
+                progress = self._progress(rows, offsets)
+                changes.append(Change(_PROGRESS, progress.where("reached IS NOT NULL"), replace=True))
+                clock = self._clock_after(clock, progress)
+                if is_last and clock.latest != LONG_AGO:
+                    clock = clock.advanced(self.job.end_of_input(clock.latest))
+            else:
+                # The changes are written side by side, and would otherwise each start to fill the cache.
+                rows.count()
+
+            # Reopened results wait for `advance`, so a run of such batches reads the log again only once.
+            if not clock.reopened or self.job.lookback is None:
+                changes += self.job.changes(Batch(rows, self.store, clock, cache))
+                clock = clock.served()
+            self.store.commit_once(BATCHES, batch_id, changes, clock=asdict(clock))
 
     def _merge(self, prepared: DataFrame) -> DataFrame:
         """Merge prepared rows as `LogJob` describes."""
         compared = [name for name in prepared.columns if name not in (*RECEIPT, *self.job.measures)]
         apart = F.expr(f"if({IS_REJECTED} OR {self.job.kept_apart}, msg_offset, NULL) AS _apart")
         measures = {"msg_offset": "max", "arrival_ts": "max", **self.job.measures}
-        aggregates = (F.expr(f"{function}({name}) AS {name}") for name, function in measures.items())
+        aggregates = [
+            "count(*) AS messages",
+            "min(msg_offset) AS first_offset",
+            "unix_micros(min(arrival_ts)) AS first_arrival",
+            *(f"{function}({name}) AS {name}" for name, function in measures.items()),
+        ]
         groups = prepared.groupBy(*PARTITION, "reject_reason", apart, *compared)
-        return groups.agg(F.expr("count(*) AS messages"), *aggregates).drop("_apart")
-
-    def _clock_after(self, rows: DataFrame) -> Clock:
-        """Advance the clock to the slowest partition that is still delivering.
-
-        Spark's own watermark follows the fastest one. It would discard whole partitions when a
-        consumer catches up from offsets that lie hours apart.
-        """
-        per_partition = rows.groupBy(*PARTITION).agg(F.expr("unix_micros(max(arrival_ts)) AS reached"))
-        slowest, latest = per_partition.selectExpr("min(reached)", "max(reached)").first()
-        clock, lag = Clock.of(self.store), self.source.lag_seconds
-        if latest is None:
+        return groups.agg(*map(F.expr, aggregates)).drop("_apart")
+
+    def _progress(self, rows: DataFrame, offsets: DataFrame) -> DataFrame:
+        """One row for each partition that is assigned or has ever delivered, with what the batch brought of it."""
+        delivered = rows.selectExpr(*PARTITION, "first_offset", "first_arrival", "unix_micros(arrival_ts) AS reached")
+        return (
+            delivered.unionByName(offsets.select(*PARTITION, "next_offset"), allowMissingColumns=True)
+            .unionByName(self.store.read(_PROGRESS), allowMissingColumns=True)
+            .groupBy(*PARTITION)
+            .agg(
+                F.expr("max(reached) AS reached"),
+                F.expr("min(first_arrival) AS first_arrival"),
+                F.expr("min(first_offset) < max(next_offset) AS out_of_order"),
+            )
+        )
+
+    def _clock_after(self, clock: Clock, progress: DataFrame) -> Clock:
+        """Move the clock to the slowest known partition, or by the source's word to the slowest delivering one."""
+        seen = progress.selectExpr(
+            "min(first_arrival) AS earliest",
+            "max(reached) AS latest",
+            "bool_or(out_of_order) AS out_of_order",
+            f"min(coalesce(reached, {LONG_AGO})) AS slowest",
+            "min(reached) FILTER (WHERE first_arrival IS NOT NULL) AS slowest_delivering",
+        ).first()
+        if seen.earliest is None:
             return clock
-        return clock.advanced(latest, LONG_AGO if lag is None else slowest - lag * MICROS_PER_SECOND)
+        if seen.out_of_order or seen.earliest < clock.complete:
+            clock = clock.set_back(seen.earliest)
+        if self.source.lag_seconds is not None:
+            clock = clock.advanced(seen.slowest_delivering - self.source.lag_seconds * MICROS_PER_SECOND)
+        return clock.advanced(seen.slowest, seen.latest)
+
+
+def already_read(spark: SparkSession, source: MessageSource, store: Store, consumer: str, since: int) -> DataFrame:
+    """The messages that a consumer has committed and that arrived from the epoch microsecond `since` on."""
+    ends = stored_offsets(store.read(LEDGER), consumer)
+    topics = [row.topic for row in ends.select("topic").distinct().collect()]
+    starts = store.read(_FIRST_OFFSETS).selectExpr(*PARTITION, "next_offset AS first_read")
+    bounds = ends.select(*PARTITION, "next_offset").join(starts, PARTITION, "left")
+    return (
+        join_lookup(source.retained(spark, topics, since), bounds, PARTITION, "inner")
+        .where("msg_offset < next_offset AND (first_read IS NULL OR msg_offset >= first_read)")
+        .select(*MESSAGE)
+    )
+
+
+def run_consumers(
+    consumers: Sequence[Consumer],
+    stop: Event,
+    every_seconds: int | None = None,
+    clock: Callable[[], float] | None = None,
+    *,
+    final: bool = False,
+    single_batch: bool = False,
+) -> None:
+    """Run consumers side by side, all or none, on the trigger `every_seconds` or on what is now available.
+
+    Whenever one has caught up, its time moves on by `clock`, which gives epoch seconds. With `final`
+    no more input will come: they end once all have caught up, and close their last results.
+    """
+
+    def attend() -> bool:
+        caught_up = [is_caught_up(query) for query in queries]
+        for consumer, is_idle in zip(consumers, caught_up):
+            consumer.advance(clock() - (consumer.source.lag_seconds or 0) if clock and is_idle else None)
+        return final and all(caught_up)
+
+    with _temporary_cache() as cache, ExitStack() as if_a_start_fails:
+        queries = []
+        for consumer in consumers:
+            if not single_batch:
+                for table in consumer.job.lookups:
+                    cache(table)
+            queries.append(consumer.start(every_seconds, single_batch=single_batch))
+            if_a_start_fails.callback(stop_gracefully, queries[-1])
+        if_a_start_fails.pop_all()
+        await_queries(queries, stop, None if every_seconds is None else attend)
+
+    has_read_all = not stop.is_set()
+    for consumer in consumers:
+        consumer.advance(clock() if clock and has_read_all else None, final=final and has_read_all)
 
 
 @contextmanager

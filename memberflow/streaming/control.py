@@ -55,6 +55,11 @@ class SavedState:
         self._folder.create_text(_OWNER, owner)
 
 
+def disown_state() -> dict[str, object]:
+    """Notes to commit when a store's offsets are changed by hand. Its present saved state is then refused."""
+    return {_OWNER: None}
+
+
 def start_query(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -108,11 +113,20 @@ def stop_gracefully(query: StreamingQuery) -> StreamingQueryException | None:
     return failure
 
 
-def await_queries(queries: Sequence[StreamingQuery], stop: Event) -> None:
-    """Wait until all queries end, one fails or `stop` is set. None is left running."""
+def is_caught_up(query: StreamingQuery) -> bool:
+    """Whether the query is between triggers, and the last one found nothing new."""
+    status = query.status
+    return not (status["isTriggerActive"] or status["isDataAvailable"]) and status["message"].startswith("Waiting")
+
+
+def await_queries(queries: Sequence[StreamingQuery], stop: Event, attend: Callable[[], bool] | None = None) -> None:
+    """Wait until all queries end, one fails or `stop` is set. None is left running.
+
+    `attend` is called again and again meanwhile, and ends the wait by returning true.
+    """
     try:
         running = list(queries)
-        while running and not stop.is_set():
+        while running and not stop.is_set() and not (attend and attend()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         failures = [stop_gracefully(query) for query in queries]

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from memberflow.functions.time import MICROS_PER_SECOND, SLOT_SECONDS
 from memberflow.schemas import POSITION
-from memberflow.sinks.store import Change, Store
+from memberflow.sinks.store import Change, Store, Table
+from memberflow.sources.tables import empty_table
 
 # The columns that `LogJob.prepare` keeps for every message.
 RECEIPT = [*POSITION, "arrival_ts", "reject_reason"]
@@ -19,21 +21,30 @@ LONG_AGO = -(2**62)
 class Clock:
     """How far the stream has come, in epoch microseconds of arrival time.
 
-    Every message that arrived before `complete` has been delivered. The previous commit stood at
-    `was_complete`, so whatever falls due between the two belongs to the current batch.
+    The stored results cover the time before `was_complete`, and whatever falls due from there to
+    `complete` is written next. The clock discards nothing: a message from behind it sets it back.
+    It is then `reopened`, which means that stored results from `was_complete` on are out of date.
     """
 
-    latest: int
-    was_complete: int
-    complete: int
+    latest: int = LONG_AGO
+    was_complete: int = LONG_AGO
+    complete: int = LONG_AGO
+    reopened: bool = False
 
     @classmethod
     def of(cls, store: Store) -> "Clock":
-        complete = store.notes.get("complete", LONG_AGO)
-        return cls(store.notes.get("latest", LONG_AGO), complete, complete)
+        return cls(**store.notes.get("clock", {}))
 
-    def advanced(self, latest: int, complete: int) -> "Clock":
-        return Clock(max(self.latest, latest), self.was_complete, max(self.complete, complete))
+    def advanced(self, complete: int, latest: int = LONG_AGO) -> "Clock":
+        return replace(self, latest=max(self.latest, latest), complete=max(self.complete, complete))
+
+    def set_back(self, moment: int) -> "Clock":
+        moment = min(self.was_complete, moment)
+        return Clock(self.latest, moment, moment, reopened=True)
+
+    def served(self) -> "Clock":
+        """The clock once everything due has been written."""
+        return Clock(self.latest, self.complete, self.complete)
 
 
 @dataclass(frozen=True)
@@ -48,14 +59,26 @@ class Batch:
     clock: Clock
     cache: Callable[[DataFrame], DataFrame]
 
+    def remembered(self, table: Table) -> DataFrame:
+        """What a job kept of earlier messages. Nothing if the clock is reopened, as `rows` then has them again."""
+        return empty_table(self.rows.sparkSession, table.columns) if self.clock.reopened else self.store.read(table)
+
+    def remember(self, table: Table, rows: DataFrame, floor: tuple[str, int]) -> Change:
+        return Change(table, rows, floor, replace=self.clock.reopened)
+
+    def conclude(self, table: Table, rows: DataFrame, since: tuple[str, int]) -> Change:
+        """Append the results that fall due from `since` on, in place of any that are out of date."""
+        return Change(table, rows, withdraw=since if self.clock.reopened else None)
+
 
 class LogJob(ABC):
     """Turns messages into changes to tables.
 
     A batch feeds several tables, but reading it twice or caching it whole would be costly. So its
     prepared rows are merged first: accepted messages of one partition that agree in the job's own
-    columns become one row, with their highest `msg_offset` and `arrival_ts`, and their number in
-    `messages`. A job should therefore leave its columns null for messages that it ignores.
+    columns become one row, with their highest `msg_offset` and `arrival_ts`, their lowest as
+    `first_offset` and `first_arrival` (in microseconds), and their number in `messages`. A job
+    should therefore leave its columns null for messages that it ignores.
 
     Jobs are dataclasses. A store stays tied to the `repr` of the job that filled it, so settings
     that may change from run to run are left out of the `repr`.
@@ -67,9 +90,10 @@ class LogJob(ABC):
     # Prepared columns that are aggregated instead of compared, each with its SQL aggregate.
     measures: Mapping[str, str] = {}
 
-    # Set by jobs whose results become final as the clock passes them: how many microseconds
-    # beyond the last arrival the clock moves once the input has ended.
-    closing_reach: int | None = None
+    @property
+    def lookups(self) -> list[DataFrame]:
+        """Unchanging tables that every batch joins to. They are cached while the job runs."""
+        return []
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -78,3 +102,20 @@ class LogJob(ABC):
     @abstractmethod
     def changes(self, batch: Batch) -> list[Change]:
         """What a batch does to the job's tables."""
+
+
+class TimedJob(LogJob):
+    """A job that writes results, or forgets messages, as the clock passes them."""
+
+    # How many microseconds of earlier messages bear on a result. When the clock is set back, the job
+    # gets all messages again from that long before. None if its own tables are enough.
+    lookback: int | None
+
+    def end_of_input(self, latest: int) -> int:
+        """Where the clock stands if the message that arrived at `latest` was the last."""
+        return latest
+
+    def next_due(self, clock: Clock) -> int | None:
+        """The next moment at which the passing of time alone may change the job's tables, if there is one."""
+        is_pending = clock.complete <= clock.latest + self.lookback
+        return clock.complete + SLOT_SECONDS * MICROS_PER_SECOND if is_pending else None

@@ -1,38 +1,52 @@
 """The production deployment: the four core jobs, running from a broker into a database."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from threading import Event
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from memberflow.functions.time import DEFAULT_ZONE, SLOT_SECONDS, local_day
+from memberflow.functions.time import DEFAULT_ZONE, SLOT_SECONDS, is_settled, local_day
 from memberflow.operators.bursts import BurstRule
 from memberflow.operators.geo import RegionIndex, require_disjoint
+from memberflow.operators.offsets import stale_offsets
+from memberflow.schemas import INPUT_TABLES, PARTITION
 from memberflow.sinks.jdbc_store import Database, JdbcStore
 from memberflow.sinks.parquet_store import ParquetStore
-from memberflow.sinks.store import Store
-from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS, topic_list
+from memberflow.sinks.store import LEDGER, Change, Store, Table
+from memberflow.sources.ledger import DEFAULT_TOPICS, JOB_CONSUMERS, stored_offsets, topic_list
 from memberflow.sources.lookups import member_reader
 from memberflow.sources.streams import FileLog, MessageSource
-from memberflow.sources.tables import read_table, read_table_if_present, table_path
+from memberflow.sources.tables import empty_table, read_table, read_table_if_present, table_path
 from memberflow.streaming.alerts import ALERTS, BurstAlerts
-from memberflow.streaming.consumer import Consumer
-from memberflow.streaming.control import stop_gracefully
-from memberflow.streaming.counters import TOTALS_BY_JOB, EventCounter, NewMemberCounter, OrderCounter
-from memberflow.workspace import new_folder
+from memberflow.streaming.consumer import Consumer, run_consumers
+from memberflow.streaming.counters import ORDER_TOTALS, TOTALS_BY_JOB, EventCounter, NewMemberCounter
+from memberflow.streaming.publications import PublishingOrderCounter
+from memberflow.streaming.replay import Run
+from memberflow.workspace import materialize, new_folder
+
+# Offsets that were taken over although the retained log does not bear them out.
+STALE_OFFSETS = Table("stale_offsets", {**LEDGER.columns, "problem": "string"})
+
+# The tables of the service that ran before.
+_OLD_TOTALS, _OLD_ALERTS, _OLD_LEDGER, _MEMBERS = (
+    Table(name, INPUT_TABLES[name]) for name in ("region_totals", "unpaid_alerts", "offset_ledger", "vip_users")
+)
 
 
 @dataclass(frozen=True)
 class Deployment:
     """The order, new-member, activity and alert jobs, each with its own offsets, state and tables.
 
-    `data_dir` holds the address dictionary and, optionally, a ledger of offsets to take over on the
-    first start. `open_store` gives a job's store by the job's name. `members` reads the member
-    table afresh. `jobs` lets the four be spread over several applications.
+    `data_dir` holds the address dictionary. `open_store` gives a job's store by the job's name.
+    `members` reads the member table afresh. `jobs` lets the four be spread over several
+    applications. `clock` gives the time in epoch seconds: by it, windows close and days come of age
+    while no message arrives. With a `ledger`, new jobs start at its offsets with empty tables.
     """
 
     spark: SparkSession
@@ -45,22 +59,47 @@ class Deployment:
     zone: str = DEFAULT_ZONE
     every_seconds: int = SLOT_SECONDS
     jobs: Sequence[str] = JOB_CONSUMERS
-
-    def start(self) -> list[StreamingQuery]:
-        """Start all the jobs, or none."""
-        queries = []
-        try:
-            for consumer in self._consumers():
-                queries.append(consumer.start(self.every_seconds))
-        except BaseException:
-            for query in queries:
-                stop_gracefully(query)
-            raise
-        return queries
+    clock: Callable[[], float] | None = time.time
+    ledger: DataFrame | None = None
+    strict: bool = False
+
+    def take_over(self, totals: DataFrame, alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Adopt an earlier service's order totals, alerts and offsets, and return the offsets that are stale.
+
+        Each job gets its results and its offsets in one commit, and only while its store is new, so
+        a second takeover adds nothing. An adopted alert has a uid but no window.
+        """
+        stores = {job: self.open_store(job) for job in self.jobs}
+        if new_jobs := [job for job, store in stores.items() if store.version == 0]:
+            offsets = LEDGER.conform(ledger).where(F.col("consumer").isin(new_jobs))
+            topics = [row.topic for row in offsets.select("topic").distinct().collect()] or topic_list(self.topics)
+            stale = materialize(stale_offsets(offsets, self.source.retained(self.spark, topics)), "stale-offsets")
+            old_alerts = empty_table(self.spark, ALERTS.columns).unionByName(alerts.select("uid"), True)
+            results = {"orders": [Change(ORDER_TOTALS, totals)], "alerts": [Change(ALERTS, old_alerts)]}
+            for job in new_jobs:
+                own = Change(LEDGER, stored_offsets(offsets, job)), Change(STALE_OFFSETS, stored_offsets(stale, job))
+                stores[job].seed(*own, *results.get(job, []))
+        return reduce(DataFrame.union, (store.read(STALE_OFFSETS) for store in stores.values()))
+
+    def run(self, stop: Event, *, on_trigger: bool = True, final: bool = False) -> None:
+        """Run the jobs until `stop` is set or, without `on_trigger`, on just the messages now available.
+
+        With `final` no more input will come, so they end once they have caught up, closing the last windows.
+        """
+        run_consumers(self._consumers(), stop, self.every_seconds if on_trigger else None, self.clock, final=final)
+
+    def order_totals(self, status: Literal["aged", "recent"]) -> DataFrame:
+        """The running order totals of the days that began at least 48 hours ago, or of the others."""
+        is_aged = is_settled("dt", F.timestamp_seconds(F.lit((self.clock or time.time)())), self.zone)
+        return self.open_store("orders").read(ORDER_TOTALS).where(is_aged == (status == "aged"))
 
     def report(self) -> DataFrame:
-        """Rows of (job, dt, province, cnt): the three jobs' totals, and the alerts of each day."""
-        results = {job: self.open_store(job).read(table) for job, table in TOTALS_BY_JOB.items()}
+        """Rows of (job, dt, province, cnt): the totals, and the alerts of each day.
+
+        `orders` has the aged days, and `orders_recent` the others.
+        """
+        results = {job: self.open_store(job).read(table) for job, table in TOTALS_BY_JOB.items() if job != "orders"}
+        results["orders"], results["orders_recent"] = self.order_totals("aged"), self.order_totals("recent")
         results["alerts"] = (
             self.open_store("alerts")
             .read(ALERTS)
@@ -75,12 +114,11 @@ class Deployment:
         require_disjoint(ranges)
         regions = RegionIndex(ranges)
         logic = {
-            "orders": OrderCounter(regions, self.zone),
+            "orders": PublishingOrderCounter(regions, self.zone),
             "new_members": NewMemberCounter(regions, self.zone, slot_seconds=self.every_seconds),
             "activity": EventCounter(regions, self.zone),
             "alerts": BurstAlerts(self.members, BurstRule("record", slot_seconds=self.every_seconds)),
         }
-        ledger = read_table_if_present(self.spark, self.data_dir, "offset_ledger")
         return [
             Consumer(
                 self.spark,
@@ -89,8 +127,9 @@ class Deployment:
                 self.source,
                 self.open_store(name),
                 f"{self.state_dir}/{name}",
-                topics=topic_list(self.topics),
-                ledger=ledger,
+                topic_list(self.topics),
+                self.ledger,
+                self.strict,
             )
             for name in self.jobs
         ]
@@ -105,20 +144,24 @@ def _embedded_database_url(spark: SparkSession) -> str | None:
     return f"jdbc:derby:{files}/tables;create=true"
 
 
-def rehearse_deployment(spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None) -> DataFrame:
+def rehearse_deployment(
+    spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None, jdbc_options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Run the four live jobs on their five-second trigger, with the log files standing in for the broker.
 
-    Once they have caught up they are stopped, and their tables are reported. `jdbc_url` names the
-    database to rehearse against, where only tables named `rehearsal_*` are touched. Without it a
-    single-process session uses an embedded database, and a cluster uses Parquet stores.
+    Once they have caught up, the last windows are closed and the tables are reported as of the last
+    arrival. `jdbc_url` names the database to rehearse against, where only tables named `rehearsal_*`
+    are touched, and `jdbc_options` holds its credentials. Without it a single-process session uses
+    an embedded database, and a cluster uses Parquet stores.
     """
     folder = new_folder(spark, "rehearsal")
     url = jdbc_url or _embedded_database_url(spark)
+    now = read_table(spark, data_dir, "behavior_log").selectExpr("unix_seconds(max(arrival_ts))").first()[0] or 0
 
     def open_store(job: str) -> Store:
         if url is None:
             return ParquetStore(spark, f"{folder}/tables/{job}")
-        return JdbcStore(spark, Database(url), f"rehearsal_{job}")
+        return JdbcStore(spark, Database(url, jdbc_options or {}), f"rehearsal_{job}")
 
     deployment = Deployment(
         spark,
@@ -127,12 +170,48 @@ def rehearse_deployment(spark: SparkSession, data_dir: str, *, jdbc_url: str | N
         open_store=open_store,
         members=member_reader(spark, data_dir),
         state_dir=f"{folder}/state",
+        clock=lambda: now,
+        ledger=read_table_if_present(spark, data_dir, "offset_ledger"),
     )
-    queries = deployment.start()
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        for query in queries:
-            stop_gracefully(query)
+    deployment.run(Event(), final=True)
     return deployment.report()
+
+
+def take_over_service(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Carry on all four jobs from an earlier service's totals, alerts and offsets, losing and doubling nothing.
+
+    Its tables are first copied into `<output>/service`, beside the jobs' own. Returns what the jobs
+    then hold, by `kind`: each `total`, each uid's number of `alert` rows, and each `offset`. Offsets
+    that the log does not bear out are listed in each job's table `stale_offsets`.
+    """
+    run = run or Run.throwaway(spark)
+
+    def open_store(name: str) -> Store:
+        return ParquetStore(spark, f"{run.output}/{name}")
+
+    service, inherited = open_store("service"), (_OLD_TOTALS, _OLD_ALERTS, _OLD_LEDGER)
+    service.seed(*(Change(table, read_table(spark, data_dir, table.name)) for table in (*inherited, _MEMBERS)))
+    deployment = Deployment(
+        spark,
+        data_dir,
+        source=run.source(data_dir),
+        open_store=open_store,
+        members=lambda: open_store("service").read(_MEMBERS),
+        state_dir=run.state,
+        clock=run.clock,
+        strict=run.strict,
+    )
+    # A service manager passes the same options at every start, so the takeover must bear repeating.
+    deployment.take_over(*map(service.read, inherited))
+    deployment.run(run.stop, on_trigger=run.every_seconds is not None, final=run.final)
+    deployment.take_over(*map(service.read, inherited))
+
+    stores = {job: open_store(job) for job in JOB_CONSUMERS}
+    alerts = stores["alerts"].read(ALERTS).groupBy("uid").agg(F.expr("count(*) AS cnt"))
+    contents = [alerts.selectExpr("'alert' AS kind", "'alerts' AS consumer", "*")]
+    contents += [store.read(LEDGER).selectExpr("'offset' AS kind", "*") for store in stores.values()]
+    for job, table in TOTALS_BY_JOB.items():
+        contents.append(stores[job].read(table).selectExpr("'total' AS kind", f"'{job}' AS consumer", "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contents).select(
+        "kind", "consumer", "dt", "province", "uid", *PARTITION, "cnt", "next_offset"
+    )

@@ -1,6 +1,8 @@
 """Running streaming jobs on the log files of a data folder."""
 
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from threading import Event
 
 from pyspark.sql import SparkSession
@@ -10,8 +12,8 @@ from memberflow.sinks.store import Store
 from memberflow.sources.ledger import DEFAULT_TOPICS, topic_list
 from memberflow.sources.streams import DEFAULT_LAG_SECONDS, FileLog
 from memberflow.sources.tables import read_table_if_present, table_path
-from memberflow.streaming.consumer import Consumer, LogJob
-from memberflow.streaming.control import await_queries
+from memberflow.streaming.consumer import Consumer, run_consumers
+from memberflow.streaming.job import LogJob
 from memberflow.workspace import new_folder
 
 # The name under which a job without a named consumer keeps its offsets.
@@ -24,9 +26,11 @@ class Run:
 
     every_seconds: run on this wall-clock trigger until `stop` is set, instead of ending once the
         files now present have been read.
-    files_per_trigger: cut a backlog into micro-batches of this many files. Unless
-        `files_in_order` says that later files hold later arrivals, windows then stay open to the end.
+    files_per_trigger: cut a backlog into micro-batches of this many files, instead of by size.
+    files_in_order: later files hold later arrivals in all partitions, so windows need not wait
+        for a quiet one.
     final: no more input will come, so the last windows are closed. Otherwise they wait for the next run.
+    clock: gives the time in epoch seconds, by which windows close while no message comes.
     strict: fail on a rejected message instead of quarantining it.
     """
 
@@ -37,6 +41,7 @@ class Run:
     files_in_order: bool = False
     final: bool = False
     strict: bool = False
+    clock: Callable[[], float] | None = None
     stop: Event = field(default_factory=Event, repr=False)
 
     @classmethod
@@ -45,14 +50,13 @@ class Run:
         folder = new_folder(spark, "stream")
         return cls(state=f"{folder}/state", output=f"{folder}/tables", final=True)
 
-    @property
-    def keeps_order(self) -> bool:
-        """Whether later micro-batches hold later arrivals."""
-        return self.files_per_trigger is None or self.files_in_order
+    def afresh(self) -> "Run":
+        """The same run with new saved state, so that it goes on from the offsets in its tables."""
+        return replace(self, state=f"{self.state}/{uuid.uuid4().hex}")
 
-    def source(self, data_dir: str) -> FileLog:
-        lag_seconds = DEFAULT_LAG_SECONDS if self.keeps_order else None
-        return FileLog(table_path(data_dir, "behavior_log"), self.files_per_trigger, lag_seconds)
+    def source(self, data_dir: str, before: str | None = None) -> FileLog:
+        lag_seconds = DEFAULT_LAG_SECONDS if self.files_in_order else None
+        return FileLog(table_path(data_dir, "behavior_log"), self.files_per_trigger, lag_seconds, before)
 
 
 def replay(
@@ -62,25 +66,25 @@ def replay(
     run: Run | None,
     consumer: str | None = None,
     topics: str = DEFAULT_TOPICS,
+    before: str | None = None,
 ) -> Store:
     """Stream the messages that `consumer` has not read through a job, and return its tables.
 
-    Without a consumer the job reads every topic in full.
+    Without a consumer the job reads every topic in full. `before` is as for `FileLog`.
     """
     run = run or Run.throwaway(spark)
+    source = run.source(data_dir, before)
     reader = Consumer(
         spark,
         consumer or WHOLE_LOG,
         job,
-        run.source(data_dir),
+        source,
         ParquetStore(spark, run.output),
         run.state,
         topics=topic_list(topics) if consumer else None,
         ledger=read_table_if_present(spark, data_dir, "offset_ledger") if consumer else None,
         strict=run.strict,
     )
-    single_batch = run.final and run.every_seconds is None and run.files_per_trigger is None
-    await_queries([reader.start(run.every_seconds, single_batch=single_batch)], run.stop)
-    if run.final and not run.stop.is_set():
-        reader.finish()
+    single_batch = run.final and run.every_seconds is None and source.fits_one_batch(spark)
+    run_consumers([reader], run.stop, run.every_seconds, run.clock, final=run.final, single_batch=single_batch)
     return reader.store

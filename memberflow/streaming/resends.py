@@ -9,23 +9,24 @@ from memberflow.functions.integers import floor_div
 from memberflow.functions.text import fingerprint
 from memberflow.functions.time import MICROS_PER_SECOND
 from memberflow.operators.cleansing import IS_CLEAN
-from memberflow.schemas import POSITION
+from memberflow.schemas import PARTITION, POSITION
 from memberflow.sinks.store import Change, Table
-from memberflow.streaming.job import Batch, LogJob
+from memberflow.streaming.job import Batch, TimedJob
 from memberflow.streaming.replay import Run, replay
 
 ORIGINALS = Table("originals", {**POSITION, "arrival_ts": "timestamp"})
 
 # Clusters of copies, by the first copy's position. Only a digest is kept, as payloads hold phones.
-RECENT = Table("recent_payloads", {"digest": "string", "first_copy": "bigint", "last_copy": "bigint", **POSITION})
+RECENT = Table("recent_payloads", {"digest": "binary", "first_copy": "bigint", "last_copy": "bigint", **POSITION})
 
 MEMORY_SECONDS = 600
 
 _MEMORIES_PER_STRETCH = 24
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
-class ResendFilter(LogJob):
+class ResendFilter(TimedJob):
     """Passes a message unless the same bytes arrived at most `memory_seconds` before it.
 
     Every copy renews the memory, and the first copy by arrival and position survives. Spark's
@@ -35,27 +36,32 @@ class ResendFilter(LogJob):
 
     memory_seconds: int = MEMORY_SECONDS
 
-    closing_reach = 1
-    measures = {"first_offset": "min", "first_copy": "min"}
+    @property
+    def lookback(self) -> int:
+        return self.memory_seconds * MICROS_PER_SECOND
+
+    def end_of_input(self, latest: int) -> int:
+        return latest + 1
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # Within a period no longer than the memory only the first copy can survive, so a retry
         # storm merges into one row per partition and period.
-        arrived = F.unix_micros("arrival_ts")
         return messages.select(
             *POSITION,
             "arrival_ts",
             F.expr("if(payload IS NULL, 'no_payload', NULL) AS reject_reason"),
-            fingerprint(F.col("payload")).alias("digest"),
-            floor_div(arrived, self.memory_seconds * MICROS_PER_SECOND + 1).alias("period"),
-            F.expr("msg_offset AS first_offset"),
-            arrived.alias("first_copy"),
+            F.substring(F.unhex(fingerprint(F.col("payload"))), 1, _DIGEST_BYTES).alias("digest"),
+            floor_div(F.unix_micros("arrival_ts"), self.lookback + 1).alias("period"),
         )
 
     def changes(self, batch: Batch) -> list[Change]:
-        memory, clock = self.memory_seconds * MICROS_PER_SECOND, batch.clock
-        clusters = batch.rows.where(IS_CLEAN).withColumns(
-            {"msg_offset": F.col("first_offset"), "last_copy": F.unix_micros("arrival_ts")}
+        memory, clock = self.lookback, batch.clock
+        clusters = batch.rows.where(IS_CLEAN).selectExpr(
+            "digest",
+            *PARTITION,
+            "first_offset AS msg_offset",
+            "first_arrival AS first_copy",
+            "unix_micros(arrival_ts) AS last_copy",
         )
         # A payload's history is handled a stretch of time at a time. Each cluster takes part in
         # every stretch that it can affect, and is decided in the one where it begins.
@@ -63,7 +69,7 @@ class ResendFilter(LogJob):
         home, farthest = f"first_copy DIV {length}", f"(last_copy + {memory}) DIV {length}"
         in_order = Window.partitionBy("digest", "stretch").orderBy("first_copy", *POSITION)
         originals = (
-            batch.store.read(RECENT)
+            batch.remembered(RECENT)
             .unionByName(RECENT.conform(clusters))
             .withColumn("stretch", F.expr(f"explode(sequence({home}, {farthest}))"))
             .withColumn("last_seen", F.max("last_copy").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
@@ -72,7 +78,10 @@ class ResendFilter(LogJob):
             .where(f"first_copy >= {clock.was_complete} AND first_copy < {clock.complete}")
             .withColumn("arrival_ts", F.timestamp_micros("first_copy"))
         )
-        return [Change(ORIGINALS, originals), Change(RECENT, clusters, floor=("last_copy", clock.complete - memory))]
+        return [
+            batch.conclude(ORIGINALS, originals, ("arrival_ts", clock.was_complete)),
+            batch.remember(RECENT, clusters, ("last_copy", clock.complete - memory)),
+        ]
 
 
 def stream_drop_resends(

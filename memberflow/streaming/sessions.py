@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.functions.time import DAY_SECONDS
 from memberflow.operators.archive import IS_ORDER, IS_PAGE_VISIT, IS_USER, SESSION_GAP_SECONDS
 from memberflow.operators.cleansing import IS_CLEAN, parse_messages
 from memberflow.operators.joins import join_lookup
-from memberflow.operators.spans import merge_spans
+from memberflow.operators.spans import covering_ranges, merge_spans
 from memberflow.sinks.store import Change, Table
 from memberflow.streaming.job import RECEIPT, Batch, LogJob
 from memberflow.streaming.replay import Run, replay
@@ -19,12 +20,13 @@ SESSIONS = Table(
     "sessions",
     {"uid": "string", "session_start": "bigint", "session_end": "bigint", **dict.fromkeys(_COUNTS, "bigint")},
     key=["uid", "session_start"],
+    sorted_by="session_end",
 )
 
 
 @dataclass(frozen=True)
 class Sessions(LogJob):
-    """Merges each batch into the stored sessions of the users that it touches.
+    """Merges each batch into the stored sessions of the users and days that it touches.
 
     Spark's session windows need a watermark and discard what lies behind it. Here an event that
     is a week late still extends its session, or joins two.
@@ -57,18 +59,29 @@ class Sessions(LogJob):
         if not batch.store.holds(SESSIONS):
             return [Change(SESSIONS, self._merge(pieces))]
 
-        stored = join_lookup(batch.store.read(SESSIONS), arrived.select("uid").distinct(), ["uid"], "left_semi")
-        stored = batch.cache(stored)
+        near = batch.store.read(SESSIONS, self._within_reach(arrived))
+        stored = batch.cache(join_lookup(near, arrived.select("uid").distinct(), ["uid"], "left_semi"))
         merged = self._merge(stored.unionByName(pieces.drop("period")))
         # A stored session that no longer starts a session has been absorbed, and is written with
         # no events, which deletes it. Sessions that gained no event are not written at all.
+        before = stored.selectExpr(*SESSIONS.key, "events AS stored_events", "session_end AS stored_end")
         changed = (
-            merged.join(stored.selectExpr(*SESSIONS.key, "events AS stored_events"), SESSIONS.key, "full")
-            .fillna(0, ["session_end", *_COUNTS])
+            merged.join(before, SESSIONS.key, "full")
+            .withColumn("session_end", F.coalesce("session_end", "stored_end"))
+            .fillna(0, _COUNTS)
             .where("events IS DISTINCT FROM stored_events")
         )
         return [Change(SESSIONS, changed, floor=("events", 1))]
 
+    def _within_reach(self, arrived: DataFrame) -> str:
+        """A condition for the sessions that new events may extend. A session's end never moves back."""
+        gap = self.gap_seconds
+        spans = (
+            f"(session_end >= {first * DAY_SECONDS - gap} AND session_start < {(last + 1) * DAY_SECONDS + 2 * gap})"
+            for first, last in covering_ranges(arrived, f"session_start DIV {DAY_SECONDS}")
+        )
+        return " OR ".join(spans) or "false"
+
     def _merge(self, pieces: DataFrame) -> DataFrame:
         return merge_spans(pieces, ["uid"], "session_start", "session_end", self.gap_seconds, _COUNTS)
 

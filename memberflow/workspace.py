@@ -97,6 +97,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self.exists(name) and self._files.getFileStatus(self._at(name)).isFile()
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def entries(self, name: str) -> list[str]:
         """The names in a subfolder; none if it is missing."""
         if not self.exists(name):

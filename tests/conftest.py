@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data sets")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -79,6 +85,6 @@ def side_by_side(request):
 
     def run(check):
         with ThreadPoolExecutor(max_workers=4) as pool:
-            return {job: pool.submit(check, job) for job in jobs}
+            return {job: pool.submit(check, job) for job in dict.fromkeys(jobs)}
 
     return run

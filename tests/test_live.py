@@ -1,25 +1,47 @@
 """The live deployment, as far as it runs without a broker or a database server."""
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from threading import Event
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from memberflow.cli import build_parser, live_deployment
 from memberflow.definitions import definition_of
-from memberflow.schemas import MESSAGE
+from memberflow.schemas import LEDGER_ROW, MESSAGE, TOTAL
+from memberflow.sinks.jdbc_store import Database, JdbcStore
+from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sources.ledger import Subscription, topic_list
-from memberflow.sources.streams import KafkaLog, from_kafka_records
-from memberflow.streaming.alerts import repeat_checkout_alerts
-from memberflow.streaming.live import rehearse_deployment
+from memberflow.sources.lookups import member_reader
+from memberflow.sources.streams import FileLog, KafkaLog, from_kafka_records
+from memberflow.streaming.alerts import ALERTS, repeat_checkout_alerts
+from memberflow.streaming.live import Deployment, rehearse_deployment
+from memberflow.streaming.publications import latest_publication
 from memberflow.streaming.totals import (
     daily_events_by_region,
     daily_new_members_by_region,
     daily_orders_by_region,
     daily_orders_by_region_recent,
 )
-from tests.support import frame, instant, rows_of, sql_rows
+from tests.support import DAY, MIDNIGHT, frame, instant, line, message, messages, rows_of, sql_rows
+
+MAY_DAY = date(2024, 5, 1)
+
+
+def burst(uid="u1"):
+    return [line(uid=uid, event_key="enterOrderPage")] * 3
+
+
+def deployment_on(spark, data_dir, tmp_path, open_store, **settings):
+    source = FileLog(f"{data_dir}/behavior_log.parquet")
+    members = member_reader(spark, data_dir)
+    return Deployment(spark, data_dir, source, open_store, members, str(tmp_path / "state"), **settings)
 
 
 def test_stored_offsets_assign_exactly_their_partitions(spark):
@@ -44,6 +66,17 @@ def test_without_offsets_the_topics_are_read_from_the_beginning():
         topic_list(" , ")
 
 
+def test_stale_offsets_follow_the_stated_policy(spark):
+    rows = [("app_log", 0, 5), ("old_log", 0, 3)]
+    subscription = Subscription(frame(spark, rows, topic="string", partition_id="bigint", next_offset="bigint"))
+    source = KafkaLog("broker.invalid:9092")
+    assert "failOnDataLoss" not in source.reader_options(subscription)
+    options = replace(source, stale_offsets="skip", retired_topics=["old_log"]).reader_options(subscription)
+    assert (options["failOnDataLoss"], json.loads(options["assign"])) == ("false", {"app_log": [0]})
+    assert "assign" not in source.reader_options(replace(subscription, assigned=False))
+    assert source.retained_options(["app_log"], 5_000_999)["startingTimestamp"] == "5000"
+
+
 def test_kafka_records_become_messages(spark):
     columns = {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint"}
     result = from_kafka_records(frame(spark, [(b"k", b"v", "t", 1, 2, instant(3))], **columns, timestamp="timestamp"))
@@ -73,10 +106,61 @@ def test_the_four_jobs_fill_their_stores_side_by_side(spark, awkward_dir, monkey
 
     alert_days = Counter(row[2].astimezone(ZoneInfo("Asia/Shanghai")).date() for row in defined(repeat_checkout_alerts))
     expected = {
-        "orders": defined(daily_orders_by_region, daily_orders_by_region_recent),
+        "orders": defined(daily_orders_by_region),
+        "orders_recent": defined(daily_orders_by_region_recent),
         "new_members": defined(daily_new_members_by_region),
         "activity": defined(daily_events_by_region),
         "alerts": [(day, None, count) for day, count in sorted(alert_days.items())],
     }
     assert {job: [row[1:] for row in report if row[0] == job] for job in expected} == expected
     assert spark.streams.active == []
+
+
+def test_a_lone_burst_alerts_and_a_day_comes_of_age_without_further_input(spark, make_tables, tmp_path):
+    def open_store(job):
+        return ParquetStore(spark, str(tmp_path / job))
+
+    def wait_for(rows):
+        deadline = time.monotonic() + 180
+        while rows().isEmpty():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    data_dir, now, stop = make_tables(behavior_log=messages(*burst(), line())), MIDNIGHT + 30, Event()
+    deployment = deployment_on(spark, data_dir, tmp_path, open_store, jobs=["orders", "alerts"], clock=lambda: now)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(deployment.run, stop)
+        try:
+            wait_for(lambda: open_store("alerts").read(ALERTS))
+            wait_for(lambda: deployment.order_totals("recent"))
+            assert open_store("alerts").read(ALERTS).count() == 4 and deployment.order_totals("aged").isEmpty()
+            now = MIDNIGHT + 2 * DAY
+            wait_for(lambda: latest_publication(open_store("orders"), "aged"))
+        finally:
+            stop.set()
+    running.result()
+    assert rows_of(deployment.order_totals("aged")) == [(MAY_DAY, "North", 1)]
+
+
+def test_a_database_is_taken_over_once_and_awkward_uids_stay_apart(spark, make_tables, tmp_path):
+    uids = ["u", "U", "u ", "x" * 300]
+    payloads = [line(), *(line(uid=uid) for uid in uids), *(visit for uid in uids for visit in burst(uid))]
+    data_dir = make_tables(behavior_log=[message(payload, 10 + n) for n, payload in enumerate(payloads)])
+    open_store = partial(JdbcStore, spark, Database(f"jdbc:derby:memory:{tmp_path};create=true"))
+    deployment = deployment_on(spark, data_dir, tmp_path, open_store, clock=lambda: MIDNIGHT)
+
+    offsets = [("orders", "app_log", 11), ("orders", "gone", 1), ("alerts", "app_log", 9), ("activity", "app_log", 99)]
+    old = (
+        frame(spark, [(MAY_DAY, "North", 100)], **TOTAL),
+        frame(spark, [("old",)], uid="string"),
+        frame(spark, [(job, topic, 0, offset) for job, topic, offset in offsets], **LEDGER_ROW),
+    )
+    deployment.take_over(*old)
+    deployment.run(Event(), on_trigger=False, final=True)
+    stale = rows_of(deployment.take_over(*old).select("consumer", "problem"))
+
+    assert stale == [("activity", "ahead"), ("alerts", "expired"), ("orders", "no_messages")]
+    totals = rows_of(deployment.report().where("job != 'alerts'").select("job", "cnt"))
+    assert totals == [("new_members", 5), ("orders_recent", 104)]
+    alerted = Counter(row.uid for row in open_store("alerts").read(ALERTS).collect())
+    assert alerted == {"old": 1, **dict.fromkeys(uids, 4)}

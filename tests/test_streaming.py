@@ -10,15 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from memberflow.errors import StateConflictError
+from memberflow.plans.recovery import recover_rejects
 from memberflow.sinks.parquet_store import ParquetStore
 from memberflow.sinks.store import LEDGER
+from memberflow.sources.lookups import member_reader, region_index
 from memberflow.streaming.aggregates import stream_running_count, stream_sliding_window
 from memberflow.streaming.alerts import OPEN_SLOTS, repeat_checkout_alerts, repeat_checkout_alerts_per_user
 from memberflow.streaming.checkouts import PENDING, stream_abandoned_checkouts
 from memberflow.streaming.consumer import QUARANTINE
-from memberflow.streaming.counters import LATE_ORDERS, EventCounter
-from memberflow.streaming.replay import Run
+from memberflow.streaming.counters import LATE_ORDERS, ORDER_TOTALS, EventCounter, OrderCounter
+from memberflow.streaming.drill import CrashingStore, stream_restart_recovery
+from memberflow.streaming.immediate import IMMEDIATE_ALERTS, ImmediateAlerts
+from memberflow.streaming.replay import Run, replay
 from memberflow.streaming.resends import RECENT, stream_drop_resends
+from memberflow.streaming.rewind import rewind_orders
 from memberflow.streaming.sessions import stream_user_sessions
 from memberflow.streaming.totals import (
     daily_events_by_region,
@@ -27,7 +32,18 @@ from memberflow.streaming.totals import (
     daily_orders_by_region_recent,
     stream_orders_closing_days,
 )
-from tests.support import DAY, MIDNIGHT, SOUTH_IP, add_rows, assert_meets_definition, line, message, messages, rows_of
+from tests.support import (
+    DAY,
+    MIDNIGHT,
+    SOUTH_IP,
+    add_rows,
+    assert_meets_definition,
+    instant,
+    line,
+    message,
+    messages,
+    rows_of,
+)
 
 MAY_DAY = date(2024, 5, 1)
 VISIT = line(event_key="enterOrderPage")
@@ -127,20 +143,97 @@ def test_payloads_are_remembered_across_a_restart_and_then_forgotten(spark, make
     assert stored(RECENT, "last_copy") == [(9_000_000_000,)]
 
 
-def test_windows_wait_for_the_slowest_partition(spark, make_tables, run, stored):
-    data_dir = make_tables(behavior_log=[message(VISIT, 0, 100), message("far ahead", 0, DAY, partition=1)])
+def test_windows_wait_for_a_stalled_partition_and_state_shrinks_once_it_moves(spark, make_tables, run, stored):
+    data_dir = make_tables(behavior_log=[message(VISIT, 0, 100), message("ahead", 0, 1000, partition=1)])
+    repeat_checkout_alerts(spark, data_dir, run)
+    add_rows(data_dir, "behavior_log", [message("far ahead", 1, DAY, partition=1)])
     repeat_checkout_alerts(spark, data_dir, run)
+    assert stored(OPEN_SLOTS, "slot", "visits") == [(20, 1)]
     add_rows(data_dir, "behavior_log", [message(VISIT, 1, 101), message(VISIT, 2, 102), message("", 3, DAY)])
     assert _window_starts(repeat_checkout_alerts(spark, data_dir, run)) == [85, 90, 95, 100]
     assert stored(OPEN_SLOTS) == []
 
 
-def test_a_message_for_a_closed_window_is_quarantined_not_lost(spark, make_tables, run, stored):
-    data_dir = make_tables(behavior_log=[message(VISIT, 0, DAY)])
-    repeat_checkout_alerts(spark, data_dir, run)
-    add_rows(data_dir, "behavior_log", [message(VISIT, 0, 100, partition=1)])
-    repeat_checkout_alerts(spark, data_dir, run)
-    assert stored(QUARANTINE) == [("app_log", 1, 0, "too_late")]
+@pytest.mark.parametrize(("ordered", "alerts"), [(False, 0), (True, 4)])
+def test_a_silent_assigned_partition_is_waited_for_unless_order_is_stated(spark, make_tables, run, ordered, alerts):
+    ledger = [{"consumer": "alerts", "topic": "app_log", "partition_id": n, "next_offset": 0} for n in range(2)]
+    log = [*messages(VISIT, VISIT, VISIT), message("", 3, MIDNIGHT + DAY)]
+    data_dir = make_tables(behavior_log=log, offset_ledger=ledger)
+    assert repeat_checkout_alerts(spark, data_dir, replace(run, files_in_order=ordered)).count() == alerts
+
+
+def test_an_order_from_behind_the_clock_takes_an_abandoned_checkout_back(spark, make_tables, run, stored):
+    data_dir = make_tables(behavior_log=[message(VISIT, n, at) for n, at in enumerate([0, 5000, 9000, DAY])])
+    assert rows_of(stream_abandoned_checkouts(spark, data_dir, run).select("msg_offset")) == [(0,), (1,), (2,)]
+    add_rows(data_dir, "behavior_log", [message(line(), 0, 5900, topic="web_log")])
+    assert rows_of(stream_abandoned_checkouts(spark, data_dir, run).select("msg_offset")) == [(0,)]
+    add_rows(data_dir, "behavior_log", [message(line(uid="u2"), 1, DAY, topic="web_log")])
+    assert rows_of(stream_abandoned_checkouts(spark, data_dir, run).select("msg_offset")) == [(0,), (2,)]
+    assert stored(QUARANTINE) == [] and stored(PENDING, "arrived") == [(DAY * 1_000_000,)] * 2
+
+
+def test_new_partitions_are_read_after_state_loss_unless_partitions_were_assigned(spark, make_tables, run):
+    ledger = [{"consumer": "activity", "topic": "app_log", "partition_id": 0, "next_offset": 0}]
+    data_dir = make_tables(behavior_log=messages(line()), offset_ledger=ledger)
+    assigned = replace(run, output=f"{run.output}-assigned")
+    stream_orders_closing_days(spark, data_dir, run.afresh())
+    daily_events_by_region(spark, data_dir, assigned.afresh())
+    add_rows(data_dir, "behavior_log", [message(line(), 1), message(line(), 0, partition=1)])
+    assert stream_orders_closing_days(spark, data_dir, run.afresh()).first().cnt == 3
+    assert daily_events_by_region(spark, data_dir, assigned.afresh()).first().cnt == 2
+
+
+def test_an_immediate_alert_moves_when_a_lagging_partition_brings_an_earlier_visit(spark, make_tables, run):
+    log = [message(VISIT, n, 101 + n) for n in range(3)] + [message("", 0, 50, partition=1)]
+    data_dir = make_tables(behavior_log=log)
+    job = ImmediateAlerts(member_reader(spark, data_dir))
+    assert rows_of(replay(spark, data_dir, job, run).read(IMMEDIATE_ALERTS).select("msg_offset")) == [(2,)]
+    add_rows(data_dir, "behavior_log", [message(VISIT, 1, 90, partition=1)])
+    assert rows_of(replay(spark, data_dir, job, run).read(IMMEDIATE_ALERTS).select("msg_offset")) == [(1,)]
+
+
+def test_the_drill_crashes_and_its_replayed_batch_leaves_the_offsets_alone(spark, make_tables, monkeypatch):
+    steps, commit, has_applied = [], CrashingStore.commit, ParquetStore.has_applied
+
+    def crash(store, *changes, **notes):
+        with pytest.raises(RuntimeError) as failure:
+            commit(store, *changes, **notes)
+        steps.append(("crashed", store.read(LEDGER).first().next_offset))
+        raise failure.value
+
+    def offered(store, series, number):
+        if is_replay := has_applied(store, series, number):
+            steps.append(("skipped", store.read(LEDGER).first().next_offset))
+        return is_replay
+
+    monkeypatch.setattr(CrashingStore, "commit", crash)
+    monkeypatch.setattr(ParquetStore, "has_applied", offered)
+    data_dir = make_tables(behavior_log=[message(line(), n, MIDNIGHT + 3 * n * DAY) for n in range(3)])
+    assert rows_of(stream_restart_recovery(spark, data_dir).select("run_no", "cnt")) == [(1, 1), (2, 2), (3, 3)]
+    assert steps == [("crashed", 2), ("skipped", 2)]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("deliveries-*/inbox"))
+
+
+def test_a_rewind_sets_totals_quarantine_and_offsets_back_only_once(spark, make_tables, run, stored):
+    log = [message(line(), 0, 10), message(line(ip=SOUTH_IP), 4, 20), message(line(event_time="x"), 5, 30)]
+    data_dir = make_tables(behavior_log=[*log, message(line(), 7, 19, partition=1)])
+    job = OrderCounter(region_index(spark, data_dir))
+    store = replay(spark, data_dir, job, run)
+    for _ in range(2):
+        rewind_orders(spark, store, instant(20), job, run.source(data_dir))
+        assert (stored(ORDER_TOTALS), stored(QUARANTINE)) == ([(MAY_DAY, "North", 2)], [])
+        assert stored(LEDGER, "partition_id", "next_offset") == [(0, 4), (1, 8)]
+    with pytest.raises(StateConflictError):
+        replay(spark, data_dir, job, run)
+
+
+def test_rejects_are_recovered_from_a_jobs_own_quarantine_only_once(spark, make_tables, run, stored):
+    data_dir = make_tables(behavior_log=messages(line(), line(level=" 1"), "junk"))
+    daily_events_by_region(spark, data_dir, run)
+    for _ in range(2):
+        result = recover_rejects(spark, data_dir, run.output)
+        assert rows_of(result.select("msg_offset", "remaining_reason")) == [(1, None), (2, "field_count")]
+    assert stored(QUARANTINE) == [("app_log", 0, 2, "field_count")]
 
 
 def test_a_running_job_sees_new_members(spark, make_tables, run):
