@@ -6,8 +6,15 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Jobs open no web port unasked, and skip the call-site capture that slows the building of each plan.
-_STARTUP_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_DEFAULTS = {
+    # Jobs open no web port unasked, and skip the call-site capture that slows the building of each plan.
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans, and these let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # Applied unless the deployment has chosen a value. No result depends on them.
 _RUNTIME_DEFAULTS = {

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Neither UTC nor the business's zone, so a job that leans on the session's zone fails.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
