@@ -6,16 +6,20 @@ A key thus reaches its bucket once per block, however often the corpus repeats i
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 
 MESSAGES = "block bigint, bucket bigint, payload binary"
 _MESSAGE_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "payload": pa.binary()})
 
+_STRINGS_AT_ONCE = 50_000
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, pa.Table]]:
     """Cut a task's rows into blocks of about `max_bytes` of `text`, each with a number unique in the job."""
@@ -40,8 +44,13 @@ def messages(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays of numbers. Bytes of equal significance are stored together, which packs far better."""
     header = np.array([len(arrays), *(n for array in arrays for n in (ord(array.dtype.char), len(array)))], np.int64)
-    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays)
-    return zstandard.compress(b"".join([header.tobytes(), *planes]))
+    compressor = zstandard.ZstdCompressor().compressobj(header.nbytes + sum(array.nbytes for array in arrays))
+    pieces = [compressor.compress(header.tobytes())]
+    for array in arrays:
+        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
+            # Ending a block after each plane gives it an entropy code of its own.
+            pieces += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, compressor.flush()])
 
 
 def unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
@@ -86,11 +95,27 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def frequency_codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each value's index among the distinct ones, and those, commonest first so that the indices pack well."""
-    encoded = values.dictionary_encode()
-    indices = encoded.indices.to_numpy()
-    order = np.argsort(-np.bincount(indices), kind="stable")
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    steps = (strings[at : at + _STRINGS_AT_ONCE] for at in range(0, len(strings), _STRINGS_AT_ONCE))
+    values = chain.from_iterable(step.to_numpy(zero_copy_only=False) for step in steps)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow would keep it for as long as the worker lives, even while that is idle."""
+    pa.default_memory_pool().release_unused()
+
+
+def frequency_codes(*parts: pa.DictionaryArray) -> tuple[np.ndarray, pa.Array]:
+    """Each value's index among the distinct ones of all parts, and those, commonest first to pack well."""
+    merged = pa.concat_arrays([part.dictionary for part in parts]).dictionary_encode()
+    release_memory()
+    places = np.split(merged.indices.to_numpy(), offsets_of([len(part.dictionary) for part in parts])[1:-1])
+    counts = np.zeros(len(merged.dictionary), np.int64)
+    for part, own in zip(parts, places):
+        counts[own] += np.bincount(part.indices.to_numpy())
+    order = np.argsort(-counts, kind="stable")
     ranks = np.empty(len(order), np.uint32)
     ranks[order] = np.arange(len(order))
-    return ranks[indices], encoded.dictionary.take(order)
+    codes = np.concatenate([ranks[own][part.indices.to_numpy()] for part, own in zip(parts, places)])
+    return codes, merged.dictionary.take(order)

@@ -14,7 +14,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,8 +27,9 @@ _MARKER = "▁"
 # marker at the start and no trimming of white space. Chunks come from text that is already normalised.
 _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-# Results leave a task in batches of about this many chunks.
-_OUTPUT_CHUNKS = 100_000
+# A task works through its block in steps of about this size, which keeps its scratch memory small.
+_BYTES_AT_ONCE = 2 << 20
+_CHUNKS_AT_ONCE = 50_000
 
 
 def encode_texts(
@@ -66,6 +66,7 @@ def encode_texts(
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _join_block(pa.Table.from_batches(batches), *frame)
+        blocks.release_memory()
 
     # A fixed order makes a task that runs again, after an executor is lost, form the same blocks.
     return (
@@ -86,6 +87,7 @@ def decode_ids(rows: DataFrame, model_path: str | Path) -> DataFrame:
     processor = rows.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_file=str(model_path)))
 
     def decode(ids: pa.Array) -> pa.Array:
+        blocks.release_memory()
         lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
         return pa.array((processor.value.decode(row) if row else "" for row in lists), pa.string())
 
@@ -93,7 +95,7 @@ def decode_ids(rows: DataFrame, model_path: str | Path) -> DataFrame:
     return bring_back(decoded, rows, "text")
 
 
-def _chunks(texts: pa.ChunkedArray, normaliser: SentencePieceProcessor) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.ChunkedArray, normaliser: SentencePieceProcessor) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All chunks of the normalised texts, with spaces for markers, and the number of chunks in each text."""
     joined, offsets = bytearray(), [0]
     for text in texts:
@@ -104,23 +106,31 @@ def _chunks(texts: pa.ChunkedArray, normaliser: SentencePieceProcessor) -> tuple
     is_cut[1:] &= data != 0x20
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return blocks.byte_strings(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+    return blocks.byte_strings(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, offsets))
+
+
+def _coded_chunks(
+    texts: pa.ChunkedArray, normaliser: SentencePieceProcessor
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's number of chunks, the chunks' codes and the distinct chunks, found a stretch of text at a time."""
+    stretches = blocks.runs(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE)
+    chunks, counts = zip(*(_chunks(texts[stretch], normaliser) for _, stretch in stretches))
+    return np.concatenate(counts), *blocks.frequency_codes(*chunks)
 
 
 def _split_block(
     number: int, block: pa.Table, normaliser: SentencePieceProcessor, n_buckets: int
 ) -> Iterator[tuple[int, int, bytes]]:
     """A block's distinct chunks for each bucket, and its positions in a negative bucket of their own."""
-    chunks, chunk_counts = _chunks(block["text"], normaliser)
-    codes, chunks = blocks.frequency_codes(chunks)
-    distinct = chunks.to_numpy(zero_copy_only=False)
-    buckets = (np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64) % n_buckets).astype(np.uint32)
+    chunk_counts, codes, distinct = _coded_chunks(block["text"], normaliser)
+    blocks.release_memory()
+    buckets = (blocks.string_hashes(distinct) % n_buckets).astype(np.uint32)
 
     doc_ids = block["doc_id"].fill_null(0).to_numpy()
     yield number, -1 - number, blocks.pack(doc_ids, block["doc_id"].is_null().to_numpy(), chunk_counts, codes, buckets)
     order = np.argsort(buckets, kind="stable")
     for bucket, part in blocks.runs(buckets[order]):
-        asked = distinct[order[part]]
+        asked = distinct.take(order[part]).to_numpy(zero_copy_only=False)
         sizes = np.fromiter(map(len, asked), np.uint32)
         yield number, bucket, blocks.pack(sizes, np.frombuffer(b"".join(asked), np.uint8))
 
@@ -133,9 +143,10 @@ def _segment_bucket(questions: pa.Table, segmenter: SentencePieceProcessor) -> p
     """Segment each distinct chunk of a bucket once, and answer every block with the ids of its own."""
     sizes, data = zip(*map(blocks.unpack, questions["payload"]))
     asked = blocks.byte_strings(np.concatenate(data), blocks.offsets_of(np.concatenate(sizes))).dictionary_encode()
+    blocks.release_memory()
     parts = []
-    for start in range(0, len(asked.dictionary), _OUTPUT_CHUNKS):
-        lists = segmenter.encode(asked.dictionary[start : start + _OUTPUT_CHUNKS].to_pylist(), num_threads=1)
+    for start in range(0, len(asked.dictionary), _CHUNKS_AT_ONCE):
+        lists = segmenter.encode(asked.dictionary[start : start + _CHUNKS_AT_ONCE].to_pylist(), num_threads=1)
         parts.append(_id_lists(np.fromiter(map(len, lists), np.int64), np.fromiter(chain(*lists), np.int32)))
     table = pa.concat_arrays(parts)
 
@@ -153,7 +164,7 @@ def _join_block(received: pa.Table, begin: list[int], end: list[int]) -> Iterato
     table = table.take(np.argsort(np.argsort(buckets, kind="stable")))
 
     chunk_offsets = blocks.offsets_of(chunk_counts)
-    for _, part in blocks.runs(chunk_offsets[:-1] // _OUTPUT_CHUNKS):
+    for _, part in blocks.runs(chunk_offsets[:-1] // _CHUNKS_AT_ONCE):
         offsets = chunk_offsets[part.start : part.stop + 1]
         per_chunk = table.take(codes[offsets[0] : offsets[-1]])
         bounds = per_chunk.offsets.to_numpy()[offsets - offsets[0]]

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -159,8 +158,9 @@ def _whole_texts(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
         data = np.frombuffer(b" ".join(contents), np.uint8)
         in_word = _is_in_word(data)
         starts, ends = _word_bounds(in_word)
-        codes, words = blocks.frequency_codes(blocks.byte_strings(data[in_word], blocks.offsets_of(ends - starts)))
-        vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64)
+        words = blocks.byte_strings(data[in_word], blocks.offsets_of(ends - starts))
+        codes, distinct = blocks.frequency_codes(words.dictionary_encode())
+        vocabulary = blocks.string_hashes(distinct)
         sizes = np.diff(np.searchsorted(starts, blocks.offsets_of([len(content) + 1 for content in contents])))
         keys = (block[name].to_numpy() for name in ROW_KEY)
         zeros, none = np.zeros_like(sizes), sizes[:0]
@@ -240,7 +240,7 @@ def _survivors(block: _Block, verdicts: np.ndarray, length: int, next_length: in
     sizes = last - first + length
     first, sizes = first[sizes >= next_length], sizes[sizes >= next_length]
     words = block.vocabulary[block.codes[blocks.expand_ranges(places[first], sizes)]]
-    codes, hashes = blocks.frequency_codes(pa.array(words))
+    codes, hashes = blocks.frequency_codes(pa.array(words).dictionary_encode())
     return block._replace(doc=docs[first], start=starts[first], size=sizes, codes=codes, vocabulary=hashes.to_numpy())
 
 
