@@ -49,16 +49,22 @@ def repair_messages(messages: DataFrame) -> DataFrame:
 
 
 def recover_quarantine(store: Store, log: DataFrame, regions: RegionIndex, zone: str = DEFAULT_ZONE) -> None:
-    """Move the quarantined messages that repairs make clean to the recovered events, in one commit."""
-    rejects = store.read(REVIEWED_QUARANTINE).selectExpr(*POSITION, "reject_reason AS first_reason")
+    """Move the quarantined messages that repairs make clean to the recovered events, in one commit.
+
+    A message that the log no longer holds stays in the quarantine.
+    """
+    quarantine = store.read(REVIEWED_QUARANTINE)
+    rejects = quarantine.selectExpr(*POSITION, "reject_reason AS first_reason")
     parsed = regions.place(parse_messages(repair_messages(join_lookup(log, rejects, list(POSITION), "inner"))), zone)
     content = (f"if({IS_CLEAN}, {name}, NULL) AS {name}" for name in (*EVENT_FIELDS, *DAY_AND_PROVINCE))
     table = WorkingTable(log.sparkSession, "repaired")
     reviewed = table.write(
         parsed.selectExpr(*POSITION, *content, "reject_reason AS remaining_reason", "first_reason AS reject_reason")
     )
-    recovered = Change(RECOVERED_EVENTS, reviewed.where("remaining_reason IS NULL"))
-    store.commit([recovered, Change(REVIEWED_QUARANTINE, reviewed.where("remaining_reason IS NOT NULL"), replace=True)])
+    expired = quarantine.join(reviewed, list(POSITION), "left_anti").selectExpr(*_REJECT, "reject_reason AS remaining")
+    remaining = REVIEWED_QUARANTINE.conform(reviewed.where("remaining_reason IS NOT NULL")).union(expired)
+    recovered = reviewed.where("remaining_reason IS NULL")
+    store.commit([Change(RECOVERED_EVENTS, recovered), Change(REVIEWED_QUARANTINE, remaining, replace=True)])
     table.remove()
 
 

@@ -98,7 +98,7 @@ class Consumer:
                 return
             messages = empty_table(self.spark, MESSAGE)
             if clock.reopened:
-                since = clock.was_complete - self.job.lookback
+                since = None if clock.was_complete == LONG_AGO else clock.was_complete - self.job.lookback
                 messages = already_read(self.spark, self.source, self.store, self.name, since)
             batch = Batch(cache(self._merge(self.job.prepare(messages))), self.store, clock, cache)
             self.store.commit(self.job.changes(batch), clock=asdict(clock.served()))
@@ -188,8 +188,10 @@ class Consumer:
         return clock.advanced(seen.slowest, seen.latest)
 
 
-def already_read(spark: SparkSession, source: MessageSource, store: Store, consumer: str, since: int) -> DataFrame:
-    """The messages that a consumer has committed and that arrived from the epoch microsecond `since` on."""
+def already_read(
+    spark: SparkSession, source: MessageSource, store: Store, consumer: str, since: int | None
+) -> DataFrame:
+    """The messages that a consumer has committed: all, or those from the epoch microsecond `since` on."""
     ends = stored_offsets(store.read(LEDGER), consumer)
     topics = [row.topic for row in ends.select("topic").distinct().collect()]
     starts = store.read(_FIRST_OFFSETS).selectExpr(*PARTITION, "next_offset AS first_read")

@@ -29,7 +29,8 @@ class Run:
     files_per_trigger: cut a backlog into micro-batches of this many files, instead of by size.
     files_in_order: later files hold later arrivals in all partitions, so windows need not wait
         for a quiet one.
-    final: no more input will come, so the last windows are closed. Otherwise they wait for the next run.
+    final: no more input will come, so the run ends once it has caught up, and closes the last
+        windows. Otherwise they wait for the next run.
     clock: gives the time in epoch seconds, by which windows close while no message comes.
     strict: fail on a rejected message instead of quarantining it.
     """

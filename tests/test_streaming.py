@@ -230,8 +230,8 @@ def test_a_rewind_sets_totals_quarantine_and_offsets_back_only_once(spark, make_
 def test_rejects_are_recovered_from_a_jobs_own_quarantine_only_once(spark, make_tables, run, stored):
     data_dir = make_tables(behavior_log=messages(line(), line(level=" 1"), "junk"))
     daily_events_by_region(spark, data_dir, run)
-    for _ in range(2):
-        result = recover_rejects(spark, data_dir, run.output)
+    for retained in (data_dir, data_dir, make_tables()):
+        result = recover_rejects(spark, retained, run.output)
         assert rows_of(result.select("msg_offset", "remaining_reason")) == [(1, None), (2, "field_count")]
     assert stored(QUARANTINE) == [("app_log", 0, 2, "field_count")]
 

@@ -128,7 +128,7 @@ def day_region_key():
 
 @example
 def export_scrubbed_lines():
-    uids = ["﻿﻿a", "﻿b"]
+    uids = ["\ufeff\ufeffa", "\ufeffb"]
     exported = sorted((line(uid=uid, phone="238xxxx5678"),) for uid in uids)
     return {"behavior_log": messages(*(line(uid=uid) for uid in uids))}, "line", exported
 
