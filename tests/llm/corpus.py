@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  two  words ",
-    "no break em\x1cfile\x85next line",
+    "no\u00a0break\u2003em\x1cfile\x85next line",
     "Ünï ÇØDE İstanbul 😀 𝒳 漢字\x00nul",
     "line one.\r\nline two.\r\n",
     "▁marked ▁▁twice▁",

@@ -49,10 +49,11 @@ def test_the_fit_finds_a_perfect_packing_that_best_fit_misses():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("special_strings", [True, False])
 def test_the_encoder_equals_the_tokenizers_library(name, special_strings):
-    library, encoder = Tokenizer.from_file(str(vocabulary_path(name))), TextEncoder(vocabulary_path(name), special_strings)
+    path = str(vocabulary_path(name))
+    library, encoder = Tokenizer.from_file(path), TextEncoder(path, special_strings)
     library.encode_special_tokens = not special_strings
     draw = random.Random(9)
-    parts = [" ", "  ", "\n", " ", " ", "'s", "'LL", "the", "ing", "é", "😀", "...", "12", "٣", "\x1f"]
+    parts = [" ", "  ", "\n", "\u00a0", "\u2028", "'s", "'LL", "the", "ing", "é", "😀", "...", "12", "٣", "\x1f"]
     texts = ODD_TEXTS[1:] + ["".join(draw.choices(parts, k=30)) for _ in range(500)] + [" " * 1_100_000 + "x"]
     texts += [library.decode([number]) for number in range(0, library.get_vocab_size(), 7)]
     for text in texts:

@@ -68,7 +68,7 @@ def test_sentence_piece_round_trip(spark, sample_dir, sample, piece_model_path):
 def test_near_copy_groups(spark, sample_dir, sample):
     prints = [plain_fingerprint(text) for _, text in sample]
     lowest = lowest_reachable(len(sample), all_close_pairs(prints, 4))
-    expected = [(doc_id, f"{value:016x}", sample[first][0]) for (doc_id, _), value, first in zip(sample, prints, lowest)]
+    expected = [(row[0], f"{value:016x}", sample[first][0]) for row, value, first in zip(sample, prints, lowest)]
     assert rows_of(queries.near_copy_groups(spark, sample_dir)) == expected
 
 
