@@ -27,6 +27,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def words_in(text: Column) -> Column:
+    """The array of a text's words. Splitting at a single character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def set_aside(table: DataFrame, **used: str) -> DataFrame:
     """The `used` columns under the given names, and the rest of the row in the struct `aside`."""
     numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))

@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices(count: Column) -> Column:
     """The numbers from 0 up to, but without, `count`."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def total(numbers: Column) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.llm.documents import SPACE, WORD, bring_back, working_rows
+from memberflow.llm.documents import SPACE, WORD, bring_back, words_in, working_rows
 from memberflow.llm.expressions import indices, let, total
 from memberflow.operators.projection import evaluate_once
 
@@ -51,6 +51,7 @@ _RUN_OF_MARKS = r"[!?#*$%&|<>]{2,}"
 _MENU_SEPARATOR = f"[|»›•·>](?![^{SPACE}])"
 
 _WINDOW_WORDS = 3
+_START_BITS = 31
 _MAX_NOTICE_CHARS = 200
 _MAX_MENU_ITEM_WORDS = 3
 
@@ -87,15 +88,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     length. An empty table gives no rows.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    rows = working_rows(docs)
-    rows = evaluate_once(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n"))
+    rows = working_rows(docs).withColumns({"words": words_in(text), "lines": F.split(text, "\n")})
     rows = evaluate_once(
-        rows,
+        rows.withColumn("window_keys", _window_keys(words)),
         n_words=F.size(words),
         word_chars=F.length(F.concat_ws("", words)),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)),
         n_dup_lines=let(F.filter(lines, _has_word), lambda full: F.size(full) - F.size(F.array_distinct(full))),
-        n_repeat_words=_repeated_words(words),
+        n_repeat_words=_repeated_words(words, _likely_repeats(F.col("window_keys"))),
         faults=F.transform(lines, _failed_rule),
     ).withColumns({name: F.col(name).cast("bigint") for name in _MEASURES})
 
@@ -152,8 +152,25 @@ def _failed_rule(line: Column) -> Column:
     return let(F.length(line), by_length)
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words in repeated windows. Sorting the windows puts equal ones side by side."""
+def _window_keys(words: Column) -> Column:
+    """One number per window, its hash above its start, in order. Numbers sort many times faster than phrases."""
+
+    def key(start: Column) -> Column:
+        phrase_hash = F.hash(*(words[start + step] for step in range(_WINDOW_WORDS)))
+        return F.shiftleft(phrase_hash.cast("bigint"), _START_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), key))
+
+
+def _likely_repeats(keys: Column) -> Column:
+    """The starts of the windows that share their hash with another."""
+    ties = F.filter(indices(F.size(keys) - 1), lambda at: keys[at + 1] - keys[at] < 2**_START_BITS)
+    tied_keys = F.array_distinct(F.flatten(F.transform(ties, lambda at: F.array(keys[at], keys[at + 1]))))
+    return F.transform(tied_keys, lambda key: key.bitwiseAND(2**_START_BITS - 1).cast("int"))
+
+
+def _repeated_words(words: Column, starts: Column) -> Column:
+    """The number of words in those of the windows at `starts` that repeat. Sorting puts equal ones side by side."""
 
     def window(start: Column) -> Column:
         phrase = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
@@ -165,6 +182,6 @@ def _repeated_words(words: Column) -> Column:
 
         return F.filter(windows, equals_neighbour)
 
-    in_order = F.sort_array(F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), window))
+    in_order = F.sort_array(F.transform(starts, window))
     covered = F.transform(let(in_order, repeated), lambda own: F.sequence(own.start, own.start + _WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
