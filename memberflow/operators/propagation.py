@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from memberflow.errors import ConvergenceError
-from memberflow.operators.joins import join_lookup
+from memberflow.operators.joins import Lookup
 from memberflow.workspace import WorkingTable
 
 _STEPS_PER_ROUND = 8
@@ -30,34 +30,48 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
     be negative, and walks must die out. A node that no base value reaches stays at exactly 0.
     Rounds end when no value changes by more than `tolerance` of itself.
     """
-    node_table, edge_table, state_table = (WorkingTable(base.sparkSession, name) for name in ("nodes", "edges", "walk"))
-    degrees = edges.groupBy(F.expr("source AS node")).count()
-    salts = f"CAST(coalesce(`count`, 0) DIV {_EDGES_PER_SALT} + 1 AS int) AS salts"
-    nodes = node_table.write(base.join(degrees, "node", "left").selectExpr("node", "value", salts))
-    salted = join_lookup(edges, nodes.selectExpr("node AS source", "salts"), ["source"], "inner")
-    links = edge_table.write(
-        salted.selectExpr("source AS node", "CAST(pmod(xxhash64(target), salts) AS int) AS salt", "target", "weight")
-    )
+    hub_table, edge_table, node_table = (WorkingTable(base.sparkSession, name) for name in ("hubs", "edges", "nodes"))
+    degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr(f"count(*) DIV {_EDGES_PER_SALT} + 1 AS salts"))
+    hubs = Lookup(hub_table.write(degrees.where("salts > 1")), ["node"])
+
+    def with_salts(rows: DataFrame, node: str) -> DataFrame:
+        return hubs.join_to(rows.withColumn("node", F.col(node)), "left").fillna(1, ["salts"])
+
+    salted = with_salts(edges, "source").selectExpr(*edges.columns, "pmod(xxhash64(target), salts) AS salt")
+    links = edge_table.write(with_salts(salted, "target").drop("node"))
+    nodes = node_table.write(with_salts(base, "node").select("node", "value", "salts"))
+
+    # What the base values add during a round is the same in every round, and is the result of the first.
+    gains = nodes
+    for _ in range(_STEPS_PER_ROUND - 1):
+        gains = _gathered(_flows(gains, links).union(nodes))
+    no_history = "CAST(array() AS array<struct<value: double, change: double>>) AS history"
+    state = node_table.write(gains.selectExpr("*", "value AS gain", "value AS change", no_history))
 
-    state = nodes.selectExpr(
-        "node", "salts", "0D AS value", "CAST(array() AS array<struct<value: double, change: double>>) AS history"
-    ).withColumn("change", F.lit(None).cast("double"))
     products, mix = np.empty((0, 0)), np.empty(0)
-    for number in range(max_rounds):
+    for number in range(1, max_rounds):
         depth, sums = min(number, _MAX_HISTORY), Observation()
-        state = state_table.write(_round(state, mix, nodes, links).observe(sums, *_global_sums(depth, tolerance)))
+        state = node_table.write(_round(state, mix, links).observe(sums, *_global_sums(depth, tolerance)))
         if not (found := sums.get)["unsettled"]:
-            node_table.remove()
+            hub_table.remove()
             edge_table.remove()
             return state.selectExpr("node", "greatest(value, 0D) AS value")
-        if depth:
-            products = np.pad(products, (1, 0))[:depth, :depth]
-            products[0] = products[:, 0] = [found[f"newest{back}"] for back in range(depth)]
-            mix = _least_squares(products, np.array([found[f"change{back}"] for back in range(depth)]))
+        products = np.pad(products, (1, 0))[:depth, :depth]
+        products[0] = products[:, 0] = [found[f"newest{back}"] for back in range(depth)]
+        mix = _least_squares(products, np.array([found[f"change{back}"] for back in range(depth)]))
     raise ConvergenceError(f"values still change after {max_rounds} rounds")
 
 
-def _round(state: DataFrame, mix: np.ndarray, nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _flows(values: DataFrame, links: DataFrame) -> DataFrame:
+    copies = values.selectExpr("node AS source", "value", "explode(sequence(0, salts - 1)) AS salt")
+    return copies.join(links, ["source", "salt"]).selectExpr("target AS node", "weight * value AS value", "salts")
+
+
+def _gathered(flows: DataFrame) -> DataFrame:
+    return flows.groupBy("node").agg(F.expr("sum(value) AS value"), F.expr("max(salts) AS salts"))
+
+
+def _round(state: DataFrame, mix: np.ndarray, links: DataFrame) -> DataFrame:
     """Take the steps of one round. `history` holds how each round's value and change differed from the last's."""
     shares = F.from_json(F.lit(str(mix.tolist())), "array<double>")
     terms = F.zip_with("history.value", shares, lambda difference, share: difference * share)
@@ -65,17 +79,14 @@ def _round(state: DataFrame, mix: np.ndarray, nodes: DataFrame, links: DataFrame
 
     values = state.selectExpr("node", "start AS value", "salts")
     for _ in range(_STEPS_PER_ROUND):
-        copies = values.selectExpr("node", "value", "explode(sequence(0, salts - 1)) AS salt")
-        flows = copies.join(links, ["node", "salt"]).selectExpr("target", "weight * value", "0")
-        values = nodes.union(flows).groupBy("node").agg(F.expr("sum(value) AS value"), F.expr("max(salts) AS salts"))
+        values = _gathered(_flows(values, links))
 
     newest = "struct(reached - value AS value, reached - start - change AS change)"
-    return state.join(values.selectExpr("node", "value AS reached"), "node").selectExpr(
-        "node",
-        "salts",
-        f"if(change IS NULL, history, slice(array_prepend(history, {newest}), 1, {_MAX_HISTORY})) AS history",
-        "reached AS value",
-        "reached - start AS change",
+    history = f"slice(array_prepend(history, {newest}), 1, {_MAX_HISTORY}) AS history"
+    return (
+        state.join(values.selectExpr("node", "value AS carried"), "node", "left")
+        .withColumn("reached", F.expr("gain + coalesce(carried, 0D)"))
+        .selectExpr("node", "salts", "gain", history, "reached AS value", "reached - start AS change")
     )
 
 
