@@ -3,11 +3,9 @@
 They give digests in place of long texts and ids, so that two runs can be compared cheaply.
 """
 
-import hashlib
 from collections.abc import Callable
 from importlib.resources import files
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,15 +59,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
-
-    def digests(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
     model = vocabulary_path(SENTENCE_PIECE_MODEL, tokenizer_dir)
-    return decode_ids(encode_texts(_texts(spark, data_dir), model), model).select(
+    return encode_texts(_texts(spark, data_dir), model, round_trip=True).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("ids").alias("ids_sha256"),
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

@@ -33,12 +33,14 @@ _CHUNKS_AT_ONCE = 50_000
 
 
 def encode_texts(
-    docs: DataFrame, model_path: str | Path, framed: bool = True, block_bytes: int = 32 << 20
+    docs: DataFrame, model_path: str | Path, framed: bool = True, block_bytes: int = 32 << 20, round_trip: bool = False
 ) -> DataFrame:
     """Return `doc_id` and `ids`: exactly what the sentencepiece library gives for each whole text.
 
-    `framed` adds the begin and end ids. `block_bytes` bounds a task's memory and affects no result.
-    A model with pieces that cross into the next word is refused.
+    `ids` holds little-endian unsigned 32-bit numbers, and `framed` adds the begin and end ids.
+    `round_trip` adds `text` as `decode_ids` would, without a second Python worker for each task.
+    `block_bytes` bounds a task's memory and affects no result. A model with pieces that cross into
+    the next word is refused.
 
     A null text is empty, and broken UTF-8 becomes U+FFFD. Each row is encoded, also if its id is
     null or repeated. Other columns are left out. A text longer than a block is a block of its own.
@@ -51,7 +53,7 @@ def encode_texts(
         raise ValueError(f"the pieces of {model_path} can cross white space, so its words cannot be encoded apart")
     frame = [[mark] if framed and mark >= 0 else [] for mark in (processor.bos_id(), processor.eos_id())]
     context = docs.sparkSession.sparkContext
-    normaliser = context.broadcast(processor)
+    library = context.broadcast(processor)
     segmenter = context.broadcast(SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
@@ -59,13 +61,14 @@ def encode_texts(
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in blocks.text_blocks(batches, block_bytes):
-            yield blocks.messages(_split_block(number, block, normaliser.value, n_buckets))
+            yield blocks.messages(_split_block(number, block, library.value, n_buckets))
 
     def segment(received: pa.Table) -> pa.Table:
         return received if received["bucket"][0].as_py() < 0 else _segment_bucket(received, segmenter.value)
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _join_block(pa.Table.from_batches(batches), *frame)
+        for batch in _join_block(pa.Table.from_batches(batches), *frame):
+            yield batch.append_column("text", _decode(batch["ids"], library.value)) if round_trip else batch
         blocks.release_memory()
 
     # A fixed order makes a task that runs again, after an executor is lost, form the same blocks.
@@ -75,7 +78,7 @@ def encode_texts(
         .groupBy("bucket")
         .applyInArrow(segment, blocks.MESSAGES)
         .groupBy("block")
-        .applyInArrow(join_back, "doc_id bigint, ids array<int>")
+        .applyInArrow(join_back, "doc_id bigint, ids binary" + (", text string" if round_trip else ""))
     )
 
 
@@ -87,14 +90,17 @@ def decode_ids(rows: DataFrame, model_path: str | Path) -> DataFrame:
     processor = rows.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_file=str(model_path)))
 
     def decode(ids: pa.Array) -> pa.Array:
-        blocks.release_memory()
-        lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
-        return pa.array((processor.value.decode(row) if row else "" for row in lists), pa.string())
+        return _decode(ids, processor.value)
 
     decoded = set_aside(rows, ids="ids").withColumn("text", F.arrow_udf(decode, "string")("ids"))
     return bring_back(decoded, rows, "text")
 
 
+def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    lists = (np.frombuffer(row.as_py() or b"", "<u4").tolist() for row in ids)
+    return pa.array((processor.decode(row) if row else "" for row in lists), pa.string())
+
+
 def _chunks(texts: pa.ChunkedArray, normaliser: SentencePieceProcessor) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All chunks of the normalised texts, with spaces for markers, and the number of chunks in each text."""
     joined, offsets = bytearray(), [0]
@@ -170,7 +176,6 @@ def _join_block(received: pa.Table, begin: list[int], end: list[int]) -> Iterato
         bounds = per_chunk.offsets.to_numpy()[offsets - offsets[0]]
         places = np.column_stack([bounds[:-1], bounds[1:]])[:, [bool(begin), bool(end)]]
         ids = np.insert(per_chunk.values.to_numpy(), places.ravel(), np.tile(begin + end, len(places)))
-        framed_bounds = (bounds + len(begin + end) * np.arange(len(bounds))).astype(np.int32)
-        yield pa.record_batch(
-            {"doc_id": pa.array(doc_ids[part], mask=is_null[part]), "ids": pa.ListArray.from_arrays(framed_bounds, ids)}
-        )
+        framed_bounds = bounds + len(begin + end) * np.arange(len(bounds))
+        per_text = blocks.byte_strings(ids.astype("<u4"), 4 * framed_bounds).cast(pa.binary())
+        yield pa.record_batch({"doc_id": pa.array(doc_ids[part], mask=is_null[part]), "ids": per_text})

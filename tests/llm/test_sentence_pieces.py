@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -9,8 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize(("framed", "block_bytes"), [(True, 3000), (False, 1 << 25)])
-def test_ids_and_decoded_texts_equal_the_library(spark, piece_model_path, framed, block_bytes):
+@pytest.mark.parametrize(("framed", "block_bytes", "round_trip"), [(True, 3000, True), (False, 1 << 25, False)])
+def test_ids_and_decoded_texts_equal_the_library(spark, piece_model_path, framed, block_bytes, round_trip):
     draw = random.Random(6)
     parts = [" ", " ", "  ", " " * 17, "▁", "\n", "\t", "the", "ing", "é", "😀", ".", "1", "\x00", "�"]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)]
@@ -18,12 +19,13 @@ def test_ids_and_decoded_texts_equal_the_library(spark, piece_model_path, framed
 
     library = SentencePieceProcessor(model_file=piece_model_path)
     encoded = [(doc_id, library.encode(text or "", add_bos=framed, add_eos=framed)) for doc_id, text in rows]
-    result = decode_ids(encode_texts(documents(spark, rows), piece_model_path, framed, block_bytes), piece_model_path)
-    assert rows_of(result) == in_order((doc_id, ids, library.decode(ids) or "") for doc_id, ids in encoded)
+    expected = in_order((id_, np.array(ids, "<u4").tobytes(), library.decode(ids) or "") for id_, ids in encoded)
+    result = encode_texts(documents(spark, rows), piece_model_path, framed, block_bytes, round_trip)
+    assert rows_of(result if round_trip else decode_ids(result, piece_model_path)) == expected
 
 
 def test_null_ids_decode_as_nothing(spark, piece_model_path):
-    rows = spark.sql("SELECT CAST(NULL AS array<int>) AS ids, 'old' AS text, 1 AS aside")
+    rows = spark.sql("SELECT CAST(NULL AS binary) AS ids, 'old' AS text, 1 AS aside")
     assert rows_of(decode_ids(rows, piece_model_path)) == [(None, 1, "")]
 
 
