@@ -56,16 +56,17 @@ def _with_block(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn(BLOCK, F.shiftright("first_offset", _BLOCK_BITS))
 
 
-def _stretches(messages: DataFrame, detailed_pages: DataFrame) -> DataFrame:
-    """Sum the log into one row per page, but one per message on the `detailed_pages`.
+def _stretches(messages: DataFrame, divided_pages: DataFrame, part: str) -> DataFrame:
+    """Sum the log into one row per page, but on the `divided_pages` into one per value of `part`.
 
-    Arrival time never falls within a partition, so a row's extreme times are those of its ends.
+    `part` is an expression over a message and its row of `divided_pages`. Arrival time never falls
+    within a partition, so a row's extreme times are those of its ends.
     """
     keys = [*PARTITION, "page"]
     paged = _with_page(messages.select(*POSITION, "arrival_ts"), "msg_offset")
     return (
-        join_lookup(paged, detailed_pages.selectExpr(*keys, "true AS detailed"), keys, "left")
-        .groupBy(*keys, F.expr("if(detailed, msg_offset, NULL) AS single"))
+        join_lookup(paged, divided_pages, keys, "left")
+        .groupBy(*keys, F.expr(part).alias("part"))
         .agg(
             F.expr("min(msg_offset) AS first_offset"),
             F.expr("max(msg_offset) AS last_offset"),
@@ -73,7 +74,7 @@ def _stretches(messages: DataFrame, detailed_pages: DataFrame) -> DataFrame:
             F.expr("max(arrival_ts) AS last_ts"),
             F.expr("count(*) AS messages"),
         )
-        .drop("page", "single")
+        .drop("page", "part")
     )
 
 
@@ -83,12 +84,14 @@ def with_backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
     The partition's retained range comes along as `from_offset` and `until_offset`, null if it is empty.
 
     Joining readers to messages would multiply the log by the number of readers. Instead the log
-    is summed into pages, with single messages kept only on the pages where a reader stands, and
-    one backward running total serves all readers.
+    is summed into pages, each cut where a reader stands, and one backward running total serves
+    all readers. That leaves at most one row per page and one per distinct position.
     """
     marks = positions.selectExpr(*PARTITION, "next_offset", "next_offset AS first_offset", "0L AS messages").distinct()
-    marked_pages = _with_page(positions, "next_offset").select(*PARTITION, "page").distinct()
-    stretches = materialize(_stretches(messages, marked_pages), "pages")
+    cuts = F.collect_set("next_offset").alias("cuts")
+    cut_pages = _with_page(positions, "next_offset").groupBy(*PARTITION, "page").agg(cuts)
+    cuts_passed = "array_size(filter(cuts, cut -> cut <= msg_offset))"
+    stretches = materialize(_stretches(messages, cut_pages, cuts_passed), "pages")
     retained = stretches.groupBy(*PARTITION).agg(
         F.expr("min(first_offset) AS from_offset"), F.expr("max(last_offset) + 1 AS until_offset")
     )
@@ -115,7 +118,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) <= max(msg_offset) - min(msg_offset) AS has_hole"))
         .where("has_hole")
     )
-    stretches = _with_block(_stretches(messages, materialize(pages_with_holes, "pages")))
+    each_message = "if(has_hole, msg_offset, NULL)"
+    stretches = _with_block(_stretches(messages, materialize(pages_with_holes, "pages"), each_message))
     return (
         with_previous(stretches, PARTITION, ["first_offset"], ["last_offset", "last_ts"])
         .where("first_offset > previous.last_offset + 1")
