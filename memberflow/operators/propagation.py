@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from memberflow.errors import ConvergenceError
-from memberflow.operators.joins import Lookup
+from memberflow.operators.joins import Lookup, shuffle_partitions
 from memberflow.workspace import WorkingTable
 
 _STEPS_PER_ROUND = 8
@@ -22,6 +22,8 @@ _MAX_HISTORY = 100
 # The edges that leave a hub are joined in shares of about this many.
 _EDGES_PER_SALT = 100_000
 
+_LINK_KEY = ["source", "salt"]
+
 
 def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_rounds: int = 2000) -> DataFrame:
     """Rows of (node, value) with value(target) = base(target) + the sum of weight * value(source).
@@ -29,6 +31,9 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
     `edges` has (source, target, weight) and `base` has (node, value) for every node. Nothing may
     be negative, and walks must die out. A node that no base value reaches stays at exactly 0.
     Rounds end when no value changes by more than `tolerance` of itself.
+
+    The edges are shuffled and sorted once, and stay cached that way, so a step moves only values.
+    A lost part of the cache is rebuilt from a table in shared storage.
     """
     hub_table, edge_table, node_table = (WorkingTable(base.sparkSession, name) for name in ("hubs", "edges", "nodes"))
     degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr(f"count(*) DIV {_EDGES_PER_SALT} + 1 AS salts"))
@@ -41,20 +46,30 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
     links = edge_table.write(with_salts(salted, "target").drop("node"))
     nodes = node_table.write(with_salts(base, "node").select("node", "value", "salts"))
 
+    links = links.repartition(shuffle_partitions(links), *_LINK_KEY).sortWithinPartitions(*_LINK_KEY).persist()
+    try:
+        # The planner learns how a cache is partitioned only once it has been filled.
+        links.count()
+        return _iterate(nodes, links, node_table, tolerance, max_rounds)
+    finally:
+        links.unpersist()
+        hub_table.remove()
+        edge_table.remove()
+
+
+def _iterate(nodes: DataFrame, links: DataFrame, table: WorkingTable, tolerance: float, max_rounds: int) -> DataFrame:
     # What the base values add during a round is the same in every round, and is the result of the first.
     gains = nodes
     for _ in range(_STEPS_PER_ROUND - 1):
         gains = _gathered(_flows(gains, links).union(nodes))
     no_history = "CAST(array() AS array<struct<value: double, change: double>>) AS history"
-    state = node_table.write(gains.selectExpr("*", "value AS gain", "value AS change", no_history))
+    state = table.write(gains.selectExpr("*", "value AS gain", "value AS change", no_history))
 
     products, mix = np.empty((0, 0)), np.empty(0)
     for number in range(1, max_rounds):
         depth, sums = min(number, _MAX_HISTORY), Observation()
-        state = node_table.write(_round(state, mix, links).observe(sums, *_global_sums(depth, tolerance)))
+        state = table.write(_round(state, mix, links).observe(sums, *_global_sums(depth, tolerance)))
         if not (found := sums.get)["unsettled"]:
-            hub_table.remove()
-            edge_table.remove()
             return state.selectExpr("node", "greatest(value, 0D) AS value")
         products = np.pad(products, (1, 0))[:depth, :depth]
         products[0] = products[:, 0] = [found[f"newest{back}"] for back in range(depth)]
@@ -64,7 +79,7 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
 
 def _flows(values: DataFrame, links: DataFrame) -> DataFrame:
     copies = values.selectExpr("node AS source", "value", "explode(sequence(0, salts - 1)) AS salt")
-    return copies.join(links, ["source", "salt"]).selectExpr("target AS node", "weight * value AS value", "salts")
+    return copies.join(links, _LINK_KEY).selectExpr("target AS node", "weight * value AS value", "salts")
 
 
 def _gathered(flows: DataFrame) -> DataFrame:
