@@ -20,9 +20,9 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _ROUTED_AT_ONCE = 1 << 14
 
-# Shards aim for a size between these, and each is known from at least so many sampled fingerprints.
+# Shards aim for a size between these, and each is known from so many sampled fingerprints.
 _MIN_SHARD, _MAX_SHARD = 256, 1 << 19
-_MIN_LEAF_SAMPLES = 16
+_MIN_LEAF_SAMPLES, _MAX_LEAF_SAMPLES = 16, 64
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -43,8 +43,8 @@ def near_copies(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of at most `max_distance` bits.
 
-    No link is missed. The trees' upper levels are fitted on at most `sample_size` fingerprints,
-    which affects the balance of the work and never the result.
+    No link is missed. The trees' upper levels are fitted on about 64 fingerprints per shard, and on
+    at most `sample_size` in all. The sample affects the balance of the work and never the result.
 
     Returns every row without its text, with `fingerprint` and `component_id`, the smallest id in
     its group; these replace input columns of the same names. Null and empty texts form a group.
@@ -87,11 +87,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, sample_size: int
     if not 0 <= max_distance <= 64:
         raise ValueError("fingerprints differ in 0 to 64 bits")
     count = max(fingerprints.count(), 1)
-    is_drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(math.ceil(count / sample_size))) == 0
-    sample = _unsigned(fingerprints.where(is_drawn).select("fingerprint").limit(sample_size).toArrow())
     partitions = shuffle_partitions(fingerprints)
     shard_size = min(max(count // partitions, _MIN_SHARD), _MAX_SHARD)
-    leaf_samples = max(shard_size * len(sample) // count, _MIN_LEAF_SAMPLES)
+    stride = max(shard_size // _MAX_LEAF_SAMPLES, math.ceil(count / sample_size))
+    is_drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0
+    sample = _unsigned(fingerprints.where(is_drawn).select("fingerprint").limit(sample_size).toArrow())
+    leaf_samples = max(shard_size // stride, _MIN_LEAF_SAMPLES)
     metrics = tree_metrics(max_distance)
     shard_maps = [ShardMap(sample, own, leaf_samples) for own in metrics]
 

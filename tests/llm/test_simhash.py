@@ -80,6 +80,19 @@ def test_links_across_shards_connect_what_all_pairs_would(spark, sample_size):
     assert len(links) < len(all_close_pairs(points, 4)) / 3
 
 
+@pytest.mark.parametrize("count", [400, 40_000])
+def test_the_trees_are_fitted_on_a_few_fingerprints_per_shard(spark, monkeypatch, count):
+    sizes = []
+
+    def recording_map(sample, *settings):
+        sizes.append(len(sample))
+        return ShardMap(sample, *settings)
+
+    monkeypatch.setattr("memberflow.llm.simhash.ShardMap", recording_map)
+    spanning_links(spark.range(count).selectExpr("xxhash64(id) AS fingerprint"), 4)
+    assert 0 < max(sizes) < min(count / 3, 600)
+
+
 def test_groups_equal_a_comparison_of_all_documents(spark):
     originals = [prose(seed, 400) for seed in range(20)]
     edited = [f"{text} And {number} more." for number in range(3) for text in originals]
