@@ -2,7 +2,7 @@
 
 A row per word would be several times the size of the corpus. Instead, each block sends its distinct
 keys to hash buckets as compressed arrays, one row per bucket, and gets one row of answers from each.
-A key thus reaches its bucket once per block, however often the corpus repeats it.
+A key thus leaves a block once, however often the block repeats it. `exchange` carries the rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +18,15 @@ from pyspark import TaskContext
 MESSAGES = "block bigint, bucket bigint, payload binary"
 _MESSAGE_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "payload": pa.binary()})
 
+# A row can be a whole compressed block, so pages and row groups must be allowed to end after any row.
+TABLE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 _STRINGS_AT_ONCE = 50_000
 
 

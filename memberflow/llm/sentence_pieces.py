@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from memberflow.llm import blocks
 from memberflow.llm.documents import bring_back, set_aside, text_or_empty
+from memberflow.llm.exchange import Exchange, buckets_of
 
 _MARKER = "▁"
 
@@ -56,30 +57,27 @@ def encode_texts(
     library = context.broadcast(processor)
     segmenter = context.broadcast(SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER))
 
+    def segment(questions: pa.ChunkedArray, replies: pa.ChunkedArray | None) -> list[bytes]:
+        return _answers(questions, replies, segmenter.value)
+
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
-    n_buckets = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    exchange = Exchange(math.ceil(n_bytes / block_bytes), segment, _pooled_questions)
+    n_buckets = exchange.fan_out
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in blocks.text_blocks(batches, block_bytes):
             yield blocks.messages(_split_block(number, block, library.value, n_buckets))
 
-    def segment(received: pa.Table) -> pa.Table:
-        return received if received["bucket"][0].as_py() < 0 else _segment_bucket(received, segmenter.value)
-
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _join_block(pa.Table.from_batches(batches), *frame):
             yield batch.append_column("text", _decode(batch["ids"], library.value)) if round_trip else batch
         blocks.release_memory()
 
     # A fixed order makes a task that runs again, after an executor is lost, form the same blocks.
-    return (
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(split, blocks.MESSAGES)
-        .groupBy("bucket")
-        .applyInArrow(segment, blocks.MESSAGES)
-        .groupBy("block")
-        .applyInArrow(join_back, "doc_id bigint, ids binary" + (", text string" if round_trip else ""))
-    )
+    questions = texts.sortWithinPartitions("doc_id", "text").mapInArrow(split, blocks.MESSAGES)
+    columns = "doc_id bigint, ids binary" + (", text string" if round_trip else "")
+    return exchange.answers(questions).groupBy("block").applyInArrow(join_back, columns)
 
 
 def decode_ids(rows: DataFrame, model_path: str | Path) -> DataFrame:
@@ -130,44 +128,72 @@ def _split_block(
     """A block's distinct chunks for each bucket, and its positions in a negative bucket of their own."""
     chunk_counts, codes, distinct = _coded_chunks(block["text"], normaliser)
     blocks.release_memory()
-    buckets = (blocks.string_hashes(distinct) % n_buckets).astype(np.uint32)
+    buckets = buckets_of(blocks.string_hashes(distinct), n_buckets).astype(np.uint32)
 
     doc_ids = block["doc_id"].fill_null(0).to_numpy()
     yield number, -1 - number, blocks.pack(doc_ids, block["doc_id"].is_null().to_numpy(), chunk_counts, codes, buckets)
+    for bucket, question in _questions(distinct, buckets):
+        yield number, bucket, question
+
+
+def _questions(distinct: pa.Array, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = np.argsort(buckets, kind="stable")
     for bucket, part in blocks.runs(buckets[order]):
         asked = distinct.take(order[part]).to_numpy(zero_copy_only=False)
         sizes = np.fromiter(map(len, asked), np.uint32)
-        yield number, bucket, blocks.pack(sizes, np.frombuffer(b"".join(asked), np.uint8))
+        yield bucket, blocks.pack(sizes, np.frombuffer(b"".join(asked), np.uint8))
+
+
+def _asked(questions: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of some questions one after another, and the offsets of the questions."""
+    sizes, data = zip(*map(blocks.unpack, questions))
+    chunks = blocks.byte_strings(np.concatenate(data), blocks.offsets_of(np.concatenate(sizes))).dictionary_encode()
+    blocks.release_memory()
+    return chunks, blocks.offsets_of([len(part) for part in sizes])
+
+
+def _pooled_questions(questions: pa.ChunkedArray, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Ask for each distinct chunk of some questions once, in order of hash."""
+    distinct = _asked(questions)[0].dictionary
+    hashes = blocks.string_hashes(distinct)
+    order = np.argsort(hashes, kind="stable")
+    return _questions(distinct.take(order), buckets_of(hashes[order], n_buckets))
 
 
 def _id_lists(counts: np.ndarray, ids: np.ndarray) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(blocks.offsets_of(counts), ids)
 
 
-def _segment_bucket(questions: pa.Table, segmenter: SentencePieceProcessor) -> pa.Table:
-    """Segment each distinct chunk of a bucket once, and answer every block with the ids of its own."""
-    sizes, data = zip(*map(blocks.unpack, questions["payload"]))
-    asked = blocks.byte_strings(np.concatenate(data), blocks.offsets_of(np.concatenate(sizes))).dictionary_encode()
-    blocks.release_memory()
+def _segmented(chunks: pa.Array, segmenter: SentencePieceProcessor) -> pa.LargeListArray:
     parts = []
-    for start in range(0, len(asked.dictionary), _CHUNKS_AT_ONCE):
-        lists = segmenter.encode(asked.dictionary[start : start + _CHUNKS_AT_ONCE].to_pylist(), num_threads=1)
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        lists = segmenter.encode(chunks[start : start + _CHUNKS_AT_ONCE].to_pylist(), num_threads=1)
         parts.append(_id_lists(np.fromiter(map(len, lists), np.int64), np.fromiter(chain(*lists), np.int32)))
-    table = pa.concat_arrays(parts)
+    return pa.concat_arrays(parts)
+
+
+def _answered(answers: pa.ChunkedArray, sort_keys: np.ndarray) -> pa.LargeListArray:
+    """The ids of chunks that were asked for in order of their `sort_keys`, back in the chunks' own order."""
+    lists = pa.chunked_array([_id_lists(*blocks.unpack(answer)) for answer in answers], pa.large_list(pa.int32()))
+    return lists.combine_chunks().take(np.argsort(np.argsort(sort_keys, kind="stable")))
+
 
-    offsets = blocks.offsets_of([len(part) for part in sizes])
+def _answers(
+    questions: pa.ChunkedArray, replies: pa.ChunkedArray | None, segmenter: SentencePieceProcessor
+) -> list[bytes]:
+    """Give each asker the ids of its chunks. A bucket segments each distinct one once; a relay has `replies`."""
+    asked, offsets = _asked(questions)
+    distinct = asked.dictionary
+    table = _segmented(distinct, segmenter) if replies is None else _answered(replies, blocks.string_hashes(distinct))
     answers = (table.take(asked.indices[start:end]) for start, end in zip(offsets, offsets[1:]))
-    payloads = [blocks.pack(pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()) for ids in answers]
-    return questions.drop_columns("payload").append_column("payload", pa.array(payloads, pa.binary()))
+    return [blocks.pack(pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()) for ids in answers]
 
 
 def _join_block(received: pa.Table, begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's distinct chunks back at the chunks' positions."""
-    positions, *answers = map(blocks.unpack, received.sort_by("bucket")["payload"])
-    doc_ids, is_null, chunk_counts, codes, buckets = positions
-    table = pa.chunked_array([_id_lists(*answer) for answer in answers], pa.large_list(pa.int32())).combine_chunks()
-    table = table.take(np.argsort(np.argsort(buckets, kind="stable")))
+    payloads = received.sort_by("bucket")["payload"]
+    doc_ids, is_null, chunk_counts, codes, buckets = blocks.unpack(payloads[0])
+    table = _answered(payloads[1:], buckets)
 
     chunk_offsets = blocks.offsets_of(chunk_counts)
     for _, part in blocks.runs(chunk_offsets[:-1] // _CHUNKS_AT_ONCE):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from memberflow.llm import blocks
 from memberflow.llm.documents import ROW_KEY, attach, bring_back, with_row_key, working_rows
+from memberflow.llm.exchange import Exchange, buckets_of
 from memberflow.workspace import WorkingTable
 
 _SEED_WORDS = 4
@@ -25,15 +26,6 @@ _SEED_WORDS = 4
 # What a bucket knows of a window: other blocks lack it, have it, or have it in an earlier document.
 _UNIQUE, _ELSEWHERE, _EARLIER = 0, 1, 2
 
-# A row is a whole compressed block, so pages and row groups must be allowed to end after any row.
-_BLOCK_TABLE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-}
-
 _BLOCKS = "block bigint, n_windows bigint, payload binary"
 _FINDINGS = "key_id bigint, key_hash bigint, longest_repeat bigint, removed array<struct<start: int, end: int>>"
 
@@ -89,19 +81,21 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     rows = with_row_key(working_rows(docs))
-    table = WorkingTable(docs.sparkSession, "passages", _BLOCK_TABLE_OPTIONS)
+    table = WorkingTable(docs.sparkSession, "passages", blocks.TABLE_OPTIONS)
     length = min(_SEED_WORDS, window_words)
     last_length = math.inf if max_words is None else max(max_words, window_words)
 
-    level = _whole_texts(rows.select(*ROW_KEY, F.col("text").cast("binary")), length, block_bytes)
-    while True:
+    def stored(level: DataFrame) -> tuple[DataFrame, int | None]:
         candidates = Observation()
-        level = table.write(level.observe(candidates, F.sum("n_windows").alias("count")))
-        if not candidates.get["count"] or length > last_length:
-            break
+        return table.write(level.observe(candidates, F.sum("n_windows").alias("count"))), candidates.get["count"]
+
+    level, n_windows = stored(_whole_texts(rows.select(*ROW_KEY, F.col("text").cast("binary")), length, block_bytes))
+    while n_windows and length <= last_length:
         next_length = min(2 * length, window_words) if length < window_words else 2 * length
-        n_buckets = math.ceil(candidates.get["count"] * 8 / block_bytes)
-        level, length = _next_level(level, length, next_length, n_buckets, length == window_words), next_length
+        exchange = Exchange(math.ceil(n_windows * 8 / block_bytes), _answers, _pooled_questions)
+        level, n_windows = stored(_next_level(level, length, next_length, exchange, length == window_words))
+        exchange.remove()
+        length = next_length
 
     findings = table.write(level.mapInArrow(_findings, _FINDINGS).dropDuplicates(ROW_KEY))
     cut = F.arrow_udf(_cut_texts, "struct<text: binary, n_words: bigint>")(F.col("text").cast("binary"), "removed")
@@ -173,8 +167,9 @@ def _whole_texts(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(split_all, _BLOCKS)
 
 
-def _next_level(level: DataFrame, length: int, next_length: int, n_buckets: int, removes: bool) -> DataFrame:
+def _next_level(level: DataFrame, length: int, next_length: int, exchange: Exchange, removes: bool) -> DataFrame:
     """Find which windows of `length` repeat, and keep the passages in which they leave room for longer ones."""
+    n_buckets = exchange.fan_out
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,17 +180,15 @@ def _next_level(level: DataFrame, length: int, next_length: int, n_buckets: int,
     def advance(own: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(*blocks.unpack(own["payload"][0]))
         if answers.num_rows:
-            verdicts = np.concatenate([blocks.unpack(answer)[0] for answer in answers.sort_by("bucket")["payload"]])
-            block = _survivors(block, verdicts, length, next_length, removes)
+            block = _survivors(block, _verdicts(answers.sort_by("bucket")["payload"]), length, next_length, removes)
         return pa.table(block.as_row(own["block"][0].as_py(), next_length))
 
-    asked = level.where("n_windows > 0").mapInArrow(ask, blocks.MESSAGES)
-    answered = asked.groupBy("bucket").applyInArrow(_answers, blocks.MESSAGES)
+    answered = exchange.answers(level.where("n_windows > 0").mapInArrow(ask, blocks.MESSAGES))
     return level.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(advance, _BLOCKS)
 
 
 def _questions(block: _Block, length: int, n_buckets: int, removes: bool) -> Iterator[tuple[int, bytes]]:
-    """A block's distinct names by bucket, as differences; and where it matters, the first id with each."""
+    """A block's distinct names by bucket; and where it matters, the first id with each."""
     passages, _, names = block.windows(length)
     if removes:
         names, groups = np.unique(names, return_inverse=True)
@@ -203,21 +196,43 @@ def _questions(block: _Block, length: int, n_buckets: int, removes: bool) -> Ite
     else:
         names.sort()
         names, first_ids = names[blocks.run_bounds(names)[:-1]], block.key_id[:0]
-    buckets = (names >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    for bucket, part in blocks.runs(buckets):
+    return _by_bucket(names, first_ids, n_buckets)
+
+
+def _by_bucket(names: np.ndarray, first_ids: np.ndarray, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Sorted names travel as differences, which pack better."""
+    for bucket, part in blocks.runs(buckets_of(names, n_buckets)):
         yield bucket, blocks.pack(np.diff(names[part], prepend=np.uint64(0)), first_ids[part])
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """Tell each block what the other blocks have of the names that it sent to this bucket."""
-    differences, first_ids = zip(*map(blocks.unpack, questions["payload"]))
-    names, first_ids = np.concatenate([np.cumsum(part) for part in differences]), np.concatenate(first_ids)
+def _asked(questions: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The names and first ids of some questions one after another, and the offsets of the questions."""
+    differences, first_ids = zip(*map(blocks.unpack, questions))
+    names = np.concatenate([np.cumsum(part) for part in differences])
+    return names, np.concatenate(first_ids), blocks.offsets_of([len(part) for part in differences])
+
+
+def _pooled_questions(questions: pa.ChunkedArray, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    """What one block with the documents of all the askers would ask."""
+    names, first_ids, _ = _asked(questions)
+    names, groups = np.unique(names, return_inverse=True)
+    return _by_bucket(names, _first_ids(first_ids, groups, len(names)) if len(first_ids) else first_ids, n_buckets)
+
+
+def _answers(questions: pa.ChunkedArray, replies: pa.ChunkedArray | None) -> Iterator[bytes]:
+    """Tell each asker what the others have of its names: those here, and by the `replies` those further off."""
+    names, first_ids, offsets = _asked(questions)
     _, groups, counts = np.unique(names, return_inverse=True, return_counts=True)
     verdicts = np.where(counts[groups] > 1, _ELSEWHERE, _UNIQUE).astype(np.uint8)
     if len(first_ids):
         verdicts[_first_ids(first_ids, groups, len(counts))[groups] < first_ids] = _EARLIER
-    parts = np.split(verdicts, np.cumsum([len(part) for part in differences[:-1]], dtype=np.int64))
-    return questions.drop_columns("payload").append_column("payload", pa.array(map(blocks.pack, parts), pa.binary()))
+    if replies is not None:
+        verdicts = np.maximum(verdicts, _verdicts(replies)[groups])
+    return map(blocks.pack, np.split(verdicts, offsets[1:-1]))
+
+
+def _verdicts(answers: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([blocks.unpack(answer)[0] for answer in answers])
 
 
 def _survivors(block: _Block, verdicts: np.ndarray, length: int, next_length: int, removes: bool) -> _Block:
