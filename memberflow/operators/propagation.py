@@ -22,8 +22,6 @@ _MAX_HISTORY = 100
 # The edges that leave a hub are joined in shares of about this many.
 _EDGES_PER_SALT = 100_000
 
-_LINK_KEY = ["source", "salt"]
-
 
 def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_rounds: int = 2000) -> DataFrame:
     """Rows of (node, value) with value(target) = base(target) + the sum of weight * value(source).
@@ -33,11 +31,13 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
     Rounds end when no value changes by more than `tolerance` of itself.
 
     The edges are shuffled and sorted once, and stay cached that way, so a step moves only values.
-    A lost part of the cache is rebuilt from a table in shared storage.
+    It moves them once, or twice if there are hubs to split. A lost part of the cache is rebuilt
+    from a table in shared storage.
     """
     hub_table, edge_table, node_table = (WorkingTable(base.sparkSession, name) for name in ("hubs", "edges", "nodes"))
     degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr(f"count(*) DIV {_EDGES_PER_SALT} + 1 AS salts"))
-    hubs = Lookup(hub_table.write(degrees.where("salts > 1")), ["node"])
+    hub_rows = hub_table.write(degrees.where("salts > 1"))
+    hubs = Lookup(hub_rows, ["node"])
 
     def with_salts(rows: DataFrame, node: str) -> DataFrame:
         return hubs.join_to(rows.withColumn("node", F.col(node)), "left").fillna(1, ["salts"])
@@ -46,7 +46,10 @@ def settle(edges: DataFrame, base: DataFrame, *, tolerance: float = 1e-11, max_r
     links = edge_table.write(with_salts(salted, "target").drop("node"))
     nodes = node_table.write(with_salts(base, "node").select("node", "value", "salts"))
 
-    links = links.repartition(shuffle_partitions(links), *_LINK_KEY).sortWithinPartitions(*_LINK_KEY).persist()
+    # Without a salt in the key, the sums of one step already lie where the next step joins them.
+    key = ["source"] if hub_rows.isEmpty() else ["source", "salt"]
+    links = links.select(*key, "target", "weight", "salts")
+    links = links.repartition(shuffle_partitions(links), *key).sortWithinPartitions(*key).persist()
     try:
         # The planner learns how a cache is partitioned only once it has been filled.
         links.count()
@@ -78,8 +81,10 @@ def _iterate(nodes: DataFrame, links: DataFrame, table: WorkingTable, tolerance:
 
 
 def _flows(values: DataFrame, links: DataFrame) -> DataFrame:
-    copies = values.selectExpr("node AS source", "value", "explode(sequence(0, salts - 1)) AS salt")
-    return copies.join(links, _LINK_KEY).selectExpr("target AS node", "weight * value AS value", "salts")
+    every_salt = ["explode(sequence(0, salts - 1)) AS salt"] if "salt" in links.columns else []
+    copies = values.selectExpr("value", "node AS source", *every_salt)
+    joined = copies.join(links.hint("merge"), copies.columns[1:])
+    return joined.selectExpr("target AS node", "weight * value AS value", "salts")
 
 
 def _gathered(flows: DataFrame) -> DataFrame:
