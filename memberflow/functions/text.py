@@ -1,5 +1,7 @@
 """Decoding, splitting and scrubbing the text of log lines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def repair_user_name(name: Column) -> Column:
     return F.replace(name, F.lit("\n"))
 
 
+def is_one_of(expression: str, texts: Iterable[str | None]) -> Column:
+    """Like `Column.isin` as a filter, but without one call to the JVM per text. Hex needs no escaping."""
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS string)" for text in texts if text is not None)
+    return F.expr(f"{expression} IN ({literals})") if literals else F.lit(False)
+
+
 def fingerprint(value: Column) -> Column:
     """A SHA-256 digest: stands in for long or private content where only equality matters."""
     return F.sha2(value, 256)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memberflow.functions.text import is_one_of
 from memberflow.operators.joins import join_lookup
 
 # Up to this many uids are named one by one in a lookup.
@@ -17,7 +18,7 @@ def member_uids(members: DataFrame) -> DataFrame:
 def members_for(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Enough of the member table to judge `rows`. If they have few uids, only those are read from its source."""
     uids = [row.uid for row in rows.select("uid").distinct().take(_MAX_LISTED_UIDS + 1)]
-    return members if len(uids) > _MAX_LISTED_UIDS else members.where(F.col("uid").isin(uids))
+    return members if len(uids) > _MAX_LISTED_UIDS else members.where(is_one_of("uid", uids))
 
 
 def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:

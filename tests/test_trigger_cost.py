@@ -77,6 +77,13 @@ def test_only_the_candidates_are_looked_up_in_the_member_database(spark, tmp_pat
     assert (rows_of(found), scanned_rows(spark, found)) == ([("o'b",)], 1)
 
 
+@pytest.mark.parametrize("uids", [[], [None], ["", "a\\", "${a}", "用户", None]])
+def test_candidates_match_members_exactly_whatever_their_characters(spark, uids):
+    members = frame(spark, [(uid,) for uid in ("", "a", "a\\", "${a}", "用户", None)], uid="string")
+    found = members_for(frame(spark, [(uid,) for uid in uids], uid="string"), members)
+    assert rows_of(found) == sorted((uid,) for uid in uids if uid is not None)
+
+
 def test_the_dictionary_is_cached_while_a_stream_runs(spark, make_tables, tmp_path, monkeypatch):
     seen, changes = [], EventCounter.changes
 
