@@ -27,13 +27,17 @@ SEQUENCE_TOKENS = 1024
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of the known shapes' spans, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the known shapes' spans, and all spans.
+
+    A span is a whole match, so that of an assignment begins at its name.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.match_start, span.end))
+        return F.array_join(entries, ",")
 
     return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",

@@ -38,14 +38,15 @@ RANDOM = "random"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _CANDIDATE = Shape(RANDOM, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{20,}}")
 
-_SPAN_FIELDS = ("kind", "start", "end", "byte_start", "byte_end")
+_SPAN_FIELDS = ("kind", "start", "end", "byte_start", "byte_end", "match_start")
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Add `secrets`, an array of (kind, start, end, byte_start, byte_end) for each text.
+    """Add `secrets`, an array of (kind, start, end, byte_start, byte_end, match_start) for each text.
 
     `start` and `end` count code points, with the end excluded, and cover the secret itself: of an
-    assignment, its value. Spans are ordered by start, then as in `KNOWN_SHAPES`, then `random`.
+    assignment, its value. The whole match, with an assignment's name, runs from `match_start` to
+    `end`. Spans are ordered by where their matches start, then as in `KNOWN_SHAPES`, then `random`.
     Spans of different kinds may overlap.
 
     Every long token that fits an encoding goes through the randomness tests. It is of the kind
@@ -107,9 +108,10 @@ def _matches(shape: Shape, rank: int) -> Column:
             return let(
                 F.regexp_extract(matches[at], shape.pattern, shape.group) if shape.group else matches[at],
                 lambda value: F.struct(
-                    (end.chars - F.length(value)).alias("start"),
+                    (end.chars - F.length(matches[at])).alias("match_start"),
                     F.lit(rank).alias("rank"),
                     F.lit(shape.kind).alias("kind"),
+                    (end.chars - F.length(value)).alias("start"),
                     end.chars.alias("end"),
                     (end.bytes - F.length(value)).alias("byte_start"),
                     end.bytes.alias("byte_end"),

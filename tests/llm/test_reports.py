@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from memberflow.llm import queries
-from tests.llm.corpus import in_order, prose
+from tests.llm.corpus import ODD_TEXTS, in_order, prose
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_quality import plain_measures
-from tests.llm.test_secrets import known_spans
+from tests.llm.test_secrets import SHAPED, known_spans
 from tests.llm.test_simhash import all_close_pairs, lowest_reachable, plain_fingerprint
 from tests.llm.test_substring_dedup import kept_words
 from tests.support import rows_of
@@ -43,7 +43,7 @@ def test_reports_equal_their_sql(spark, sample_dir, report):
 
 def test_secret_spans(spark, sample_dir, sample):
     def expected(doc_id, text):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return doc_id, *counts, sha256(",".join(":".join(map(str, span)) for span in spans))
 
@@ -51,6 +51,17 @@ def test_secret_spans(spark, sample_dir, sample):
     assert [row[:5] for row in found] == [expected(*row) for row in sample]
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    # This credential is made up for the test.
+    texts = ['😀é my_Token" : "0000000000000000"', *SHAPED, *ODD_TEXTS]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)))
+
+    assert found[0][:6] == (0, 1, 0, 1, sha256("assign:6:32,hex:16:32"), "assign:6:32,hex:16:32")
+    listed = [",".join(":".join(map(str, span)) for span in known_spans(text, whole_matches=True)) for text in texts]
+    assert [row[4] for row in found] == list(map(sha256, listed))
+
+
 def test_repeated_passages(spark, sample_dir, sample):
     expected = [(doc_id, n, n - len(kept), sha256(" ".join(kept))) for doc_id, n, kept in kept_words(sample, 13)]
     assert [row[:4] for row in rows_of(queries.repeated_passages(spark, sample_dir))] == expected
