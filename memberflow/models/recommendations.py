@@ -6,14 +6,14 @@ every user's whole history. Recent views weigh more, because people work through
 
 import math
 from datetime import date
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.functions.time import DAY_SECONDS, DEFAULT_ZONE, midnight_second
 from memberflow.operators.archive import IS_USER, IS_VIEW, dated_rows
+from memberflow.operators.inner_products import largest_products
 from memberflow.operators.joins import join_lookup
 from memberflow.operators.ordering import BLOCK, split_busy_keys, with_running
 from memberflow.sources.tables import read_table
@@ -25,15 +25,12 @@ _HALF_WEIGHT_SECONDS = 7 * DAY_SECONDS
 
 _VIEWS_PER_BLOCK = 1_000_000
 
-# The model is asked for lists whose length is a power of this, so that users share a few requests.
-_LIST_GROWTH = 8
 
-
-def _numbered_users(seen: DataFrame, count: int) -> DataFrame:
-    """Each uid with a dense number, and how long a list must be so that `count` of its videos are unseen."""
-    users = seen.groupBy("uid").agg(F.expr(f"count(*) + {count} AS needed"))
+def _numbered_users(seen: DataFrame) -> DataFrame:
+    """Each uid with a dense number."""
+    users = seen.select("uid").distinct()
     hashed = users.selectExpr("*", "shiftrightunsigned(xxhash64(uid), 1) AS lot", f"shiftright(lot, 49) AS {BLOCK}")
-    return with_running(hashed, [], "lot", user_no=(F.sum, F.lit(1))).select("uid", "user_no", "needed")
+    return with_running(hashed, [], "lot", user_no=(F.sum, F.lit(1))).select("uid", "user_no")
 
 
 def _chart(seen: DataFrame) -> DataFrame:
@@ -43,18 +40,15 @@ def _chart(seen: DataFrame) -> DataFrame:
     return with_running(in_blocks, [], "video_id", chart_place=(F.sum, F.lit(1))).select("video_id", "chart_place")
 
 
-def _best_videos(ratings: DataFrame, users: DataFrame, factors: int) -> DataFrame:
-    """Rows of (user_no, chart_place, score): each user's `needed` best videos, or a few more."""
+def _best_videos(ratings: DataFrame, count: int, factors: int) -> DataFrame:
+    """Rows of (user_no, chart_place, place): each user's `count` best videos among those without a rating."""
     blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(ratings.count() / _VIEWS_PER_BLOCK))
     learner = ALS(userCol="user_no", itemCol="chart_place", implicitPrefs=True, alpha=_CONFIDENCE, rank=factors, seed=0)
     model = learner.setNumBlocks(blocks).setMaxIter(8).fit(ratings)
 
-    users = users.withColumn("tier", F.expr(f"ceil(log({_LIST_GROWTH}, needed + 0.5))"))
-    lists = (
-        model.recommendForUserSubset(users.where(f"tier = {row.tier}"), _LIST_GROWTH**row.tier)
-        for row in users.select("tier").distinct().collect()
-    )
-    return reduce(DataFrame.union, lists).selectExpr("user_no", "inline(recommendations) AS (chart_place, score)")
+    users, videos = model.userFactors.toDF("seeker", "features"), model.itemFactors.toDF("item", "features")
+    seen = ratings.selectExpr("int(user_no) AS seeker", "int(chart_place) AS item")
+    return largest_products(users, videos, seen, count).toDF("user_no", "chart_place", "place")
 
 
 def video_recommendations(
@@ -68,7 +62,7 @@ def video_recommendations(
 ) -> DataFrame:
     """Suggest ten unseen videos to each user, best first, from the views before the cutoff day.
 
-    Every video is scored for every user, in blocks, and only each user's best are kept.
+    They are the model's best in the whole catalogue. A video goes unscored only if it cannot be among them.
     """
     until = midnight_second(cutoff, zone)
     views = dated_rows(read_table(spark, data_dir, "user_actions")).where(
@@ -79,17 +73,10 @@ def video_recommendations(
     if seen.isEmpty():
         return seen.selectExpr("uid", "1 AS place", "video_id")
 
-    users, chart = materialize(_numbered_users(seen, count), "users"), materialize(_chart(seen), "chart")
+    users, chart = materialize(_numbered_users(seen), "users"), materialize(_chart(seen), "chart")
     numbered = join_lookup(join_lookup(seen, users, ["uid"], "inner"), chart, ["video_id"], "inner")
     ratings = materialize(numbered.select("user_no", "chart_place", "rating"), "ratings")
 
-    best_first = Window.partitionBy("user_no").orderBy(F.desc("score"), "chart_place")
-    chosen = (
-        _best_videos(ratings, users, factors)
-        .join(ratings, ["user_no", "chart_place"], "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= count)
-        .join(users, "user_no")
-        .selectExpr("uid", "place", "CAST(chart_place AS bigint)")
-    )
+    best = _best_videos(ratings, count, factors)
+    chosen = best.join(users, "user_no").selectExpr("uid", "place", "CAST(chart_place AS bigint)")
     return join_lookup(materialize(chosen, "chosen"), chart, ["chart_place"], "inner").drop("chart_place")

@@ -8,6 +8,8 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrameWriter
 
 from memberflow.definitions import with_terms
 from memberflow.functions.time import midnight_second
@@ -16,7 +18,8 @@ from memberflow.models.forecast import regional_order_forecast, typical_week
 from memberflow.models.propensity import purchase_propensity
 from memberflow.models.recommendations import video_recommendations
 from memberflow.models.segments import SHARES, user_segments
-from tests.support import DAY, MIDNIGHT, archive, line, messages, rows_of, run_sql, sql_rows
+from tests.support import DAY, MIDNIGHT, archive, line, messages, plan_of, rows_of, run_sql, sql_rows
+from tests.test_inner_products import plain_best
 
 CUTOFF = midnight_second(date(2024, 4, 15))
 IN_NEXT_FORTNIGHT = f"event_time >= {CUTOFF} AND event_time < {CUTOFF + 14 * DAY}"
@@ -141,6 +144,33 @@ def test_the_followers_of_a_hub_are_found_however_evenly_they_spread(spark, make
     assert sum(video == lessons[uid][3] for uid, _, video in suggested) > 5 * by_chart > 0
 
 
+def test_suggestions_are_the_models_best_without_pairing_all_users_and_videos(spark, make_tables, monkeypatch):
+    fit, write, fitted, plans = ALS.fit, DataFrameWriter.parquet, {}, []
+
+    def recording_fit(learner, ratings):
+        fitted.update(ratings=ratings, model=fit(learner, ratings))
+        return fitted["model"]
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(ALS, "fit", recording_fit)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    draw = random.Random(4)
+    seen = sorted({(f"u{user}", int(400 ** draw.random())) for user in range(200) for _ in range(8)})
+    view = {"event_key": "watchVideo", "event_time": CUTOFF - DAY}
+    views = [{**view, "uid": uid, "video_id": video} for uid, video in seen]
+    suggested = rows_of(video_recommendations(spark, make_tables(user_actions=archive(*views))))
+    assert plans and not [plan for plan in plans if "CartesianProduct" in plan or "Cross" in plan]
+
+    users, videos = dict(rows_of(fitted["model"].userFactors)), dict(rows_of(fitted["model"].itemFactors))
+    best = plain_best(users, videos, {row[:2] for row in rows_of(fitted["ratings"])}, 10)
+    viewers = Counter(video for _, video in seen)
+    chart = sorted(viewers, key=lambda video: (-viewers[video], video))
+    assert Counter(row[1:] for row in suggested) == Counter((place, chart[item - 1]) for _, item, place in best)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff"),
     [(purchase_propensity, CUTOFF), (video_recommendations, CUTOFF), (regional_order_forecast, CUTOFF + 7 * DAY)],
