Share one log read among take_over_service's counters

Symptom: take_over_service scanned the log five times, and its order, new-member and activity jobs each parsed and located the same messages.
Evidence: On 1,846,122 messages it read 9,800,215 rows in 141 stages and took 60.5 CPU seconds, about 40 of them in the four jobs' own scans.
Fix: The three counting jobs scan, parse and merge each batch together under one checkpoint, and still commit their own tables and offsets. With older state folders they go on from their committed offsets. Alerts keep their own read, which holds task memory down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 892 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.59 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3057 -> 2067 s, shuffle 4.49 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 22.28 -> 16.70 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 975 -> 906 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.59 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,8 +1,8 @@
 """Stored read positions, and the messages that a consumer still has to read."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -76,3 +76,30 @@ class Subscription:
         if self.topics is not None:
             messages = messages.where(F.col("topic").isin(*self.topics))
         return messages if self.offsets is None else _not_before(messages, self.offsets, "left")
+
+
+def select_for_all(messages: DataFrame, subscriptions: Mapping[str, Subscription]) -> DataFrame:
+    """The messages that any of the subscriptions selects, found in one join however many there are.
+
+    Each key names a new column, which tells how many times that subscription's `select` returns the message.
+    """
+    scopes, offsets, starts, times = [], [], [], {}
+    for name, subscription in subscriptions.items():
+        if subscription.is_fixed:
+            scope = _may_be_unread(subscription.offsets)
+        else:
+            scope = F.lit(True) if subscription.topics is None else F.col("topic").isin(*subscription.topics)
+        selected = "1"
+        if subscription.offsets is not None:
+            offsets.append(subscription.offsets.selectExpr(*PARTITION, f"next_offset AS {name}_from", f"1 AS {name}"))
+            starts += [F.expr(f"min({name}_from) AS {name}_from"), F.expr(f"sum({name}) AS {name}")]
+            if_unlisted = 0 if subscription.is_fixed else 1
+            selected = f"if({name}_from IS NULL OR msg_offset >= {name}_from, coalesce({name}, {if_unlisted}), 0)"
+        scopes.append(scope)
+        times[name] = F.when(scope, F.expr(selected)).otherwise(0)
+
+    rows = messages.where(reduce(or_, scopes))
+    if offsets:
+        listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offsets)
+        rows = join_lookup(rows, listed.groupBy(*PARTITION).agg(*starts), PARTITION, "left")
+    return rows.withColumns(times).where(" OR ".join(f"{name} > 0" for name in times)).select(*messages.columns, *times)

@@ -14,6 +14,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from threading import Event, Lock
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ _START_OFFSETS = Table("start_offsets", LEDGER.columns, LEDGER.key)
 _PROGRESS = Table("partition_progress", {"topic": "string", "partition_id": "bigint", "reached": "bigint"})
 
 
+class Reader(Protocol):
+    """A consumer, or several that run as one streaming query."""
+
+    job: LogJob
+    source: MessageSource
+
+    def start(self, every_seconds: int | None = None, *, single_batch: bool = False) -> StreamingQuery: ...
+
+    def advance(self, now: float | None = None, *, final: bool = False) -> None: ...
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A named reader that feeds a job from a source into a store.
@@ -70,13 +82,20 @@ class Consumer:
         `single_batch` says that the source hands over the rest of a finite input at once. A first
         run then closes its last results in the same commit, leaving nothing for `advance` to do.
         """
-        state = SavedState(self.spark, self.state_dir, self.store, f"{self.name}: {self.job!r}")
+        state = self.saved_state()
+        messages = self.source.stream(self.spark, self.subscribe(state))
+        commit_batch = partial(self._commit_batch, is_last=single_batch and state.is_new)
+        return start_query(self.job.prepare(messages), commit_batch, state, every_seconds)
+
+    def saved_state(self) -> SavedState:
+        return SavedState(self.spark, self.state_dir, self.store, f"{self.name}: {self.job!r}")
+
+    def subscribe(self, state: SavedState) -> Subscription:
+        """What the consumer reads for as long as `state` lasts. New state takes over the store first."""
         if state.is_new:
             self._fix_start(state)
         offsets = self.store.read(_START_OFFSETS) if self.store.notes["resumed"] else None
-        messages = self.source.stream(self.spark, Subscription(offsets, self.topics, self.store.notes["assigned"]))
-        commit_batch = partial(self._commit_batch, is_last=single_batch and state.is_new)
-        return start_query(self.job.prepare(messages), commit_batch, state, every_seconds)
+        return Subscription(offsets, self.topics, self.store.notes["assigned"])
 
     def advance(self, now: float | None = None, *, final: bool = False) -> None:
         """Commit what is due without a new message.
@@ -86,7 +105,7 @@ class Consumer:
         """
         if not isinstance(self.job, TimedJob):
             return
-        with self._writing, _temporary_cache() as cache:
+        with self._writing, temporary_cache() as cache:
             clock = Clock.of(self.store)
             if clock.latest == LONG_AGO:
                 return
@@ -100,7 +119,7 @@ class Consumer:
             if clock.reopened:
                 since = None if clock.was_complete == LONG_AGO else clock.was_complete - self.job.lookback
                 messages = already_read(self.spark, self.source, self.store, self.name, since)
-            batch = Batch(cache(self._merge(self.job.prepare(messages))), self.store, clock, cache)
+            batch = Batch(cache(merge(self.job.prepare(messages), self.job)), self.store, clock, cache)
             self.store.commit(self.job.changes(batch), clock=asdict(clock.served()))
 
     def _fix_start(self, state: SavedState) -> None:
@@ -117,8 +136,16 @@ class Consumer:
     def _commit_batch(self, prepared: DataFrame, batch_id: int, *, is_last: bool) -> None:
         if self.store.has_applied(BATCHES, batch_id):
             return
-        with self._writing, _temporary_cache() as cache:
-            rows = cache(self._merge(prepared))
+        with temporary_cache() as cache:
+            rows = cache(merge(prepared, self.job))
+            if not isinstance(self.job, TimedJob):
+                # The changes are written side by side, and would otherwise each start to fill the cache.
+                rows.count()
+            self.commit(rows, batch_id, is_last=is_last)
+
+    def commit(self, rows: DataFrame, batch_id: int, *, is_last: bool) -> None:
+        """Commit what a batch's merged rows do to the job's tables, together with its end offsets."""
+        with self._writing, temporary_cache() as cache:
             rejects = rows.where(IS_REJECTED)
             if self.strict and (reject := QUARANTINE.conform(rejects).first()) is not None:
                 raise DataQualityError(f"rejected message: {reject.asDict()}")
@@ -132,9 +159,6 @@ class Consumer:
                 clock = self._clock_after(clock, progress)
                 if is_last and clock.latest != LONG_AGO:
                     clock = clock.advanced(self.job.end_of_input(clock.latest))
-            else:
-                # The changes are written side by side, and would otherwise each start to fill the cache.
-                rows.count()
 
             # Reopened results wait for `advance`, so a run of such batches reads the log again only once.
             if not clock.reopened or self.job.lookback is None:
@@ -142,20 +166,6 @@ class Consumer:
                 clock = clock.served()
             self.store.commit_once(BATCHES, batch_id, changes, clock=asdict(clock))
 
-    def _merge(self, prepared: DataFrame) -> DataFrame:
-        """Merge prepared rows as `LogJob` describes."""
-        compared = [name for name in prepared.columns if name not in (*RECEIPT, *self.job.measures)]
-        apart = F.expr(f"if({IS_REJECTED} OR {self.job.kept_apart}, msg_offset, NULL) AS _apart")
-        measures = {"msg_offset": "max", "arrival_ts": "max", **self.job.measures}
-        aggregates = [
-            "count(*) AS messages",
-            "min(msg_offset) AS first_offset",
-            "unix_micros(min(arrival_ts)) AS first_arrival",
-            *(f"{function}({name}) AS {name}" for name, function in measures.items()),
-        ]
-        groups = prepared.groupBy(*PARTITION, "reject_reason", apart, *compared)
-        return groups.agg(*map(F.expr, aggregates)).drop("_apart")
-
     def _progress(self, rows: DataFrame, offsets: DataFrame) -> DataFrame:
         """One row for each partition that is assigned or has ever delivered, with what the batch brought of it."""
         delivered = rows.selectExpr(*PARTITION, "first_offset", "first_arrival", "unix_micros(arrival_ts) AS reached")
@@ -188,6 +198,21 @@ class Consumer:
         return clock.advanced(seen.slowest, seen.latest)
 
 
+def merge(prepared: DataFrame, job: LogJob) -> DataFrame:
+    """Merge prepared rows as `LogJob` describes."""
+    compared = [name for name in prepared.columns if name not in (*RECEIPT, *job.measures)]
+    apart = F.expr(f"if({IS_REJECTED} OR {job.kept_apart}, msg_offset, NULL) AS _apart")
+    measures = {"msg_offset": "max", "arrival_ts": "max", **job.measures}
+    aggregates = [
+        "count(*) AS messages",
+        "min(msg_offset) AS first_offset",
+        "unix_micros(min(arrival_ts)) AS first_arrival",
+        *(f"{function}({name}) AS {name}" for name, function in measures.items()),
+    ]
+    groups = prepared.groupBy(*PARTITION, "reject_reason", apart, *compared)
+    return groups.agg(*map(F.expr, aggregates)).drop("_apart")
+
+
 def already_read(
     spark: SparkSession, source: MessageSource, store: Store, consumer: str, since: int | None
 ) -> DataFrame:
@@ -204,7 +229,7 @@ def already_read(
 
 
 def run_consumers(
-    consumers: Sequence[Consumer],
+    consumers: Sequence[Reader],
     stop: Event,
     every_seconds: int | None = None,
     clock: Callable[[], float] | None = None,
@@ -224,7 +249,7 @@ def run_consumers(
             consumer.advance(clock() - (consumer.source.lag_seconds or 0) if clock and is_idle else None)
         return final and all(caught_up)
 
-    with _temporary_cache() as cache, ExitStack() as if_a_start_fails:
+    with temporary_cache() as cache, ExitStack() as if_a_start_fails:
         queries = []
         for consumer in consumers:
             if not single_batch:
@@ -241,7 +266,7 @@ def run_consumers(
 
 
 @contextmanager
-def _temporary_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that caches DataFrames until the block ends."""
     with ExitStack() as cleanup:
 

@@ -24,10 +24,11 @@ from memberflow.sources.lookups import member_reader
 from memberflow.sources.streams import FileLog, MessageSource
 from memberflow.sources.tables import empty_table, read_table, read_table_if_present, table_path
 from memberflow.streaming.alerts import ALERTS, BurstAlerts
-from memberflow.streaming.consumer import Consumer, run_consumers
-from memberflow.streaming.counters import ORDER_TOTALS, TOTALS_BY_JOB, EventCounter, NewMemberCounter
+from memberflow.streaming.consumer import Consumer, Reader, run_consumers
+from memberflow.streaming.counters import ORDER_TOTALS, TOTALS_BY_JOB, AllCounters, EventCounter, NewMemberCounter
 from memberflow.streaming.publications import PublishingOrderCounter
 from memberflow.streaming.replay import Run
+from memberflow.streaming.shared import SharedReader
 from memberflow.workspace import materialize, new_folder
 
 # Offsets that were taken over although the retained log does not bear them out.
@@ -47,6 +48,7 @@ class Deployment:
     `members` reads the member table afresh. `jobs` lets the four be spread over several
     applications. `clock` gives the time in epoch seconds: by it, windows close and days come of age
     while no message arrives. With a `ledger`, new jobs start at its offsets with empty tables.
+    With `shared_read`, the three counting jobs read and parse log files together, under one checkpoint.
     """
 
     spark: SparkSession
@@ -62,6 +64,7 @@ class Deployment:
     clock: Callable[[], float] | None = time.time
     ledger: DataFrame | None = None
     strict: bool = False
+    shared_read: bool = False
 
     def take_over(self, totals: DataFrame, alerts: DataFrame, ledger: DataFrame) -> DataFrame:
         """Adopt an earlier service's order totals, alerts and offsets, and return the offsets that are stale.
@@ -109,7 +112,7 @@ class Deployment:
         labelled = (rows.select(F.lit(job).alias("job"), "*") for job, rows in results.items())
         return reduce(DataFrame.unionByName, labelled)
 
-    def _consumers(self) -> list[Consumer]:
+    def _consumers(self) -> list[Reader]:
         ranges = read_table(self.spark, self.data_dir, "ip_ranges")
         require_disjoint(ranges)
         regions = RegionIndex(ranges)
@@ -119,20 +122,28 @@ class Deployment:
             "activity": EventCounter(regions, self.zone),
             "alerts": BurstAlerts(self.members, BurstRule("record", slot_seconds=self.every_seconds)),
         }
-        return [
-            Consumer(
+        # Alerts stay apart: page visits hardly merge, and would add their memory to that of the counters' tasks.
+        sharing = [name for name in TOTALS_BY_JOB if self.shared_read and name in self.jobs]
+        shared_state = f"{self.state_dir}/{'-'.join(sharing)}"
+        consumers = {
+            name: Consumer(
                 self.spark,
                 name,
                 logic[name],
                 self.source,
                 self.open_store(name),
-                f"{self.state_dir}/{name}",
+                f"{shared_state if name in sharing else self.state_dir}/{name}",
                 topic_list(self.topics),
                 self.ledger,
                 self.strict,
             )
             for name in self.jobs
-        ]
+        }
+        readers = [consumer for name, consumer in consumers.items() if name not in sharing]
+        if sharing:
+            counters = [consumers[name] for name in sharing]
+            readers.append(SharedReader(self.spark, AllCounters(regions, self.zone), self.source, counters))
+        return readers
 
 
 def _embedded_database_url(spark: SparkSession) -> str | None:
@@ -200,6 +211,7 @@ def take_over_service(spark: SparkSession, data_dir: str, run: Run | None = None
         state_dir=run.state,
         clock=run.clock,
         strict=run.strict,
+        shared_read=True,
     )
     # A service manager passes the same options at every start, so the takeover must bear repeating.
     deployment.take_over(*map(service.read, inherited))

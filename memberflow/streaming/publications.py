@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from typing import Literal
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.time import DEFAULT_ZONE, MICROS_PER_SECOND, day_start, is_settled, local_day, midnight_second
@@ -41,9 +41,9 @@ class PublishingOrderCounter(OrderCounter, TimedJob):
     def next_due(self, clock: Clock) -> int:
         return self._midnight(self._day(clock.complete) + 1)
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def derived_columns(self) -> dict[str, Column]:
         as_of = F.when(F.col("is_order"), F.date_add(local_day(F.col("arrival_ts"), self.zone), 1))
-        return super().prepare(messages).withColumn("as_of", as_of)
+        return {**super().derived_columns(), "as_of": as_of}
 
     def changes(self, batch: Batch) -> list[Change]:
         orders, intake = batch.rows.where("is_order"), batch.store.read(_INTAKE)
