@@ -143,6 +143,18 @@ def test_payloads_are_remembered_across_a_restart_and_then_forgotten(spark, make
     assert stored(RECENT, "last_copy") == [(9_000_000_000,)]
 
 
+def test_offsets_pass_null_and_repeated_messages_and_stay_put_in_quiet_partitions(spark, make_tables, run, stored):
+    untimed = {**message("b", 4, partition=2), "arrival_ts": None}
+    unplaced = [message("c", None, 3, partition=3), message("d", 5, 4, partition=None)]
+    log = [*[message("a", 0, 0)] * 2, message("", 1, 1), message(None, 7, 2, partition=1), untimed, *unplaced]
+    data_dir = make_tables(behavior_log=log)
+    stream_drop_resends(spark, data_dir, run)
+    add_rows(data_dir, "behavior_log", [message("", 2, 5)])
+    originals = stream_drop_resends(spark, data_dir, replace(run, final=True))
+    assert rows_of(originals.select("partition_id", "msg_offset")) == [(None, 5), (0, 0), (0, 1), (3, None)]
+    assert stored(LEDGER, "partition_id", "next_offset") == [(None, 6), (0, 3), (1, 8), (2, 5), (3, None)]
+
+
 def test_windows_wait_for_a_stalled_partition_and_state_shrinks_once_it_moves(spark, make_tables, run, stored):
     data_dir = make_tables(behavior_log=[message(VISIT, 0, 100), message("ahead", 0, 1000, partition=1)])
     repeat_checkout_alerts(spark, data_dir, run)

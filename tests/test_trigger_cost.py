@@ -62,6 +62,19 @@ def test_rows_read_stay_flat_as_history_grows_a_hundredfold(spark, make_tables,
     assert rows_read(20) == rows_read(2000) == 5
 
 
+def test_offsets_and_progress_take_no_further_pass_over_the_batch(spark, make_tables, monkeypatch):
+    scanned, commit = {}, ParquetStore.commit
+
+    def measuring_commit(store, changes, **notes):
+        scanned.update({change.table.name: scanned_rows(change.rows.sparkSession, change.rows) for change in changes})
+        commit(store, changes, **notes)
+
+    monkeypatch.setattr(ParquetStore, "commit", measuring_commit)
+    log = [message(line(uid=f"u{n}"), n, partition=n % 2) for n in range(100)]
+    assert stream_drop_resends(spark, make_tables(behavior_log=log)).count() == 100
+    assert (scanned["offset_ledger"], scanned["partition_progress"]) == (2, 2)
+
+
 def test_the_scan_of_the_log_skips_what_all_partitions_have_passed(spark, make_tables, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     ledger = [{"consumer": "orders", "topic": "app_log", "partition_id": n, "next_offset": 70 + n} for n in range(2)]
