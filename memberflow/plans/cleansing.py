Read scratch files back once in export_scrubbed_lines

Symptom: export_scrubbed_lines read its text files twice, once to check the field count and once to return the lines.
Evidence: On 1,846,122 messages it read 5,429,942 rows, with two scans of the same 1,791,910 lines and 214 MB of text.
Fix: Without an output folder, the scan that returns the lines also checks each one, so a broken line fails that read with a Spark error. A named output folder is still checked in full before the job returns.
Effect: at 1 GB of input CPU 296 -> 278 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.64 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 901 -> 1048 s, shuffle 5.70 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 28.67 -> 15.82 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 297 -> 248 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.64 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -86,20 +86,28 @@ def export_scrubbed_lines(
     `<output>/outcome=accepted`, and are checked by reading them back. Rejected messages, and those
     with a line feed outside the user name, are listed by position and reason under
     `<output>/outcome=quarantined`.
+
+    Others may pick up the files in `output`, so these are all checked before the job returns. Without
+    an `output` the lines are reached only through the result, which checks each as it reads it.
     """
-    output = output or new_folder(spark, "export")
+    folder = output or new_folder(spark, "export")
     fields = (name if name in ("user_name", "phone") else raw_field(name) for name in EVENT_FIELDS)
     scrubbed = evaluate_once(parse_messages(read_table(spark, data_dir, "behavior_log")), line=join_fields(*fields))
     reason = F.coalesce("reject_reason", F.when(F.col("line").contains("\n"), "line_feed"))
     checked = _with_outcome_and_day(scrubbed.withColumn("reject_reason", reason), zone)
     text = F.when(F.expr(IS_CLEAN), F.col("line")).otherwise(join_fields(*POSITION, "reject_reason"))
-    written = write_lines(checked.select(*_FOLDERS, text.alias("line")), output, _FOLDERS)
+    written = write_lines(checked.select(*_FOLDERS, text.alias("line")), folder, _FOLDERS)
 
-    exported = written.where(IS_ACCEPTED).select("dt", "line")
+    exported = written.where(IS_ACCEPTED)
     separators = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(FIELD_SEPARATOR)))
-    if broken := exported.where(separators != FIELD_COUNT - 1).count():
-        raise DataQualityError(f"{broken} lines in {output} do not have {FIELD_COUNT} fields")
-    return exported
+    # Filters run in no fixed order, so this one must itself let the shorter, quarantined lines pass.
+    is_broken = F.expr(IS_ACCEPTED) & (separators != FIELD_COUNT - 1)
+    complaint = f"lines in {folder} do not have {FIELD_COUNT} fields"
+    if not output:
+        exported = exported.where(F.when(is_broken, F.raise_error(complaint)).otherwise(True))
+    elif broken := exported.where(is_broken).count():
+        raise DataQualityError(f"{broken} {complaint}")
+    return exported.select("dt", "line")
 
 
 def scrub_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from memberflow.errors import DataQualityError
 from memberflow.operators.cleansing import clean_events, parse_messages, raw_orders
 from memberflow.plans.cleansing import cleanse_events, export_scrubbed_lines, quarantine_rejects, scrub_archive
 from memberflow.plans.delivery import count_repeats
+from memberflow.sinks.files import write_lines
 from memberflow.sources.tables import read_table
 from tests.support import archive, line, messages, plan_of, rows_of
 
@@ -87,6 +88,43 @@ def test_export_keeps_fields_as_received_and_is_stable_under_scrubbing(spark, ma
     assert rows_of(export_scrubbed_lines(spark, make_tables(behavior_log=messages(*lines)))) == exported
 
 
+def test_an_export_without_an_output_folder_is_read_back_only_by_its_result(spark, make_tables, monkeypatch):
+    context = spark.sparkContext
+
+    def write_and_watch(*arguments):
+        written = write_lines(*arguments)
+        context.setLocalProperty("spark.jobGroup.id", "after the export")
+        return written
+
+    monkeypatch.setattr("memberflow.plans.cleansing.write_lines", write_and_watch)
+    try:
+        exported = export_scrubbed_lines(spark, make_tables(behavior_log=messages(line(), "junk")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert exported.count() == 1
+    assert context.statusTracker().getJobIdsForGroup("after the export") == []
+
+
+def test_a_damaged_line_fails_the_export_with_or_without_an_output_folder(spark, make_tables, tmp_path, monkeypatch):
+    def write_damaged(lines, *arguments):
+        # The damage, a field too many, is made up for the test.
+        return write_lines(lines.selectExpr("* EXCEPT (line)", r"concat(line, '\tx') AS line"), *arguments)
+
+    monkeypatch.setattr("memberflow.plans.cleansing.write_lines", write_damaged)
+    data_dir = make_tables(behavior_log=messages(line()))
+    with pytest.raises(DataQualityError, match="1 lines in .* do not have 17 fields"):
+        export_scrubbed_lines(spark, data_dir, str(tmp_path / "out"))
+    with pytest.raises(Exception, match="do not have 17 fields"):
+        export_scrubbed_lines(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("uids", [[], ["u1", "u1", ""], ["\ufeffu2"]])
+def test_export_leaves_out_null_and_empty_messages_and_keeps_repeats(spark, make_tables, uids):
+    log = messages(None, "", *(line(uid=uid) for uid in uids))
+    expected = sorted((date(2024, 5, 1), line(uid=uid, phone="238xxxx5678")) for uid in uids * 2)
+    assert rows_of(export_scrubbed_lines(spark, make_tables(behavior_log=log * 2))) == expected
+
+
 def test_the_scrubbed_archive_keeps_its_other_columns(spark, make_tables, tmp_path):
     rows = archive({"user_name": "a\nb", "event_time": -1, "level": None})
     scrub_archive(spark, make_tables(user_actions=rows * 2), str(tmp_path / "out"))
